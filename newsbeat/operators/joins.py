@@ -1,0 +1,23 @@
+"""Join helpers shared by the operators."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Row bound under which a dimension-like side is broadcast. Calendars, per-index
+# thresholds, class totals and lexicons sit far below it; anything larger goes
+# through a shuffle join, where adaptive execution can still pick a broadcast
+# from run-time sizes.
+BROADCAST_ROW_LIMIT = 2_000_000
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Mark ``df`` for broadcast only after checking it has at most ``max_rows`` rows.
+
+    The check reads at most ``max_rows + 1`` rows of ``df``. Beyond the bound
+    the DataFrame is returned unchanged and the join shuffles instead.
+    """
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df
