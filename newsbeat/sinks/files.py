@@ -49,3 +49,43 @@ def term_count_line(date_col: str = "news_date", term_col: str = "term", n_col:
 def pvalue_line(term_col: str = "term", p_col: str = "p_value"):
     """``('term', p)``, the quoted layout of p-value files."""
     return F.concat(F.lit("('"), F.col(term_col), F.lit("', "), F.col(p_col).cast("string"), F.lit(")"))
+
+
+def _write_partition_files(root: str, rows) -> None:
+    """Write rows sorted by ``relpath`` as one file per path, streaming line by line."""
+    from pyarrow import fs as pafs
+
+    if root.startswith("file:"):
+        filesystem, base = pafs.LocalFileSystem(), "/" + root[len("file:"):].lstrip("/")
+    elif "://" in root:
+        filesystem, base = pafs.FileSystem.from_uri(root)
+    else:
+        filesystem, base = pafs.LocalFileSystem(), root
+    current, stream = None, None
+    try:
+        for row in rows:
+            if row["relpath"] != current:
+                if stream is not None:
+                    stream.close()
+                current = row["relpath"]
+                target = f"{base.rstrip('/')}/{current}"
+                filesystem.create_dir(target.rsplit("/", 1)[0], recursive=True)
+                stream = filesystem.open_output_stream(target)
+            stream.write(row["content"].encode("utf-8"))
+    finally:
+        if stream is not None:
+            stream.close()
+
+
+def write_named_files(df: DataFrame, root: str, relpath: str, content: str,
+                      order: list[str] | None = None) -> None:
+    """Write one file per distinct ``relpath`` under ``root``, holding the ``content``
+    values in ``order``, concatenated.
+
+    Rows are clustered by file and sorted inside each task, then streamed to the
+    file without gathering a file's rows in memory. Files are replaced whole.
+    """
+    ordered = (df.select(F.col(relpath).alias("relpath"), F.col(content).alias("content"), *(order or []))
+               .repartition("relpath")
+               .sortWithinPartitions("relpath", *(order or [])))
+    ordered.select("relpath", "content").foreachPartition(lambda rows: _write_partition_files(root, rows))
