@@ -96,3 +96,74 @@ def merge_count_shards(spark: SparkSession, data_dir: str, out_dir: str | None =
 def sort_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merged keys in (symbol, key) order, numbered over the whole output."""
     return ops.sort_counts(merge_count_shards(spark, data_dir))
+
+
+# DuckDB statements of the same results over the raw tables, used as test oracles.
+TERM_COUNTS_CTE = r"""
+WITH parsed AS (
+  SELECT symbol, shard, line_no, regexp_extract(shard, '^[^/]*/([^/]+)/', 1) AS kind,
+         regexp_full_match(line, '(?s)\(\((\d{8}),(.*)\),(\d+)\)') AS ok,
+         regexp_extract(line, '(?s)^\(\((\d{8}),(.*)\),(\d+)\)$', 1) AS d,
+         regexp_extract(line, '(?s)^\(\((\d{8}),(.*)\),(\d+)\)$', 2) AS term,
+         regexp_extract(line, '(?s)^\(\((\d{8}),(.*)\),(\d+)\)$', 3) AS n_text
+  FROM count_lines
+), term_counts AS (
+  SELECT symbol, shard, line_no, kind, CAST(try_strptime(d, '%Y%m%d') AS DATE) AS news_date, term,
+         TRY_CAST(n_text AS BIGINT) AS n
+  FROM parsed
+  WHERE ok AND kind IN ('unigram', 'ngram') AND try_strptime(d, '%Y%m%d') IS NOT NULL
+    AND TRY_CAST(n_text AS BIGINT) IS NOT NULL
+)"""
+
+SCAN_TERM_COUNTS_SQL = TERM_COUNTS_CTE + """
+SELECT symbol, shard, line_no, news_date, term, n FROM term_counts
+"""
+
+MERGE_COUNTS_SQL = TERM_COUNTS_CTE + """
+SELECT symbol, news_date, term, CAST(sum(n) AS BIGINT) AS n FROM term_counts GROUP BY ALL
+"""
+
+FIRST_COUNT_PER_TERM_SQL = TERM_COUNTS_CTE + """
+SELECT symbol, news_date, term, n FROM (
+  SELECT *, row_number() OVER (PARTITION BY symbol, news_date, term ORDER BY shard, line_no) AS rn
+  FROM term_counts WHERE kind = 'ngram') WHERE rn = 1
+"""
+
+DISTINCT_VOCABULARY_SQL = TERM_COUNTS_CTE + """
+SELECT DISTINCT symbol, term FROM term_counts WHERE kind = 'ngram'
+"""
+
+LOAD_LEXICON_SQL = """
+SELECT term, min(weight) AS weight FROM sentiment_words WHERE weight IS NOT NULL
+GROUP BY term HAVING count(DISTINCT weight) = 1
+"""
+
+OPAQUE_COUNTS_CTE = r"""
+WITH opaque AS (
+  SELECT symbol, shard, line_no,
+         regexp_extract(line, '(?s)^\((.*),(\d+)\)$', 1) AS key,
+         TRY_CAST(regexp_extract(line, '(?s)^\((.*),(\d+)\)$', 2) AS BIGINT) AS n
+  FROM count_lines WHERE regexp_full_match(line, '(?s)\((.*),(\d+)\)')
+)"""
+
+SCAN_COUNT_SHARDS_SQL = OPAQUE_COUNTS_CTE + """
+SELECT symbol, shard, line_no, key, n FROM opaque WHERE n IS NOT NULL
+"""
+
+MERGE_COUNT_SHARDS_SQL = OPAQUE_COUNTS_CTE + """
+SELECT symbol, key, CAST(sum(n) AS BIGINT) AS n FROM opaque WHERE n IS NOT NULL GROUP BY ALL
+"""
+
+TAB_COUNTS_CTE = r"""
+WITH tab AS (
+  SELECT symbol, shard, line_no,
+         CAST(try_strptime(regexp_extract(line, '^(\d{8}) ([^ \t]+)\t(\d+)$', 1), '%Y%m%d') AS DATE) AS news_date,
+         regexp_extract(line, '^(\d{8}) ([^ \t]+)\t(\d+)$', 2) AS term,
+         TRY_CAST(regexp_extract(line, '^(\d{8}) ([^ \t]+)\t(\d+)$', 3) AS BIGINT) AS n
+  FROM count_lines
+  WHERE regexp_extract(shard, '^[^/]*/([^/]+)/', 1) = 'sums' AND regexp_full_match(line, '(\d{8}) ([^ \t]+)\t(\d+)')
+)"""
+
+SCAN_TERM_COUNTS_TSV_SQL = TAB_COUNTS_CTE + """
+SELECT symbol, shard, line_no, news_date, term, n FROM tab WHERE news_date IS NOT NULL AND n IS NOT NULL
+"""

@@ -47,3 +47,69 @@ def next_day_label_lookup(spark: SparkSession, data_dir: str, date: str = "2014-
                           rate: float = 0.5) -> DataFrame:
     """Each index's label of the index day following ``date``."""
     return market.next_day_label_lookup(inputs.labels(spark, data_dir, rate), date)
+
+
+# DuckDB statements of the same results over the raw tables, used as test oracles.
+INDEX_DAYS_CTE = """
+WITH ranked AS (
+  SELECT symbol, trade_date, rise_or_down, index_price,
+         row_number() OVER (PARTITION BY symbol, trade_date
+                            ORDER BY index_price DESC NULLS LAST, rise_or_down DESC NULLS LAST) AS rn
+  FROM (SELECT DISTINCT symbol, trade_date, rise_or_down, index_price FROM index_days)
+), days AS (
+  SELECT symbol, trade_date, rise_or_down, index_price FROM ranked WHERE rn = 1
+)"""
+
+MOVE_THRESHOLD_SQL = INDEX_DAYS_CTE + """
+SELECT symbol, round(stddev_pop(rise_or_down) * 0.5, 9) AS threshold FROM days GROUP BY symbol
+"""
+
+LABELS_CTE = INDEX_DAYS_CTE + """,
+thr AS (SELECT symbol, round(stddev_pop(rise_or_down) * 0.5, 9) AS threshold FROM days GROUP BY symbol),
+labels AS (
+  SELECT d.symbol, d.trade_date, d.rise_or_down, d.index_price,
+         CASE WHEN d.rise_or_down IS NULL OR t.threshold IS NULL THEN NULL
+              WHEN abs(d.rise_or_down) >= t.threshold AND d.rise_or_down > 0 THEN 'UP'
+              WHEN abs(d.rise_or_down) >= t.threshold THEN 'DOWN'
+              ELSE 'UNCHANGE' END AS label
+  FROM days d LEFT JOIN thr t USING (symbol)
+)"""
+
+LABEL_MOVES_SQL = LABELS_CTE + """
+SELECT symbol, trade_date, rise_or_down, label FROM labels
+"""
+
+NEXT_TRADING_LABEL_SQL = LABELS_CTE + """
+SELECT symbol, trade_date,
+       lead(trade_date) OVER (PARTITION BY symbol ORDER BY trade_date) AS next_date,
+       lead(label) OVER (PARTITION BY symbol ORDER BY trade_date) AS next_label
+FROM labels
+"""
+
+ALIGN_ASOF_SQL = LABELS_CTE + """,
+news_days AS (SELECT DISTINCT symbol, news_date FROM news_items),
+firsts AS (SELECT symbol, min(trade_date) AS first_day FROM labels GROUP BY symbol),
+dated AS (
+  SELECT n.symbol, n.news_date,
+         (SELECT min(l.trade_date) FROM labels l
+           WHERE l.symbol = n.symbol AND l.trade_date > n.news_date AND n.news_date >= f.first_day) AS label_date
+  FROM news_days n LEFT JOIN firsts f USING (symbol)
+)
+SELECT d.symbol, d.news_date, d.label_date, l.label
+FROM dated d LEFT JOIN labels l ON l.symbol = d.symbol AND l.trade_date = d.label_date
+"""
+
+ALIGN_EXACT_SQL = LABELS_CTE + """,
+news_days AS (SELECT DISTINCT symbol, news_date FROM news_items),
+nxt AS (SELECT symbol, trade_date, lead(label) OVER (PARTITION BY symbol ORDER BY trade_date) AS next_label
+        FROM labels)
+SELECT n.symbol, n.news_date, x.next_label AS label
+FROM news_days n LEFT JOIN nxt x ON x.symbol = n.symbol AND x.trade_date = n.news_date
+"""
+
+RECENT_PRICES_SQL = INDEX_DAYS_CTE + """
+SELECT symbol, trade_date, index_price, rank FROM (
+  SELECT symbol, trade_date, index_price,
+         CAST(row_number() OVER (PARTITION BY symbol ORDER BY trade_date DESC) AS INTEGER) AS rank
+  FROM days) WHERE rank <= 30
+"""

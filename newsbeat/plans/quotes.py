@@ -123,3 +123,18 @@ def clean_quote_series(spark: SparkSession, data_dir: str, out_dir: str | None =
     if out_dir:
         _write_series(out, out_dir, ["slot"])
     return out
+
+
+# DuckDB statement of the time check over the raw table, used as a test oracle.
+VALIDATE_QUOTE_TIME_SQL = r"""
+WITH recs AS (
+  SELECT slot, fetched_at,
+         string_split(regexp_replace(regexp_replace(line, '^' || chr(65279), ''), ',$', ''), ',') AS fields
+  FROM quote_lines
+)
+SELECT slot, fetched_at, fields[len(fields)] AS time,
+       coalesce(fields[len(fields)] = 'close'
+                OR regexp_matches(fields[len(fields)], '([01][0-9]|2[0-3]):[0-5][0-9]')
+                OR regexp_matches(fields[len(fields)], '(0?[1-9]|1[0-2])/(0?[1-9]|[12][0-9]|3[01])'), false) AS valid
+FROM recs
+"""

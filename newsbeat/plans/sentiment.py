@@ -8,12 +8,12 @@ and score the latest unlabelled day. Nothing is collected to the driver.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsbeat.operators import bayes, market, report, sentiment
-from newsbeat.operators.joins import bounded_broadcast
 from newsbeat.plans import inputs
+from newsbeat.plans.counts import TAB_COUNTS_CTE, TERM_COUNTS_CTE
 from newsbeat.sinks.files import write_lines, write_table
 from newsbeat.sources import lines
 
@@ -182,3 +182,29 @@ def share_model_forecast(spark: SparkSession, data_dir: str, pos_pct: float = 90
                          neg_pct: float = 10, rate: float = SHARE_RATE) -> DataFrame:
     """Each index's predicted direction for one percentage pair, default (90, 10)."""
     return bayes.predict_pair_point(train_share_nb(spark, data_dir, rate), pos_pct, neg_pct)
+
+
+# DuckDB statements of the same results over the raw tables, used as test oracles.
+LEXICON_CTE = """
+lexicon AS (
+  SELECT term, min(weight) AS weight FROM sentiment_words WHERE weight IS NOT NULL
+  GROUP BY term HAVING count(DISTINCT weight) = 1
+)"""
+
+DAILY_SENTIMENT_SQL = TERM_COUNTS_CTE + "," + LEXICON_CTE + """
+SELECT c.symbol, c.news_date,
+       CAST(coalesce(sum(CASE WHEN l.weight > 0 THEN l.weight * c.n END), 0) AS DOUBLE) AS positive,
+       CAST(abs(coalesce(sum(CASE WHEN l.weight < 0 THEN l.weight * c.n END), 0)) AS DOUBLE) AS negative
+FROM term_counts c LEFT JOIN lexicon l USING (term)
+WHERE c.kind = 'unigram'
+GROUP BY c.symbol, c.news_date
+"""
+
+SENTIMENT_SUMS_SQL = TAB_COUNTS_CTE + "," + LEXICON_CTE + """
+SELECT c.symbol, c.news_date,
+       CAST(coalesce(sum(CASE WHEN l.weight > 0 THEN l.weight * c.n END), 0) AS DOUBLE) AS positive,
+       CAST(coalesce(sum(CASE WHEN l.weight < 0 THEN l.weight * c.n END), 0) AS DOUBLE) AS negative
+FROM tab c JOIN lexicon l USING (term)
+WHERE c.news_date IS NOT NULL AND c.n IS NOT NULL
+GROUP BY c.symbol, c.news_date
+"""

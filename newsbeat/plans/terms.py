@@ -150,3 +150,36 @@ def term_model_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     target = (t.labelled.where(F.col("label").isNull())
               .groupBy("symbol").agg(F.max("news_date").alias("news_date")))
     return bayes.predict_terms(model, target, t.cells).select("symbol", "news_date", "predicted")
+
+
+# DuckDB statements of the same results over the raw tables, used as test oracles.
+BUILD_DAILY_CORPUS_SQL = """
+SELECT symbol, news_date, CAST(count(*) AS BIGINT) AS n_articles,
+       string_agg(piece, '' ORDER BY stored_at, item_id) AS text
+FROM (
+  SELECT symbol, news_date, stored_at, item_id,
+         CASE WHEN feed = 'search'
+                   AND row_number() OVER (PARTITION BY symbol, news_date ORDER BY stored_at, item_id) > 1
+              THEN chr(10) ELSE '' END || title || chr(10) || coalesce(summary, '') || chr(10) AS piece
+  FROM news_items)
+GROUP BY symbol, news_date
+"""
+
+COUNT_NGRAMS_SQL = r"""
+WITH pieces AS (
+  SELECT symbol, news_date, regexp_extract_all(lower(title), '\p{L}+') AS toks FROM news_items
+  UNION ALL
+  SELECT symbol, news_date, regexp_extract_all(lower(summary), '\p{L}+') FROM news_items WHERE summary IS NOT NULL
+), grams AS (
+  SELECT symbol, news_date, unnest(toks) AS term, 1 AS gram FROM pieces
+  UNION ALL
+  SELECT symbol, news_date, unnest(list_transform(range(1, len(toks)), lambda i: toks[i] || ' ' || toks[i + 1])), 2
+  FROM pieces WHERE len(toks) >= 2
+)
+SELECT symbol, news_date, term, CAST(gram AS INTEGER) AS gram, CAST(count(*) AS BIGINT) AS n
+FROM grams GROUP BY ALL
+"""
+
+STRIP_ACCENTED_CHARS_SQL = """
+SELECT item_id, title, translate(summary, 'àäíçõôéèóüăâ', '') AS summary FROM news_items
+"""
