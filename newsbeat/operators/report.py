@@ -42,7 +42,7 @@ def recommend_strategy(forecast: DataFrame) -> DataFrame:
 def price_text(price: Column) -> Column:
     """Two decimals, no grouping, half-up from the shortest decimal form of the double."""
     return F.when(price.isNull(), F.lit(None).cast("string")).otherwise(
-        F.format_string("%.2f", price.cast("string").cast("decimal(38,18)").cast("decimal(38,2)")))
+        price.cast("string").cast("decimal(38,18)").cast("decimal(38,2)").cast("string"))
 
 
 def format_report_values(prices: DataFrame) -> DataFrame:

@@ -65,3 +65,35 @@ def duckdb_rows(sql: str, data_dir: str, tables) -> list[tuple]:
     for t in tables:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{data_dir}/{t}.parquet')")
     return sorted((tuple(normalize(v) for v in r) for r in con.execute(sql).fetchall()), key=repr)
+
+
+SCHEMAS = {
+    "index_days": "symbol string, trade_date date, rise_or_down double, index_price double",
+    "sentiment_words": "term string, weight double",
+    "pvalue_lines": "symbol string, line string",
+    "count_lines": "symbol string, shard string, line_no bigint, line string",
+    "news_items": ("item_id bigint, symbol string, feed string, news_date date, title string, "
+                   "summary string, stored_at timestamp"),
+    "fetched_pages": "page_id bigint, feed string, symbol string, url string, fetched_at timestamp, html string",
+    "quote_lines": "slot bigint, fetched_at timestamp, arrived_at timestamp, line string",
+}
+
+
+@pytest.fixture
+def make_tables(spark, tmp_path):
+    """Write small hand-made tables as a data folder and return its path."""
+    def make(**tables):
+        folder = str(tmp_path / "data")
+        for name, rows in tables.items():
+            spark.createDataFrame(rows, SCHEMAS[name]).coalesce(1).write.mode("overwrite").parquet(
+                f"{folder}/{name}.parquet")
+        return folder
+    return make
+
+
+def d(text: str) -> datetime.date:
+    return datetime.date.fromisoformat(text)
+
+
+def ts(text: str) -> datetime.datetime:
+    return datetime.datetime.fromisoformat(text)
