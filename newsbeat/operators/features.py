@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from newsbeat.operators.joins import bounded_broadcast
 from newsbeat.operators.ordering import global_rank
 
 
@@ -18,7 +17,7 @@ def index_vocabulary(terms: DataFrame) -> DataFrame:
     """
     ranked = global_rank(terms.select("symbol", "term").distinct(), ["symbol", "term"], "_r")
     first = ranked.groupBy("symbol").agg(F.min("_r").alias("_first"))
-    return (ranked.join(bounded_broadcast(first), "symbol")
+    return (ranked.join(first, "symbol")
             .select("symbol", "term", (F.col("_r") - F.col("_first")).cast("int").alias("idx")))
 
 

@@ -125,7 +125,7 @@ def class_day_totals(news_days: DataFrame, labels: DataFrame) -> DataFrame:
     w = Window.partitionBy("symbol").orderBy("trade_date")
     ranked = labels.select("symbol", "trade_date", "label",
                            F.row_number().over(w).alias("_rn"))
-    bounds = bounded_broadcast(
+    bounds = (
         ranked.groupBy("symbol").agg(
             F.min("trade_date").alias("first_day"),
             F.max_by(F.when(F.col("_rn") == 2, F.col("label")),

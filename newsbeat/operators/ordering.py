@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from newsbeat.operators.joins import bounded_broadcast
 from newsbeat.session import ensure_checkpoint_dir
 
 
@@ -33,7 +32,8 @@ def global_rank(df: DataFrame, order_cols: list[str], rank_col: str = "rank") ->
         pid,
         (F.sum("_n").over(Window.orderBy(pid).rowsBetween(Window.unboundedPreceding, -1)))
         .alias("_off"))
-    offsets = bounded_broadcast(offsets.fillna(0, subset=["_off"]))
+    # One row per partition: a bound set by the plan, not by the data.
+    offsets = F.broadcast(offsets.fillna(0, subset=["_off"]))
     return (ordered.join(offsets, pid)
             .withColumn(rank_col, (F.col("_off") + local_pos + 1).cast("bigint"))
             .drop(pid, mid, "_off"))

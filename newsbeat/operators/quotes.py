@@ -23,8 +23,7 @@ from pyspark.sql import functions as F
 
 from newsbeat.functions import quotes as q
 from newsbeat.functions.text import leading_script
-from newsbeat.operators.joins import bounded_broadcast
-from newsbeat.operators.series import first_k_in_series, previous_in_series
+from newsbeat.operators.series import series_scan
 
 KEPT, REPEAT, WIDTH, TIME, NAME, UNCHANGED = "kept", "repeat", "width", "time", "name", "unchanged"
 
@@ -46,7 +45,7 @@ def parse_records(quote_lines: DataFrame) -> DataFrame:
 
 def drop_repeated_quotes(records: DataFrame) -> DataFrame:
     """Records that do not repeat their predecessor (A, B, A keeps all three)."""
-    prev = previous_in_series(records, ["slot"], ["fetched_at"], day_bucket(), ["text"])
+    prev = series_scan(records, ["slot"], ["fetched_at"], day_bucket(), ["text"])
     return prev.where(F.col("prev_text").isNull() | (F.col("text") != F.col("prev_text"))).drop("prev_text")
 
 
@@ -54,36 +53,22 @@ def validate_quote_time(records: DataFrame) -> DataFrame:
     return records.select("slot", "fetched_at", "time", q.valid_quote_time(F.col("time")).alias("valid"))
 
 
-def first_names(records: DataFrame, series: list[str], order: list[str]) -> DataFrame:
-    """Name of the earliest record of each series (a per-series aggregate)."""
-    return records.groupBy(*series).agg(F.min_by("name", F.struct(*order)).alias("first_name"))
-
-
 def check_series_identity(records: DataFrame) -> DataFrame:
     """Each record with its series' first name and whether its own name differs."""
-    firsts = bounded_broadcast(first_names(records, ["slot"], ["fetched_at"]))
-    return (records.join(firsts, "slot")
-            .select("slot", "fetched_at", "name", "first_name",
-                    (F.col("name") != F.col("first_name")).alias("mismatch")))
+    scanned = series_scan(records, ["slot"], ["fetched_at"], day_bucket(), ["name"], first_values=True)
+    return scanned.select("slot", "fetched_at", "name", F.col("first_name"),
+                          (F.col("name") != F.col("first_name")).alias("mismatch"))
 
 
 def flag_leading_script(records: DataFrame) -> DataFrame:
     return records.select("slot", "fetched_at", "name", leading_script(F.col("name")).alias("script"))
 
 
-def _warmup(records: DataFrame, series: list[str], order_key: str, k: int = 2) -> DataFrame:
-    firsts = first_k_in_series(records, series, order_key, k)
-    return records.join(firsts.select(*series, order_key, F.lit(True).alias("warm")),
-                        series + [order_key], "left").fillna(False, subset=["warm"])
-
-
 def drop_unchanged_prices(records: DataFrame, warmup: int = 2) -> DataFrame:
     """Flag records whose price text equals the last kept record's, after the warm-up."""
-    keyed = records.withColumn("_ord", F.col("fetched_at"))
-    warm = _warmup(keyed, ["slot"], "_ord", warmup)
-    prev = previous_in_series(warm, ["slot"], ["fetched_at"], day_bucket(), ["price"])
-    dropped = ~F.col("warm") & F.coalesce(F.col("price") == F.col("prev_price"), F.lit(False))
-    return prev.select("slot", "fetched_at", "price", dropped.alias("dropped"))
+    scanned = series_scan(records, ["slot"], ["fetched_at"], day_bucket(), ["price"], count_col="_before")
+    dropped = (F.col("_before") >= warmup) & F.coalesce(F.col("price") == F.col("prev_price"), F.lit(False))
+    return scanned.select("slot", "fetched_at", "price", dropped.alias("dropped"))
 
 
 def judge_series(records: DataFrame, series: list[str], order: list[str], compare: str,
@@ -94,47 +79,32 @@ def judge_series(records: DataFrame, series: list[str], order: list[str], compar
     ``price``, ``time`` and the ``compare`` column used for repeats. With
     ``width_first`` records of the wrong width are set aside before repeats are
     judged (the page collector); otherwise repeats are judged on all records.
+    Three chained series scans decide everything; no branch of the plan is
+    computed twice.
     """
-    ord_key = "_ord"
     bucket = F.to_date(F.col(order[0]))
-    base = (records.withColumn(ord_key, F.struct(*order))
-            .withColumn("bad_width", F.coalesce(F.size("fields") != q.quote_width(F.col("name")), F.lit(True))))
-
-    def repeats(df):
-        prev = previous_in_series(df, series, order, bucket, [compare], prefix="_p_")
-        return prev.withColumn("repeat", F.coalesce(F.col(compare) == F.col("_p_" + compare), F.lit(False))) \
-                   .drop("_p_" + compare)
-
-    if width_first:
-        wide = repeats(base.where(~F.col("bad_width")))
-        judged = wide.unionByName(base.where(F.col("bad_width")).withColumn("repeat", F.lit(False)))
-        name_source = base.where(~F.col("bad_width"))
-    else:
-        judged = repeats(base)
-        name_source = base
-
-    remaining = judged.where(~F.col("repeat") & ~F.col("bad_width"))
-    rest = judged.where(F.col("repeat") | F.col("bad_width"))
-    firsts = bounded_broadcast(first_names(name_source, series, order))
-    checked = (_warmup(remaining, series, ord_key, warmup)
-               .join(firsts, series, "left")
-               .withColumn("bad_time", ~q.valid_quote_time(F.col("time")))
-               .withColumn("bad_name", F.coalesce(F.col("name") != F.col("first_name"), F.lit(False))))
-    eligible = F.col("warm") | (~F.col("bad_time") & ~F.col("bad_name"))
-    survivors = previous_in_series(checked.where(eligible), series, order, bucket, ["price"], prefix="_p_")
-    survivors = survivors.withColumn(
-        "unchanged", ~F.col("warm") & F.coalesce(F.col("price") == F.col("_p_price"), F.lit(False)))
-    failed = checked.where(~eligible).withColumn("unchanged", F.lit(False))
+    base = records.withColumn(
+        "bad_width", F.coalesce(F.size("fields") != q.quote_width(F.col("name")), F.lit(True)))
+    considered = ~F.col("bad_width") if width_first else F.lit(True)
+    # 1. repeats, and the series' first name
+    s1 = series_scan(base.withColumn("_cmp", F.col(compare)), series, order, bucket, ["_cmp", "name"],
+                     eligible=considered, first_values=True)
+    s1 = (s1.withColumn("repeat", considered & F.coalesce(F.col("_cmp") == F.col("prev__cmp"), F.lit(False)))
+          .drop("_cmp", "prev__cmp", "prev_name", "first__cmp"))
+    # 2. the warm-up: the first records that are neither repeats nor too short or long
+    remaining = ~F.col("repeat") & ~F.col("bad_width")
+    s2 = series_scan(s1, series, order, bucket, [], eligible=remaining, count_col="_before")
+    s2 = (s2.withColumn("warm", remaining & (F.col("_before") < warmup))
+          .withColumn("bad_time", ~q.valid_quote_time(F.col("time")))
+          .withColumn("bad_name", F.coalesce(F.col("name") != F.col("first_name"), F.lit(False))))
+    # 3. unchanged prices against the previous surviving record
+    survives = remaining & (F.col("warm") | (~F.col("bad_time") & ~F.col("bad_name")))
+    s3 = series_scan(s2, series, order, bucket, ["price"], eligible=survives)
+    unchanged = survives & ~F.col("warm") & F.coalesce(F.col("price") == F.col("prev_price"), F.lit(False))
     verdict = (F.when(F.col("repeat"), REPEAT).when(F.col("bad_width"), WIDTH)
                .when(F.col("warm"), KEPT).when(F.col("bad_time"), TIME).when(F.col("bad_name"), NAME)
-               .when(F.col("unchanged"), UNCHANGED).otherwise(KEPT))
-    cols = [c for c in records.columns]
-    flags = ["repeat", "bad_width", "warm", "bad_time", "bad_name", "unchanged"]
-    rest = rest.select(*cols, "repeat", "bad_width", F.lit(False).alias("warm"), F.lit(False).alias("bad_time"),
-                       F.lit(False).alias("bad_name"), F.lit(False).alias("unchanged"))
-    done = (survivors.select(*cols, *flags).unionByName(failed.select(*cols, *flags))
-            .unionByName(rest))
-    return done.withColumn("status", verdict).drop(*flags)
+               .when(unchanged, UNCHANGED).otherwise(KEPT))
+    return s3.withColumn("status", verdict).select(*records.columns, "status")
 
 
 def clean_quote_series(records: DataFrame) -> DataFrame:

@@ -27,7 +27,6 @@ from pyspark.sql import functions as F
 
 from newsbeat.functions.stats import chi_square_3x2, chi_square_p_2df
 from newsbeat.functions.text import LETTER_RUN, letter_runs
-from newsbeat.operators.joins import bounded_broadcast
 from newsbeat.operators.market import CLASSES, DOWN, UNCHANGE, UP
 
 
@@ -104,8 +103,7 @@ def term_contingency(vocabulary: DataFrame, matches: DataFrame, exact_labels: Da
     present = (matches.join(exact_labels, ["symbol", "news_date"])
                .groupBy("symbol", "term")
                .agg(*[F.count_if(F.col("label") == c).alias(f"p_{c}") for c in CLASSES]))
-    tot = bounded_broadcast(
-        totals.groupBy("symbol").pivot("label", list(CLASSES)).agg(F.first("days")))
+    tot = totals.groupBy("symbol").pivot("label", list(CLASSES)).agg(F.first("days"))
     wide = (vocabulary.select("symbol", "term").distinct()
             .join(present, ["symbol", "term"], "left")
             .join(tot, "symbol", "left"))

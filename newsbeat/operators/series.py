@@ -1,12 +1,18 @@
-"""Previous-row lookups over long ordered series without one task per series.
+"""Scans over long ordered series without one task per series.
 
 A window partitioned by series alone puts a whole series into one task; one
 busy series can hold a large share of all rows. Here each series is cut into
-buckets (for example one per day or hour of its time axis). The previous row
-inside a bucket comes from a window over (series, bucket), and the first row of
-each bucket takes the last row of the nearest earlier non-empty bucket, found
-from a per-bucket summary that holds one row per bucket. The result equals a
-plain ``lag`` over the whole series.
+buckets (for example one per day of its time axis) that never go backwards
+along the order. Windows over (series, bucket) answer each question inside a
+bucket; one summary row per bucket, taken from the same windowed rows, carries
+the answer across buckets through a window over the (few) buckets of a series.
+The results equal those of plain windows over whole series.
+
+:func:`series_scan` gives, for every row:
+
+- ``prev_<v>``: ``v`` of the previous *eligible* row of its series;
+- ``<count_col>``: how many eligible rows come before it;
+- ``first_<v>``: ``v`` of the first eligible row of the series.
 """
 
 from __future__ import annotations
@@ -15,44 +21,52 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def previous_in_series(df: DataFrame, series: list[str], order: list[str], bucket: Column,
-                       values: list[str], prefix: str = "prev_") -> DataFrame:
-    """Add ``prefix + v`` holding ``v`` of the previous row of the same series.
+def series_scan(df: DataFrame, series: list[str], order: list[str], bucket: Column, values: list[str],
+                eligible: Column | None = None, count_col: str | None = None,
+                first_values: bool = False, prefix: str = "prev_") -> DataFrame:
+    """Previous eligible values, eligible counts and series-first values per row.
 
-    ``order`` must be unique within a series. ``bucket`` must not decrease
-    along ``order`` (e.g. a truncation of the ordering timestamp).
+    ``order`` must be unique within a series and ``bucket`` must not decrease
+    along it (e.g. a truncation of the ordering timestamp).
     """
-    b = "_nb_bucket"
-    keyed = df.withColumn(b, bucket)
+    b, e = "_nb_bucket", "_nb_elig"
+    keyed = df.withColumn(b, bucket).withColumn(e, F.coalesce(eligible if eligible is not None else F.lit(True),
+                                                              F.lit(False)))
+    packed = F.when(F.col(e), F.struct(*[F.col(v).alias(v) for v in values]))
     w = Window.partitionBy(*series, b).orderBy(*order)
-    packed = F.struct(*[F.col(v) for v in values])
-    inner = (keyed.withColumn("_nb_prev", F.lag(packed).over(w))
-             .withColumn("_nb_first", F.row_number().over(w) == 1))
+    before = w.rowsBetween(Window.unboundedPreceding, -1)
+    whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    inner = (keyed
+             .withColumn("_nb_prev", F.last(packed, ignorenulls=True).over(before))
+             .withColumn("_nb_cnt", F.count(packed).over(before))
+             .withColumn("_nb_blast", F.last(packed, ignorenulls=True).over(whole))
+             .withColumn("_nb_bfirst", F.first(packed, ignorenulls=True).over(whole))
+             .withColumn("_nb_bcnt", F.count(packed).over(whole))
+             .withColumn("_nb_rn", F.row_number().over(w)))
 
-    last = (keyed.groupBy(*series, b)
-            .agg(F.max_by(packed, F.struct(*order)).alias("_nb_last")))
+    per_bucket = inner.where(F.col("_nb_rn") == 1).select(*series, b, "_nb_blast", "_nb_bfirst", "_nb_bcnt")
     wb = Window.partitionBy(*series).orderBy(b)
-    carry = last.select(*series, b, F.lag("_nb_last").over(wb).alias("_nb_carry"))
+    earlier = wb.rowsBetween(Window.unboundedPreceding, -1)
+    all_buckets = wb.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    carry = per_bucket.select(
+        *series, b,
+        F.last("_nb_blast", ignorenulls=True).over(earlier).alias("_nb_carry"),
+        F.coalesce(F.sum("_nb_bcnt").over(earlier), F.lit(0)).alias("_nb_ccnt"),
+        F.first("_nb_bfirst", ignorenulls=True).over(all_buckets).alias("_nb_sfirst"))
 
-    joined = inner.join(carry, series + [b], "left")
-    prev = F.when(F.col("_nb_first"), F.col("_nb_carry")).otherwise(F.col("_nb_prev"))
-    out = joined.withColumn("_nb_p", prev)
+    out = inner.join(carry, series + [b], "left")
+    prev = F.coalesce(F.col("_nb_prev"), F.col("_nb_carry"))
     for v in values:
-        out = out.withColumn(prefix + v, F.col("_nb_p")[v])
-    return out.drop(b, "_nb_prev", "_nb_first", "_nb_carry", "_nb_p")
+        out = out.withColumn(prefix + v, prev[v])
+        if first_values:
+            out = out.withColumn("first_" + v, F.col("_nb_sfirst")[v])
+    if count_col:
+        out = out.withColumn(count_col, (F.col("_nb_cnt") + F.col("_nb_ccnt")).cast("bigint"))
+    return out.drop(b, e, "_nb_prev", "_nb_cnt", "_nb_blast", "_nb_bfirst", "_nb_bcnt", "_nb_rn",
+                    "_nb_carry", "_nb_ccnt", "_nb_sfirst")
 
 
-def first_k_in_series(df: DataFrame, series: list[str], order: str, k: int = 2) -> DataFrame:
-    """Per series, the ``k`` smallest values of ``order`` as ``(series..., order, rank)``.
-
-    Built from ``k`` rounds of minimum aggregation, which combine map-side, so
-    a busy series never gathers in one task.
-    """
-    found = None
-    remaining = df.select(*series, order)
-    for r in range(1, k + 1):
-        step = remaining.groupBy(*series).agg(F.min(order).alias(order)).withColumn("rank", F.lit(r))
-        found = step if found is None else found.unionByName(step)
-        remaining = remaining.join(step.select(*series, F.col(order).alias("_m")), series).where(
-            F.col(order) > F.col("_m")).drop("_m")
-    return found
+def previous_in_series(df: DataFrame, series: list[str], order: list[str], bucket: Column,
+                       values: list[str], prefix: str = "prev_") -> DataFrame:
+    """``prefix + v``: ``v`` of the previous row of the same series (a bucketed ``lag``)."""
+    return series_scan(df, series, order, bucket, values, prefix=prefix)

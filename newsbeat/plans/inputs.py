@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from newsbeat.operators import market
+from newsbeat.operators.joins import spread
 from newsbeat.sources import lexicon as lexicon_source
 from newsbeat.sources import lines
 from newsbeat.sources.tables import read_table
 
 
 def count_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "count_lines").select("symbol", "shard", "line_no", "line")
+    return spread(read_table(spark, data_dir, "count_lines").select("symbol", "shard", "line_no", "line"))
 
 
 def term_counts(spark: SparkSession, data_dir: str, kinds=(lines.UNIGRAM, lines.NGRAM)):
@@ -48,7 +49,7 @@ def labels(spark: SparkSession, data_dir: str, rate: float = 0.5) -> DataFrame:
 
 
 def news_items(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "news_items")
+    return spread(read_table(spark, data_dir, "news_items"))
 
 
 def news_days(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,8 +58,8 @@ def news_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fetched_pages(spark: SparkSession, data_dir: str, feed: str | None = None) -> DataFrame:
     pages = read_table(spark, data_dir, "fetched_pages")
-    return pages.where(pages.feed == feed) if feed else pages
+    return spread(pages.where(pages.feed == feed) if feed else pages)
 
 
 def quote_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "quote_lines")
+    return spread(read_table(spark, data_dir, "quote_lines"))

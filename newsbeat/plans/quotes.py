@@ -62,20 +62,16 @@ def collect_quotes(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     """Whole collector: board pages to records, each (url, slot) series cleaned.
 
     With ``out_dir``, kept records are appended to per-series CSV-layout folders
-    (``series/url_key=…/slot=…``) and rejects to ``rejects/`` with reason and
+    (``series/url=…/slot=…``) and rejects to ``rejects/`` with reason and
     fetch time.
     """
     recs = assemble(_quote_pages(spark, data_dir))
     wide = (recs.withColumn("name", F.get(F.col("fields"), 0))
             .withColumn("price", F.get(F.col("fields"), 1))
             .withColumn("time", F.get(F.col("fields"), F.size("fields") - 1))
-            .withColumn("cmp", F.col("fields")))
-    wide = wide.withColumn("fields", F.col("fields"))
-    pre_width = wide.where(F.col("status") == quotes.WIDTH)
-    judged = quotes.judge_series(wide.where(F.col("status") != quotes.WIDTH).drop("status"),
-                                 ["url", "slot"], ["fetched_at", "page_id"], "cmp", width_first=True)
-    cols = ["page_id", "url", "slot", "fetched_at", "fields", "status"]
-    out = judged.select(*cols).unionByName(pre_width.select(*cols))
+            .drop("status"))
+    out = quotes.judge_series(wide, ["url", "slot"], ["fetched_at", "page_id"], "fields", width_first=True)
+    out = out.select("page_id", "url", "slot", "fetched_at", "fields", "status")
     if out_dir:
         _write_series(out, out_dir, ["url", "slot"])
     return out

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from newsbeat.functions import quotes as q
-from newsbeat.operators.joins import bounded_broadcast
 
 
 def read_daily_news(spark: SparkSession, root: str) -> DataFrame:
@@ -39,7 +38,7 @@ def read_numbered_lines(spark: SparkSession, pattern: str) -> DataFrame:
            .checkpoint(eager=True))
     splits = raw.groupBy("file_path", "block").agg(F.min("_mid").alias("_first"), F.count(F.lit(1)).alias("_n"))
     w = Window.partitionBy("file_path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = bounded_broadcast(splits.withColumn("_off", F.coalesce(F.sum("_n").over(w), F.lit(0))))
+    offsets = splits.withColumn("_off", F.coalesce(F.sum("_n").over(w), F.lit(0)))
     return (raw.join(offsets, ["file_path", "block"])
             .select("file_path", "file_name",
                     (F.col("_off") + F.col("_mid") - F.col("_first") + 1).alias("line_no"), "value"))

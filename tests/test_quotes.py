@@ -7,7 +7,7 @@ import random
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from newsbeat.operators.series import first_k_in_series, previous_in_series
+from newsbeat.operators.series import previous_in_series, series_scan
 from newsbeat.plans import quotes
 from tests.conftest import ts
 
@@ -106,18 +106,27 @@ def test_board_page_to_records(spark, make_tables):
     assert collected[(2, 1)] == "repeat" and collected[(1, 1)] == "kept" and collected[(2, 4)] == "width"
 
 
-def test_previous_in_series_equals_lag(spark):
+def test_series_scan_equals_whole_series_windows(spark):
     rng = random.Random(3)
     rows = []
     for s in range(4):
         t = 0
         for _ in range(rng.randint(1, 60)):
             t += rng.randint(1, 20000)
-            rows.append((s, t, rng.choice("abc")))
-    df = spark.createDataFrame(rows, "s int, t long, v string")
-    got = previous_in_series(df, ["s"], ["t"], F.floor(F.col("t") / 86400), ["v"])
-    want = df.withColumn("prev_v", F.lag("v").over(Window.partitionBy("s").orderBy("t")))
-    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
-    firsts = first_k_in_series(df, ["s"], "t", 2)
-    want2 = sorted((s, t) for s in range(4) for t in sorted(t for ss, t, _ in rows if ss == s)[:2])
-    assert sorted((r["s"], r["t"]) for r in firsts.collect()) == want2
+            rows.append((s, t, rng.choice("abc"), rng.random() < 0.6))
+    df = spark.createDataFrame(rows, "s int, t long, v string, e boolean")
+    got = series_scan(df, ["s"], ["t"], F.floor(F.col("t") / 86400), ["v"], eligible=F.col("e"),
+                      count_col="n_before", first_values=True)
+    w = Window.partitionBy("s").orderBy("t")
+    before = w.rowsBetween(Window.unboundedPreceding, -1)
+    masked = F.when(F.col("e"), F.col("v"))
+    want = df.select("s", "t", "v", "e",
+                     F.last(masked, ignorenulls=True).over(before).alias("prev_v"),
+                     F.first(masked, ignorenulls=True).over(
+                         w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("first_v"),
+                     F.count(masked).over(before).alias("n_before"))
+    cols = ["s", "t", "v", "e", "prev_v", "first_v", "n_before"]
+    assert sorted(map(tuple, got.select(*cols).collect())) == sorted(map(tuple, want.select(*cols).collect()))
+    lagged = previous_in_series(df, ["s"], ["t"], F.floor(F.col("t") / 86400), ["v"])
+    plain = df.withColumn("prev_v", F.lag("v").over(w))
+    assert sorted(map(tuple, lagged.collect())) == sorted(map(tuple, plain.collect()))
