@@ -145,7 +145,7 @@ def select_terms(pvalues: DataFrame, alpha: float = 0.05, keep: str = "insignifi
 
 def keep_selected_counts(counts: DataFrame, selected: DataFrame) -> DataFrame:
     """Count rows whose (symbol, term) is selected; a row appears at most once."""
-    return counts.join(selected.select("symbol", "term"), ["symbol", "term"], "left_semi")
+    return counts.join(selected.select("symbol", "term"), ["symbol", "term"], "left_semi").select(*counts.columns)
 
 
 def label_keyword_bags(counts: DataFrame, passing: DataFrame, exact_labels: DataFrame) -> DataFrame:

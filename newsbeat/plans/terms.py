@@ -84,8 +84,9 @@ def select_terms(spark: SparkSession, data_dir: str, alpha: float = ALPHA) -> Da
 
 
 def keep_selected_counts(spark: SparkSession, data_dir: str, alpha: float = ALPHA) -> DataFrame:
-    return selection.keep_selected_counts(inputs.ngram_counts(spark, data_dir),
+    kept = selection.keep_selected_counts(inputs.ngram_counts(spark, data_dir),
                                           select_terms(spark, data_dir, alpha))
+    return kept.select("shard", "line_no", "symbol", "news_date", "term", "n")
 
 
 def label_keyword_bags(spark: SparkSession, data_dir: str, alpha: float = ALPHA,
