@@ -8,7 +8,7 @@ and score the latest unlabelled day. Nothing is collected to the driver.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from newsbeat.operators import bayes, market, report, sentiment
@@ -184,6 +184,35 @@ def share_model_forecast(spark: SparkSession, data_dir: str, pos_pct: float = 90
     return bayes.predict_pair_point(train_share_nb(spark, data_dir, rate), pos_pct, neg_pct)
 
 
+def sentiment_model_accuracy(spark: SparkSession, data_dir: str, rate: float = FORECAST_RATE,
+                             holdout: float = 0.2) -> DataFrame:
+    """Held-out accuracy of the sentiment model per index.
+
+    Each index's labelled days are ordered by date; the latest ``holdout``
+    share is held out, the model is trained on the earlier days and scored on
+    the held-out ones, so no future day informs a prediction it is tested on.
+    Returns ``symbol, train_days, test_days, correct, accuracy``.
+    """
+    days = labelled_days(spark, data_dir, rate).where(F.col("label").isNotNull())
+    by_date = Window.partitionBy("symbol").orderBy("news_date")
+    per_symbol = Window.partitionBy("symbol")
+    ranked = (days.withColumn("_pos", F.row_number().over(by_date))
+              .withColumn("_n", F.count(F.lit(1)).over(per_symbol)))
+    test_flag = F.col("_pos") > F.floor(F.col("_n") * (1 - holdout))
+    train = ranked.where(~test_flag)
+    test = ranked.where(test_flag)
+    model = bayes.train_pair_nb(train)
+    predicted = bayes.predict_pair(model, test.select("symbol", "news_date", "positive", "negative"))
+    scored = test.join(predicted, ["symbol", "news_date"], "left")
+    train_counts = train.groupBy("symbol").agg(F.count(F.lit(1)).alias("train_days"))
+    return (scored.groupBy("symbol")
+            .agg(F.count(F.lit(1)).alias("test_days"),
+                 F.count_if(F.col("predicted") == F.col("label")).alias("correct"))
+            .join(train_counts, "symbol", "left")
+            .select("symbol", F.coalesce("train_days", F.lit(0)).alias("train_days"), "test_days", "correct",
+                    (F.col("correct") / F.col("test_days")).alias("accuracy")))
+
+
 # DuckDB statements of the same results over the raw tables, used as test oracles.
 LEXICON_CTE = """
 lexicon AS (

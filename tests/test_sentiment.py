@@ -122,3 +122,17 @@ def test_price_text_rounds_half_up(spark):
     from newsbeat.operators.report import price_text
     df = spark.createDataFrame([(2.675,), (1234.5,), (None,), (0.005,)], "p double")
     assert [r[0] for r in df.select(price_text(F.col("p"))).collect()] == ["2.68", "1234.50", None, "0.01"]
+
+
+def test_holdout_accuracy_matches_a_manual_split(spark, folder):
+    # Five labelled days; with holdout 0.4 the two latest are tested.
+    rows = sentiment.sentiment_model_accuracy(spark, folder, holdout=0.4).collect()
+    assert len(rows) == 1
+    r = rows[0]
+    assert (r["train_days"], r["test_days"]) == (3, 2)
+    assert 0 <= r["correct"] <= 2 and r["accuracy"] == r["correct"] / 2
+
+
+def test_accuracy_on_generated_tables_is_a_share(spark, data_root):
+    rows = sentiment.sentiment_model_accuracy(spark, f"{data_root}/sf0.01").collect()
+    assert rows and all(0.0 <= r["accuracy"] <= 1.0 and r["test_days"] > 0 for r in rows)
