@@ -167,3 +167,34 @@ WITH tab AS (
 SCAN_TERM_COUNTS_TSV_SQL = TAB_COUNTS_CTE + """
 SELECT symbol, shard, line_no, news_date, term, n FROM tab WHERE news_date IS NOT NULL AND n IS NOT NULL
 """
+
+PVALUES_CTE = r"""
+WITH pv_raw AS (
+  SELECT symbol, line,
+         regexp_full_match(line, '(?s)\(''(.*)'', ([-+]?(?:\d+\.?\d*|\.\d+)(?:[eE][-+]?\d+)?)\)') AS quoted,
+         regexp_full_match(line, '\(([^''",()]*),([-+]?(?:\d+\.?\d*|\.\d+)(?:[eE][-+]?\d+)?)\)') AS bare
+  FROM pvalue_lines
+), pv_parsed AS (
+  SELECT symbol,
+         CASE WHEN quoted THEN regexp_extract(line, '(?s)^\(''(.*)'', ([-+]?(?:\d+\.?\d*|\.\d+)(?:[eE][-+]?\d+)?)\)$', 1)
+              WHEN bare THEN regexp_extract(line, '^\(([^''",()]*),([-+]?(?:\d+\.?\d*|\.\d+)(?:[eE][-+]?\d+)?)\)$', 1) END AS term,
+         TRY_CAST(CASE WHEN quoted THEN regexp_extract(line, '(?s)^\(''(.*)'', ([-+]?(?:\d+\.?\d*|\.\d+)(?:[eE][-+]?\d+)?)\)$', 2)
+                       WHEN bare THEN regexp_extract(line, '^\(([^''",()]*),([-+]?(?:\d+\.?\d*|\.\d+)(?:[eE][-+]?\d+)?)\)$', 2) END AS DOUBLE) AS p_value
+  FROM pv_raw
+), pvalues AS (
+  SELECT symbol, term, p_value FROM pv_parsed WHERE term IS NOT NULL AND p_value IS NOT NULL AND isfinite(p_value)
+)"""
+
+SCAN_TERM_PVALUES_SQL = PVALUES_CTE + """
+SELECT symbol, term, p_value FROM pvalues
+"""
+
+DAILY_TERM_BAGS_SQL = TERM_COUNTS_CTE + """
+SELECT symbol, news_date, list_sort(list({'term': term, 'n': n})) AS terms
+FROM term_counts WHERE kind = 'unigram' GROUP BY symbol, news_date
+"""
+
+SORT_COUNTS_SQL = MERGE_COUNT_SHARDS_SQL.replace(
+    "SELECT symbol, key, CAST(sum(n) AS BIGINT) AS n FROM opaque WHERE n IS NOT NULL GROUP BY ALL",
+    """, merged AS (SELECT symbol, key, CAST(sum(n) AS BIGINT) AS n FROM opaque WHERE n IS NOT NULL GROUP BY ALL)
+SELECT symbol, key, n, row_number() OVER (ORDER BY symbol, key) AS rank FROM merged""")

@@ -64,8 +64,11 @@ MOVE_THRESHOLD_SQL = INDEX_DAYS_CTE + """
 SELECT symbol, round(stddev_pop(rise_or_down) * 0.5, 9) AS threshold FROM days GROUP BY symbol
 """
 
-LABELS_CTE = INDEX_DAYS_CTE + """,
-thr AS (SELECT symbol, round(stddev_pop(rise_or_down) * 0.5, 9) AS threshold FROM days GROUP BY symbol),
+
+def labels_cte(rate: float) -> str:
+    """``days``, ``thr`` and ``labels`` common table expressions at threshold ``rate``."""
+    return INDEX_DAYS_CTE + f""",
+thr AS (SELECT symbol, round(stddev_pop(rise_or_down) * {rate}, 9) AS threshold FROM days GROUP BY symbol),
 labels AS (
   SELECT d.symbol, d.trade_date, d.rise_or_down, d.index_price,
          CASE WHEN d.rise_or_down IS NULL OR t.threshold IS NULL THEN NULL
@@ -73,8 +76,25 @@ labels AS (
               WHEN abs(d.rise_or_down) >= t.threshold THEN 'DOWN'
               ELSE 'UNCHANGE' END AS label
   FROM days d LEFT JOIN thr t USING (symbol)
+),
+firsts AS (SELECT symbol, min(trade_date) AS first_day FROM labels GROUP BY symbol)"""
+
+
+def asof_cte(name: str, source: str) -> str:
+    """``name``: rows of ``source`` with the as-of ``label_date`` and ``label`` attached."""
+    return f""",
+{name}_dated AS (
+  SELECT s.*, (SELECT min(l.trade_date) FROM labels l
+               WHERE l.symbol = s.symbol AND l.trade_date > s.news_date AND s.news_date >= f.first_day) AS label_date
+  FROM {source} s LEFT JOIN firsts f USING (symbol)
+),
+{name} AS (
+  SELECT d.*, l.label FROM {name}_dated d LEFT JOIN labels l ON l.symbol = d.symbol AND l.trade_date = d.label_date
 )"""
 
+
+LABELS_CTE = labels_cte(0.5)
+
 LABEL_MOVES_SQL = LABELS_CTE + """
 SELECT symbol, trade_date, rise_or_down, label FROM labels
 """
@@ -87,16 +107,25 @@ FROM labels
 """
 
 ALIGN_ASOF_SQL = LABELS_CTE + """,
-news_days AS (SELECT DISTINCT symbol, news_date FROM news_items),
-firsts AS (SELECT symbol, min(trade_date) AS first_day FROM labels GROUP BY symbol),
-dated AS (
-  SELECT n.symbol, n.news_date,
-         (SELECT min(l.trade_date) FROM labels l
-           WHERE l.symbol = n.symbol AND l.trade_date > n.news_date AND n.news_date >= f.first_day) AS label_date
-  FROM news_days n LEFT JOIN firsts f USING (symbol)
-)
-SELECT d.symbol, d.news_date, d.label_date, l.label
-FROM dated d LEFT JOIN labels l ON l.symbol = d.symbol AND l.trade_date = d.label_date
+news_days AS (SELECT DISTINCT symbol, news_date FROM news_items)""" + asof_cte("aligned", "news_days") + """
+SELECT symbol, news_date, label_date, label FROM aligned
+"""
+
+CLASS_DAY_TOTALS_SQL = LABELS_CTE + """,
+news_days AS (SELECT DISTINCT symbol, news_date FROM news_items)""" + asof_cte("aligned", "news_days") + """,
+second AS (
+  SELECT symbol, label AS second_label FROM (
+    SELECT symbol, label, row_number() OVER (PARTITION BY symbol ORDER BY trade_date) AS rn FROM labels)
+  WHERE rn = 2
+),
+classed AS (
+  SELECT a.symbol, CASE WHEN a.news_date < f.first_day THEN s.second_label ELSE a.label END AS label
+  FROM aligned a JOIN firsts f USING (symbol) LEFT JOIN second s USING (symbol)
+),
+grid AS (SELECT symbol, unnest(['UP', 'UNCHANGE', 'DOWN']) AS label FROM firsts)
+SELECT g.symbol, g.label, CAST(count(c.label) AS BIGINT) AS days
+FROM grid g LEFT JOIN classed c ON c.symbol = g.symbol AND c.label = g.label
+GROUP BY g.symbol, g.label
 """
 
 ALIGN_EXACT_SQL = LABELS_CTE + """,
@@ -113,3 +142,10 @@ SELECT symbol, trade_date, index_price, rank FROM (
          CAST(row_number() OVER (PARTITION BY symbol ORDER BY trade_date DESC) AS INTEGER) AS rank
   FROM days) WHERE rank <= 30
 """
+
+NEXT_DAY_LABEL_LOOKUP_SQL = LABELS_CTE + """
+SELECT symbol, next_label AS label FROM (
+  SELECT symbol, trade_date, lead(trade_date) OVER w AS next_date, lead(label) OVER w AS next_label
+  FROM labels WINDOW w AS (PARTITION BY symbol ORDER BY trade_date))
+WHERE trade_date = DATE '2014-09-24' AND next_date IS NOT NULL
+"""

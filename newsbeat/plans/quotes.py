@@ -134,3 +134,68 @@ SELECT slot, fetched_at, fields[len(fields)] AS time,
                 OR regexp_matches(fields[len(fields)], '(0?[1-9]|1[0-2])/(0?[1-9]|[12][0-9]|3[01])'), false) AS valid
 FROM recs
 """
+
+_RECORDS_CTE = r"""
+WITH recs AS (
+  SELECT slot, fetched_at, line, regexp_replace(line, '^' || chr(65279), '') AS text,
+         string_split(regexp_replace(regexp_replace(line, '^' || chr(65279), ''), ',$', ''), ',') AS fields
+  FROM quote_lines
+), parsed AS (
+  SELECT *, fields[1] AS name, fields[2] AS price, fields[len(fields)] AS time,
+         CASE WHEN contains(fields[1], 'ML') OR contains(fields[1], 'BC')
+                   OR fields[1] IN ('JP全球政府債', 'JP新興政府債', 'JP歐盟政府債', 'JP英國政府債', 'JP法國政府債', 'JP德國政府債')
+              THEN 6 ELSE 5 END AS width,
+         coalesce(fields[len(fields)] = 'close'
+                  OR regexp_matches(fields[len(fields)], '([01][0-9]|2[0-3]):[0-5][0-9]')
+                  OR regexp_matches(fields[len(fields)], '(0?[1-9]|1[0-2])/(0?[1-9]|[12][0-9]|3[01])'), false) AS valid
+  FROM recs
+)"""
+
+DROP_REPEATED_QUOTES_SQL = _RECORDS_CTE + """
+SELECT slot, fetched_at, line FROM (
+  SELECT *, lag(text) OVER (PARTITION BY slot ORDER BY fetched_at) AS prev FROM parsed)
+WHERE prev IS NULL OR text <> prev
+"""
+
+CHECK_SERIES_IDENTITY_SQL = _RECORDS_CTE + """
+SELECT slot, fetched_at, name, first_name, name <> first_name AS mismatch FROM (
+  SELECT *, first_value(name) OVER (PARTITION BY slot ORDER BY fetched_at) AS first_name FROM parsed)
+"""
+
+FLAG_LEADING_SCRIPT_SQL = _RECORDS_CTE + """
+SELECT slot, fetched_at, name,
+       CASE WHEN regexp_matches(name, '^[一-龥]') THEN 'cjk'
+            WHEN regexp_matches(name, '^[A-Za-z]') THEN 'latin' ELSE 'other' END AS script
+FROM parsed
+"""
+
+DROP_UNCHANGED_PRICES_SQL = _RECORDS_CTE + """
+SELECT slot, fetched_at, price,
+       row_number() OVER w > 2 AND coalesce(price = lag(price) OVER w, false) AS dropped
+FROM parsed WINDOW w AS (PARTITION BY slot ORDER BY fetched_at)
+"""
+
+CLEAN_QUOTE_SERIES_SQL = _RECORDS_CTE + """,
+r1 AS (
+  SELECT *, coalesce(text = lag(text) OVER w, false) AS is_repeat, len(fields) <> width AS bad_width,
+         first_value(name) OVER w AS first_name
+  FROM parsed WINDOW w AS (PARTITION BY slot ORDER BY fetched_at)
+), r2 AS (
+  SELECT *, NOT is_repeat AND NOT bad_width AS remaining FROM r1
+), r3 AS (
+  SELECT *, remaining AND coalesce(sum(CASE WHEN remaining THEN 1 ELSE 0 END) OVER (
+              PARTITION BY slot ORDER BY fetched_at ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) < 2 AS warm
+  FROM r2
+), r4 AS (
+  SELECT *, remaining AND (warm OR (valid AND name = first_name)) AS survives FROM r3
+), r5 AS (
+  SELECT *, last_value(CASE WHEN survives THEN price END IGNORE NULLS) OVER (
+              PARTITION BY slot ORDER BY fetched_at ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev_price
+  FROM r4
+)
+SELECT slot, fetched_at, fields,
+       CASE WHEN is_repeat THEN 'repeat' WHEN bad_width THEN 'width' WHEN warm THEN 'kept'
+            WHEN NOT valid THEN 'time' WHEN name <> first_name THEN 'name'
+            WHEN coalesce(price = prev_price, false) THEN 'unchanged' ELSE 'kept' END AS status
+FROM r5
+"""

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from newsbeat.operators import bayes, market, report, sentiment
 from newsbeat.plans import inputs
 from newsbeat.plans.counts import TAB_COUNTS_CTE, TERM_COUNTS_CTE
+from newsbeat.plans.market import INDEX_DAYS_CTE, asof_cte, labels_cte
+from newsbeat.plans.sql import with_ctes
 from newsbeat.sinks.files import write_lines, write_table
 from newsbeat.sources import lines
 
@@ -237,3 +239,152 @@ FROM tab c JOIN lexicon l USING (term)
 WHERE c.news_date IS NOT NULL AND c.n IS NOT NULL
 GROUP BY c.symbol, c.news_date
 """
+
+DAILY_CTE = """
+daily AS (
+  SELECT c.symbol, c.news_date,
+         CAST(coalesce(sum(CASE WHEN l.weight > 0 THEN l.weight * c.n END), 0) AS DOUBLE) AS positive,
+         CAST(abs(coalesce(sum(CASE WHEN l.weight < 0 THEN l.weight * c.n END), 0)) AS DOUBLE) AS negative
+  FROM term_counts c LEFT JOIN lexicon l USING (term)
+  WHERE c.kind = 'unigram'
+  GROUP BY c.symbol, c.news_date
+)"""
+
+
+def _labelled_days_cte(rate: float) -> str:
+    return with_ctes(TERM_COUNTS_CTE, LEXICON_CTE, DAILY_CTE, labels_cte(rate)) + asof_cte("lab", "daily")
+
+
+def _nb_cte(source: str, f1: str, f2: str) -> str:
+    return f""",
+pc AS (SELECT symbol, label, count(*) AS n_c, sum({f1}) AS s1, sum({f2}) AS s2
+       FROM {source} WHERE label IS NOT NULL GROUP BY symbol, label),
+model AS (
+  SELECT symbol, label,
+         ln((n_c + 1) / (sum(n_c) OVER (PARTITION BY symbol) + count(*) OVER (PARTITION BY symbol))) AS log_prior,
+         ln((s1 + 1) / (s1 + s2 + 2)) AS theta_positive,
+         ln((s2 + 1) / (s1 + s2 + 2)) AS theta_negative
+  FROM pc
+)"""
+
+
+TIE_SQL = "CASE label WHEN 'UP' THEN 3 WHEN 'UNCHANGE' THEN 2 WHEN 'DOWN' THEN 1 ELSE 0 END"
+
+SENTIMENT_SHARES_SQL = with_ctes(TERM_COUNTS_CTE, LEXICON_CTE, DAILY_CTE) + """
+SELECT symbol, news_date,
+       CASE WHEN positive + negative = 0 THEN 0.0 ELSE positive / (positive + negative) END AS pos_share,
+       CASE WHEN positive + negative = 0 THEN 0.0 ELSE negative / (positive + negative) END AS neg_share
+FROM daily
+"""
+
+QUANTIZE_SENTIMENT_SQL = with_ctes(TERM_COUNTS_CTE, LEXICON_CTE, DAILY_CTE) + """
+SELECT symbol, news_date,
+       CAST(floor(CASE WHEN positive + negative = 0 THEN 0.0 ELSE positive / (positive + negative) END * 100) AS INTEGER) AS pos_pct,
+       CAST(floor(CASE WHEN positive + negative = 0 THEN 0.0 ELSE negative / (positive + negative) END * 100) AS INTEGER) AS neg_pct
+FROM daily
+"""
+
+NET_SENTIMENT_SQL = with_ctes(TERM_COUNTS_CTE, LEXICON_CTE, DAILY_CTE) + """
+SELECT symbol, news_date, CAST(floor(positive) - floor(negative) AS BIGINT) AS net FROM daily
+"""
+
+RECENT_SENTIMENT_SQL = with_ctes(TERM_COUNTS_CTE, LEXICON_CTE, DAILY_CTE) + """
+SELECT * FROM (
+  SELECT symbol, news_date, positive, negative,
+         CAST(row_number() OVER (PARTITION BY symbol ORDER BY news_date DESC) AS INTEGER) AS rank
+  FROM daily) WHERE rank <= 30
+"""
+
+JOIN_LEXICON_SQL = with_ctes(TERM_COUNTS_CTE, LEXICON_CTE) + """
+SELECT c.shard, c.line_no, c.symbol, c.news_date, c.term, c.n, l.weight, l.weight * c.n AS contribution
+FROM term_counts c JOIN lexicon l USING (term) WHERE c.kind = 'unigram'
+"""
+
+SPLIT_LABELLED_DAYS_SQL = _labelled_days_cte(0.1) + """
+SELECT symbol, news_date, label, CASE WHEN label IS NULL THEN 'predict' ELSE 'train' END AS part FROM lab
+"""
+
+LATEST_UNLABELLED_DAY_SQL = _labelled_days_cte(0.1) + """
+SELECT symbol, news_date, positive, negative FROM (
+  SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY news_date DESC) AS rn FROM lab WHERE label IS NULL)
+WHERE rn = 1
+"""
+
+TRAINING_EXAMPLES_SQL = _labelled_days_cte(0.1) + """
+SELECT symbol, news_date, label,
+       CAST(CASE label WHEN 'UP' THEN 1 WHEN 'UNCHANGE' THEN 2 WHEN 'DOWN' THEN 3 END AS INTEGER) AS code,
+       [positive, negative] AS features
+FROM lab WHERE label IS NOT NULL
+"""
+
+SENTIMENT_BY_OUTCOME_SQL = _labelled_days_cte(0.1) + """
+SELECT symbol, news_date, positive, negative, label,
+       CASE label WHEN 'UP' THEN 'red' WHEN 'UNCHANGE' THEN 'green' WHEN 'DOWN' THEN 'blue' END AS color
+FROM lab WHERE label IS NOT NULL
+"""
+
+TRAIN_SENTIMENT_NB_SQL = _labelled_days_cte(0.1) + _nb_cte("lab", "positive", "negative") + """
+SELECT symbol, label, log_prior, theta_positive, theta_negative FROM model
+"""
+
+PREDICT_DIRECTION_SQL = _labelled_days_cte(0.1) + _nb_cte("lab", "positive", "negative") + f""",
+scored AS (
+  SELECT d.symbol, d.news_date, m.label,
+         m.log_prior + d.positive * m.theta_positive + d.negative * m.theta_negative AS score
+  FROM lab d JOIN model m USING (symbol)
+)
+SELECT symbol, news_date, label AS predicted FROM (
+  SELECT *, row_number() OVER (PARTITION BY symbol, news_date ORDER BY score DESC, {TIE_SQL} DESC) AS rn
+  FROM scored) WHERE rn = 1
+"""
+
+FORECAST_NEXT_DAY_SQL = _labelled_days_cte(0.1) + _nb_cte("lab", "positive", "negative") + f""",
+target AS (
+  SELECT symbol, news_date, positive, negative FROM (
+    SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY news_date DESC) AS rn FROM lab WHERE label IS NULL)
+  WHERE rn = 1
+),
+pred AS (
+  SELECT symbol, label AS predicted FROM (
+    SELECT t.symbol, m.label,
+           row_number() OVER (PARTITION BY t.symbol
+                              ORDER BY m.log_prior + t.positive * m.theta_positive + t.negative * m.theta_negative DESC,
+                                       {TIE_SQL} DESC) AS rn
+    FROM target t JOIN model m USING (symbol))
+  WHERE rn = 1
+)
+SELECT t.symbol, t.news_date, t.positive, t.negative, p.predicted,
+       CASE p.predicted WHEN 'UP' THEN 'short a put or long a call'
+                        WHEN 'UNCHANGE' THEN 'make a Strangle(short put and short call)'
+                        WHEN 'DOWN' THEN 'short a call or buy a put' END AS strategy
+FROM target t LEFT JOIN pred p USING (symbol)
+"""
+
+_SHARE_DAYS = """,
+pct AS (
+  SELECT symbol, news_date,
+         CAST(floor(CASE WHEN positive + negative = 0 THEN 0.0 ELSE positive / (positive + negative) END * 100) AS INTEGER) AS pos_pct,
+         CAST(floor(CASE WHEN positive + negative = 0 THEN 0.0 ELSE negative / (positive + negative) END * 100) AS INTEGER) AS neg_pct
+  FROM daily
+)"""
+
+TRAIN_SHARE_NB_SQL = (with_ctes(TERM_COUNTS_CTE, LEXICON_CTE, DAILY_CTE, labels_cte(0.5)) + _SHARE_DAYS
+                      + asof_cte("lab", "pct") + _nb_cte("lab", "pos_pct", "neg_pct") + """
+SELECT symbol, label, log_prior, theta_positive, theta_negative FROM model
+""")
+
+SHARE_MODEL_FORECAST_SQL = (with_ctes(TERM_COUNTS_CTE, LEXICON_CTE, DAILY_CTE, labels_cte(0.5)) + _SHARE_DAYS
+                            + asof_cte("lab", "pct") + _nb_cte("lab", "pos_pct", "neg_pct") + f"""
+SELECT symbol, label AS predicted FROM (
+  SELECT symbol, label, row_number() OVER (PARTITION BY symbol
+                                           ORDER BY log_prior + 90 * theta_positive + 10 * theta_negative DESC,
+                                                    {TIE_SQL} DESC) AS rn
+  FROM model) WHERE rn = 1
+""")
+
+FORMAT_REPORT_VALUES_SQL = INDEX_DAYS_CTE + """
+SELECT symbol, trade_date, strftime(trade_date, '%Y/%m/%d') AS date_text,
+       CAST(CAST(CAST(CAST(index_price AS VARCHAR) AS DECIMAL(38, 18)) AS DECIMAL(38, 2)) AS VARCHAR) AS price_text
+FROM (SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY trade_date DESC) AS rank FROM days)
+WHERE rank <= 30
+"""

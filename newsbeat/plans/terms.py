@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from newsbeat.operators import bayes, corpus, features, market, selection
 from newsbeat.operators import counts as count_ops
 from newsbeat.plans import inputs
+from newsbeat.plans.counts import PVALUES_CTE, TERM_COUNTS_CTE
+from newsbeat.plans.market import asof_cte, labels_cte
+from newsbeat.plans.sql import with_ctes
 from newsbeat.sinks.files import pvalue_line, term_count_line, write_lines
 
 SELECTION_RATE = 0.5   # threshold rate of the term model and chi-square test
@@ -184,3 +187,158 @@ FROM grams GROUP BY ALL
 STRIP_ACCENTED_CHARS_SQL = """
 SELECT item_id, title, translate(summary, 'àäíçõôéèóüăâ', '') AS summary FROM news_items
 """
+
+_CORPUS_CTE = """
+corpus AS (
+  SELECT symbol, news_date,
+         lower(string_agg(piece, '' ORDER BY stored_at, item_id)) AS text
+  FROM (
+    SELECT symbol, news_date, stored_at, item_id,
+           CASE WHEN feed = 'search'
+                     AND row_number() OVER (PARTITION BY symbol, news_date ORDER BY stored_at, item_id) > 1
+                THEN chr(10) ELSE '' END || title || chr(10) || coalesce(summary, '') || chr(10) AS piece
+    FROM news_items)
+  GROUP BY symbol, news_date
+),
+vocab AS (SELECT DISTINCT symbol, term FROM term_counts WHERE kind = 'ngram'),
+matches AS (
+  SELECT v.symbol, v.term, c.news_date FROM vocab v JOIN corpus c USING (symbol)
+  WHERE length(v.term) > 0 AND contains(c.text, v.term)
+)"""
+
+MATCH_TERMS_IN_NEWS_SQL = with_ctes(TERM_COUNTS_CTE, _CORPUS_CTE) + """
+SELECT symbol, term, news_date FROM matches
+"""
+
+_CONTINGENCY_CTE = with_ctes(TERM_COUNTS_CTE, _CORPUS_CTE, labels_cte(0.5)) + """,
+news_days AS (SELECT DISTINCT symbol, news_date FROM news_items),
+exact AS (
+  SELECT n.symbol, n.news_date, x.next_label AS label
+  FROM news_days n LEFT JOIN (
+    SELECT symbol, trade_date, lead(label) OVER (PARTITION BY symbol ORDER BY trade_date) AS next_label FROM labels) x
+  ON x.symbol = n.symbol AND x.trade_date = n.news_date
+)""" + asof_cte("aligned", "news_days") + """,
+second AS (
+  SELECT symbol, label AS second_label FROM (
+    SELECT symbol, label, row_number() OVER (PARTITION BY symbol ORDER BY trade_date) AS rn FROM labels)
+  WHERE rn = 2
+),
+classed AS (
+  SELECT a.symbol, CASE WHEN a.news_date < f.first_day THEN s.second_label ELSE a.label END AS label
+  FROM aligned a JOIN firsts f USING (symbol) LEFT JOIN second s USING (symbol)
+),
+totals AS (SELECT symbol, label, count(*) AS days FROM classed WHERE label IS NOT NULL GROUP BY ALL),
+grid AS (SELECT v.symbol, v.term, l.label FROM vocab v, (SELECT unnest(['UP', 'UNCHANGE', 'DOWN']) AS label) l),
+present AS (
+  SELECT m.symbol, m.term, e.label, count(*) AS present
+  FROM matches m JOIN exact e USING (symbol, news_date) WHERE e.label IS NOT NULL GROUP BY ALL
+),
+contingency AS (
+  SELECT g.symbol, g.term, g.label, CAST(coalesce(p.present, 0) AS BIGINT) AS present,
+         CAST(coalesce(t.days, 0) - coalesce(p.present, 0) AS BIGINT) AS absent
+  FROM grid g LEFT JOIN present p USING (symbol, term, label) LEFT JOIN totals t USING (symbol, label)
+),
+chi AS (
+  SELECT symbol, term,
+         greatest(max(present) FILTER (label = 'UP'), 1)::DOUBLE AS a1, greatest(max(absent) FILTER (label = 'UP'), 1)::DOUBLE AS b1,
+         greatest(max(present) FILTER (label = 'UNCHANGE'), 1)::DOUBLE AS a2, greatest(max(absent) FILTER (label = 'UNCHANGE'), 1)::DOUBLE AS b2,
+         greatest(max(present) FILTER (label = 'DOWN'), 1)::DOUBLE AS a3, greatest(max(absent) FILTER (label = 'DOWN'), 1)::DOUBLE AS b3
+  FROM contingency GROUP BY symbol, term
+),
+chi2 AS (
+  SELECT symbol, term,
+         (a1 - (a1 + b1) * (a1 + a2 + a3) / (a1 + a2 + a3 + b1 + b2 + b3)) ** 2 / ((a1 + b1) * (a1 + a2 + a3) / (a1 + a2 + a3 + b1 + b2 + b3))
+       + (b1 - (a1 + b1) * (b1 + b2 + b3) / (a1 + a2 + a3 + b1 + b2 + b3)) ** 2 / ((a1 + b1) * (b1 + b2 + b3) / (a1 + a2 + a3 + b1 + b2 + b3))
+       + (a2 - (a2 + b2) * (a1 + a2 + a3) / (a1 + a2 + a3 + b1 + b2 + b3)) ** 2 / ((a2 + b2) * (a1 + a2 + a3) / (a1 + a2 + a3 + b1 + b2 + b3))
+       + (b2 - (a2 + b2) * (b1 + b2 + b3) / (a1 + a2 + a3 + b1 + b2 + b3)) ** 2 / ((a2 + b2) * (b1 + b2 + b3) / (a1 + a2 + a3 + b1 + b2 + b3))
+       + (a3 - (a3 + b3) * (a1 + a2 + a3) / (a1 + a2 + a3 + b1 + b2 + b3)) ** 2 / ((a3 + b3) * (a1 + a2 + a3) / (a1 + a2 + a3 + b1 + b2 + b3))
+       + (b3 - (a3 + b3) * (b1 + b2 + b3) / (a1 + a2 + a3 + b1 + b2 + b3)) ** 2 / ((a3 + b3) * (b1 + b2 + b3) / (a1 + a2 + a3 + b1 + b2 + b3))
+         AS chi2
+  FROM chi
+)"""
+
+TERM_CONTINGENCY_SQL = _CONTINGENCY_CTE + """
+SELECT symbol, term, label, present, absent FROM contingency
+"""
+
+TERM_CHI_SQUARE_SQL = _CONTINGENCY_CTE + """
+SELECT symbol, term, chi2, exp(-chi2 / 2) AS p_value FROM chi2
+"""
+
+DROP_ESCAPED_TERMS_SQL = PVALUES_CTE + r"""
+SELECT symbol, term, p_value FROM pvalues WHERE NOT contains(term, '\')
+"""
+
+SELECT_TERMS_SQL = PVALUES_CTE + r"""
+SELECT DISTINCT symbol, term FROM pvalues WHERE NOT contains(term, '\') AND p_value > 0.05
+"""
+
+INDEX_VOCABULARY_SQL = PVALUES_CTE + """
+SELECT symbol, term, CAST(row_number() OVER (PARTITION BY symbol ORDER BY term) - 1 AS INTEGER) AS idx
+FROM (SELECT DISTINCT symbol, term FROM pvalues)
+"""
+
+_TERM_MODEL_CTE = with_ctes(TERM_COUNTS_CTE, PVALUES_CTE, labels_cte(0.5)) + r""",
+vocab AS (SELECT DISTINCT symbol, term FROM pvalues),
+selected AS (SELECT DISTINCT symbol, term FROM pvalues WHERE NOT contains(term, '\') AND p_value > 0.05),
+kept AS (SELECT c.* FROM term_counts c SEMI JOIN selected s USING (symbol, term) WHERE c.kind = 'ngram'),
+cells AS (
+  SELECT symbol, news_date, term, n AS x FROM (
+    SELECT *, row_number() OVER (PARTITION BY symbol, news_date, term ORDER BY shard, line_no) AS rn FROM kept)
+  WHERE rn = 1
+),
+model_days AS (SELECT DISTINCT symbol, news_date FROM kept)""" + asof_cte("lab", "model_days") + """,
+vsize AS (SELECT symbol, count(*) AS v FROM vocab GROUP BY symbol),
+pc AS (SELECT symbol, label, count(*) AS n_c FROM lab WHERE label IS NOT NULL GROUP BY ALL),
+priors AS (
+  SELECT symbol, label,
+         ln((n_c + 1) / (sum(n_c) OVER (PARTITION BY symbol) + count(*) OVER (PARTITION BY symbol))) AS log_prior
+  FROM pc
+),
+sums AS (
+  SELECT c.symbol, l.label, c.term, sum(c.x) AS s_cj
+  FROM cells c JOIN lab l USING (symbol, news_date) WHERE l.label IS NOT NULL GROUP BY ALL
+),
+class_sums AS (SELECT symbol, label, sum(s_cj) AS s_c FROM sums GROUP BY ALL),
+model AS (
+  SELECT p.symbol, p.label, v.term, p.log_prior,
+         ln((coalesce(s.s_cj, 0) + 1) / (coalesce(cs.s_c, 0) + z.v)) AS log_theta
+  FROM priors p JOIN vocab v USING (symbol) JOIN vsize z USING (symbol)
+  LEFT JOIN sums s ON s.symbol = p.symbol AND s.label = p.label AND s.term = v.term
+  LEFT JOIN class_sums cs ON cs.symbol = p.symbol AND cs.label = p.label
+)"""
+
+KEEP_SELECTED_COUNTS_SQL = _TERM_MODEL_CTE + """
+SELECT shard, line_no, symbol, news_date, term, n FROM kept
+"""
+
+FILL_TERM_MATRIX_SQL = _TERM_MODEL_CTE + """
+SELECT d.symbol, d.news_date, v.term, CAST(coalesce(c.x, 0) AS BIGINT) AS x
+FROM model_days d JOIN vocab v USING (symbol)
+LEFT JOIN cells c ON c.symbol = d.symbol AND c.news_date = d.news_date AND c.term = v.term
+"""
+
+NORMALIZE_TERM_COUNTS_SQL = _TERM_MODEL_CTE + """
+SELECT symbol, news_date, term, x / sum(x) OVER (PARTITION BY symbol, news_date) AS share
+FROM cells WHERE x <> 0
+"""
+
+TRAIN_TERM_NB_SQL = _TERM_MODEL_CTE + """
+SELECT symbol, label, term, log_prior, log_theta FROM model
+"""
+
+TERM_MODEL_FORECAST_SQL = _TERM_MODEL_CTE + f""",
+target AS (SELECT symbol, max(news_date) AS news_date FROM lab WHERE label IS NULL GROUP BY symbol),
+scored AS (
+  SELECT t.symbol, t.news_date, p.label,
+         p.log_prior + coalesce((SELECT sum(c.x * m.log_theta) FROM cells c JOIN model m
+                                   ON m.symbol = c.symbol AND m.term = c.term
+                                 WHERE c.symbol = t.symbol AND c.news_date = t.news_date AND m.label = p.label), 0) AS score
+  FROM target t LEFT JOIN priors p USING (symbol)
+)
+SELECT symbol, news_date, label AS predicted FROM (
+  SELECT *, row_number() OVER (PARTITION BY symbol
+                               ORDER BY score DESC NULLS LAST,
+                                        CASE label WHEN 'UP' THEN 3 WHEN 'UNCHANGE' THEN 2 WHEN 'DOWN' THEN 1 ELSE 0 END DESC) AS rn
+  FROM scored) WHERE rn = 1
+"""
