@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from newsbeat.session import scratch_dir
+
 # Row bound under which a dimension-like side is broadcast. Calendars, per-index
 # thresholds, class totals and lexicons sit far below it; anything larger goes
 # through a shuffle join, where adaptive execution can still pick a broadcast
@@ -34,3 +36,16 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     if df.rdd.getNumPartitions() < target:
         return df.repartition(target)
     return df
+
+
+def materialize(df: DataFrame, name: str = "table") -> DataFrame:
+    """Write ``df`` once as Parquet under the checkpoint folder and return a DataFrame reading it.
+
+    Used where several branches of a plan read the same costly table, and to
+    cut long lineages. Columnar files are cheaper to write and read back than a
+    row-serialised RDD checkpoint, and they live in the (shared) checkpoint
+    folder, so the result survives the loss of any executor.
+    """
+    path = scratch_dir(df.sparkSession, f"materialized-{name}")
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from newsbeat.session import ensure_checkpoint_dir
+from newsbeat.operators.joins import materialize
 
 
 def global_rank(df: DataFrame, order_cols: list[str], rank_col: str = "rank") -> DataFrame:
@@ -17,13 +17,12 @@ def global_rank(df: DataFrame, order_cols: list[str], rank_col: str = "rank") ->
     supplies the offsets. The sorted rows are checkpointed first, so the count
     and the final pass see the same partition boundaries, and lineage is cut.
     """
-    ensure_checkpoint_dir(df.sparkSession)
     mid = "_nb_mid"
     pid = "_nb_pid"
     ordered = (df.orderBy(*order_cols)
                .withColumn(pid, F.spark_partition_id())
-               .withColumn(mid, F.monotonically_increasing_id())
-               .checkpoint(eager=True))
+               .withColumn(mid, F.monotonically_increasing_id()))
+    ordered = materialize(ordered)
     # monotonically_increasing_id puts the partition id in the upper 31 bits
     # and the row's position within its partition in the lower 33.
     local_pos = F.col(mid) - F.shiftleft(F.col(pid).cast("bigint"), 33)

@@ -9,9 +9,9 @@ equi-joins instead:
    expanded into its substrings up to the longest term, and those are
    equi-joined to the vocabulary. That gives ``word -> term`` once for the whole
    data, and ``(day, word) -> (day, term)`` is another equi-join.
-2. Any other term contains a letter run (its longest one is the anchor), and
-   wherever the term occurs its anchor occurs inside one of the text's letter
-   runs. Step 1 on the anchors finds the candidate article pieces, and a
+2. Any other term contains letter runs, and wherever the term occurs each of
+   them occurs inside one of the text's letter runs. Step 1 on the term's
+   rarest run (the anchor) finds the candidate article pieces, and a
    ``contains`` test on just those pieces confirms them.
 3. Terms without any letter are tested with ``contains`` against the pieces
    of their index (rare; they cannot be anchored).
@@ -28,11 +28,7 @@ from pyspark.sql import functions as F
 from newsbeat.functions.stats import chi_square_3x2, chi_square_p_2df
 from newsbeat.functions.text import LETTER_RUN, letter_runs
 from newsbeat.operators.market import CLASSES, DOWN, UNCHANGE, UP
-
-
-def _anchor(runs):
-    """Longest element of an array of strings (the first of equal length)."""
-    return F.aggregate(runs, F.lit(""), lambda acc, x: F.when(F.length(x) > F.length(acc), x).otherwise(acc))
+from newsbeat.operators.joins import materialize
 
 
 def word_substrings(words: DataFrame, max_len: int) -> DataFrame:
@@ -42,50 +38,76 @@ def word_substrings(words: DataFrame, max_len: int) -> DataFrame:
         F.sequence(F.lit(1), n),
         lambda i: F.transform(F.sequence(F.lit(1), F.least(F.lit(max_len), n - i + 1)),
                               lambda k: F.substring(F.col("word"), i, k))))
-    return words.select("word", F.explode(F.array_distinct(subs)).alias("sub"))
+    return words.select("word", F.explode(subs).alias("sub")).distinct()
+
 
+def chunk_pieces(pieces: DataFrame, size: int, overlap: int) -> DataFrame:
+    """Cut each piece's text into chunks of ``size`` characters plus ``overlap``.
+
+    Chunk ``c`` starts at character ``c * size`` and runs ``size + overlap``
+    characters, so any substring of at most ``overlap + 1`` characters lies
+    wholly inside at least one chunk. Checking short chunks bounds the cost of
+    each candidate test, whatever the length of the piece.
+    """
+    n = F.greatest(F.ceil(F.length("text") / F.lit(size)).cast("int"), F.lit(1))
+    return (pieces.select("symbol", "news_date", "item_id", "part", "text",
+                          F.posexplode(F.sequence(F.lit(0), n - 1)).alias("chunk", "_c"))
+            .select("symbol", "news_date", "item_id", "part", "chunk",
+                    F.substring("text", F.col("chunk") * size + 1, size + overlap).alias("text")))
 
-def match_terms(vocabulary: DataFrame, pieces: DataFrame) -> DataFrame:
+
+def match_terms(vocabulary: DataFrame, pieces: DataFrame, chunk_size: int = 512) -> DataFrame:
     """Distinct ``(symbol, term, news_date)`` where the term is a substring of a piece of that day.
 
     ``vocabulary``: ``symbol, term``. ``pieces``: ``symbol, news_date, item_id,
     part, text`` (already normalised, e.g. lower-cased). Empty terms never match.
+    A term's anchor is its letter run found in the fewest chunks of its index,
+    which keeps the candidate set small; any of its runs would give the same
+    result. The chunk-to-run table is read by several branches, so it is
+    written once (see ``materialize``).
     """
     vocab = (vocabulary.where(F.length("term") > 0).select("symbol", "term").distinct()
-             .withColumn("anchor", _anchor(letter_runs(F.col("term"))))
+             .withColumn("runs", F.array_distinct(letter_runs(F.col("term"))))
              .withColumn("plain", F.col("term").rlike("^" + LETTER_RUN + "$")))
-    anchored = vocab.where(F.length("anchor") > 0)
-    letterless = vocab.where(F.length("anchor") == 0)
-
-    anchors = anchored.select("anchor").distinct()
-    max_len = anchors.agg(F.max(F.length("anchor"))).first()[0] or 0
-
-    piece_words = (pieces.select("symbol", "news_date", "item_id", "part",
-                                 F.explode(F.array_distinct(letter_runs(F.col("text")))).alias("word")))
-    words = piece_words.select("word").distinct()
-    word_anchor = (word_substrings(words, max_len) if max_len else words.select("word", F.lit(None).alias("sub"))) \
-        .join(anchors, F.col("sub") == F.col("anchor")).select("word", "anchor")
+    anchored = vocab.where(F.size("runs") > 0)
+    letterless = vocab.where(F.size("runs") == 0)
+
+    term_runs = anchored.select("symbol", "term", "plain", F.explode("runs").alias("run"))
+    runs = term_runs.select("run").distinct()
+    longest = vocab.agg(F.max(F.length("term")).alias("term"),
+                        F.max(F.aggregate("runs", F.lit(0), lambda acc, r: F.greatest(acc, F.length(r))))
+                        .alias("run")).first()
+    max_term, max_run = longest["term"] or 1, longest["run"] or 0
+
+    chunks = chunk_pieces(pieces, chunk_size, max_term - 1)
+    chunk_words = (chunks.select("symbol", "news_date", "item_id", "part", "chunk",
+                                 F.explode(letter_runs(F.col("text"))).alias("word"))
+                   .distinct())
+    words = chunk_words.select("word").distinct()
+    word_run = (word_substrings(words, max_run).join(runs, F.col("sub") == F.col("run")).select("word", "run")
+                if max_run else words.select("word", F.lit(None).cast("string").alias("run")).where("false"))
+    key = ["item_id", "part", "chunk"]
+    chunk_run = materialize(chunk_words.join(word_run, "word")
+                            .select("symbol", "news_date", *key, "run").distinct(), "chunk-runs")
 
     # Letters-only terms: a day matches when one of its words contains the term.
-    day_anchor = (piece_words.select("symbol", "news_date", "word").distinct()
-                  .join(word_anchor, "word").select("symbol", "news_date", "anchor").distinct())
-    plain = (anchored.where("plain").select("symbol", "term", "anchor")
-             .join(day_anchor, ["symbol", "anchor"])
+    plain = (anchored.where("plain").select("symbol", "term", F.col("runs")[0].alias("run"))
+             .join(chunk_run.select("symbol", "run", "news_date").distinct(), ["symbol", "run"])
              .select("symbol", "term", "news_date"))
 
-    # Other anchored terms: confirm on the pieces whose words contain the anchor.
-    texts = pieces.select("item_id", "part", "text")
-    piece_anchor = piece_words.join(word_anchor, "word").select(
-        "symbol", "news_date", "item_id", "part", "anchor").distinct()
-    other = (anchored.where(~F.col("plain")).select("symbol", "term", "anchor")
-             .join(piece_anchor, ["symbol", "anchor"])
-             .join(texts, ["item_id", "part"])
+    # Other terms: the rarest run picks the candidate chunks, `contains` confirms.
+    freq = chunk_run.groupBy("symbol", "run").agg(F.count(F.lit(1)).alias("chunks"))
+    anchors = (term_runs.where(~F.col("plain")).join(freq, ["symbol", "run"], "left")
+               .groupBy("symbol", "term")
+               .agg(F.min_by("run", F.struct(F.coalesce("chunks", F.lit(0)), F.length("run"))).alias("run")))
+    other = (anchors.join(chunk_run, ["symbol", "run"])
+             .join(chunks.select(*key, "text"), key)
              .where(F.col("text").contains(F.col("term")))
              .select("symbol", "term", "news_date"))
 
     # Terms with no letter at all.
     bare = (letterless.select("symbol", "term")
-            .join(pieces.select("symbol", "news_date", "text"), "symbol")
+            .join(chunks.select("symbol", "news_date", "text"), "symbol")
             .where(F.col("text").contains(F.col("term")))
             .select("symbol", "term", "news_date"))
     return plain.unionByName(other).unionByName(bare).distinct()

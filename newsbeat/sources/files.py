@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from newsbeat.functions import quotes as q
+from newsbeat.operators.joins import materialize
 
 
 def read_daily_news(spark: SparkSession, root: str) -> DataFrame:
@@ -34,8 +35,8 @@ def read_numbered_lines(spark: SparkSession, pattern: str) -> DataFrame:
            .select(F.col("_metadata.file_path").alias("file_path"),
                    F.col("_metadata.file_name").alias("file_name"),
                    F.col("_metadata.file_block_start").alias("block"),
-                   F.monotonically_increasing_id().alias("_mid"), "value")
-           .checkpoint(eager=True))
+                   F.monotonically_increasing_id().alias("_mid"), "value"))
+    raw = materialize(raw)
     splits = raw.groupBy("file_path", "block").agg(F.min("_mid").alias("_first"), F.count(F.lit(1)).alias("_n"))
     w = Window.partitionBy("file_path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     offsets = splits.withColumn("_off", F.coalesce(F.sum("_n").over(w), F.lit(0)))

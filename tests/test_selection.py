@@ -71,9 +71,12 @@ def test_match_terms_random_property(spark):
     news_df = spark.createDataFrame(news, "item_id bigint, symbol string, feed string, news_date date, "
                                           "title string, summary string, stored_at timestamp")
     pieces = article_pieces(news_df)
-    got = {tuple(r) for r in selection.match_terms(spark.createDataFrame(vocab, "symbol string, term string"),
-                                                   pieces).collect()}
-    assert got == brute_force(vocab, [tuple(r) for r in pieces.collect()])
+    vocab_df = spark.createDataFrame(vocab, "symbol string, term string")
+    want = brute_force(vocab, [tuple(r) for r in pieces.collect()])
+    # Tiny chunks force terms across chunk borders; the overlap must still find them.
+    for size in (512, 7, 3):
+        got = {tuple(r) for r in selection.match_terms(vocab_df, pieces, chunk_size=size).collect()}
+        assert got == want
 
 
 @pytest.fixture
