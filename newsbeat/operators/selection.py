@@ -4,20 +4,19 @@ Matching a vocabulary of terms against day texts by substring is a theta join,
 which Spark can only run as a nested loop. :func:`match_terms` turns it into
 equi-joins instead:
 
-1. A term made only of letters occurs in a text exactly when it is a substring
-   of one of the text's maximal letter runs. Each *distinct* run (word) is
-   expanded into its substrings up to the longest term, and those are
-   equi-joined to the vocabulary. That gives ``word -> term`` once for the whole
-   data, and ``(day, word) -> (day, term)`` is another equi-join.
-2. Any other term contains letter runs, and wherever the term occurs each of
-   them occurs inside one of the text's letter runs. Step 1 on the term's
-   rarest run (the anchor) finds the candidate article pieces, and a
-   ``contains`` test on just those pieces confirms them.
-3. Terms without any letter are tested with ``contains`` against the pieces
-   of their index (rare; they cannot be anchored).
-
-Pieces are article titles and summaries. A term holds no newline, so it occurs
-in a day's corpus text exactly when it occurs in one of that day's pieces.
+1. Texts and terms split into maximal single-class runs (letters, white space,
+   anything else). A one-run term occurs in a text exactly when it is a
+   substring of one of the text's runs of its class. Each *distinct* text run
+   is expanded into its substrings up to the longest term run and equi-joined
+   to the terms' runs. That gives ``run -> term run`` once for the whole data,
+   and ``(chunk, run) -> (chunk, term)`` is another equi-join.
+2. Wherever a longer term occurs, each of its runs lies inside a text run of
+   the same class. Step 1 on the term's rarest run (the anchor) finds the
+   candidate chunks, and a ``contains`` test on just those chunks confirms them.
+
+Pieces are article titles and summaries, cut into overlapping chunks. A term
+holds no newline, so it occurs in a day's corpus text exactly when it occurs in
+one of that day's pieces, and the overlap puts every occurrence inside a chunk.
 """
 
 from __future__ import annotations
@@ -26,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newsbeat.functions.stats import chi_square_3x2, chi_square_p_2df
-from newsbeat.functions.text import LETTER_RUN, letter_runs
+from newsbeat.functions.text import class_runs
 from newsbeat.operators.market import CLASSES, DOWN, UNCHANGE, UP
 from newsbeat.operators.joins import materialize
 
@@ -61,56 +60,51 @@ def match_terms(vocabulary: DataFrame, pieces: DataFrame, chunk_size: int = 512)
 
     ``vocabulary``: ``symbol, term``. ``pieces``: ``symbol, news_date, item_id,
     part, text`` (already normalised, e.g. lower-cased). Empty terms never match.
-    A term's anchor is its letter run found in the fewest chunks of its index,
-    which keeps the candidate set small; any of its runs would give the same
-    result. The chunk-to-run table is read by several branches, so it is
-    written once (see ``materialize``).
+
+    Texts and terms are split into maximal single-class runs (letters, white
+    space, anything else). Wherever a term occurs, each of its runs lies inside
+    a run of the text of the same class, so expanding the distinct text runs
+    into their substrings and equi-joining them to the terms' runs finds every
+    chunk that could hold the term. A one-run term is decided by that join
+    alone; a longer term is anchored on its run found in the fewest chunks of
+    its index, and ``contains`` confirms the candidates. The chunk-to-run table
+    is read by several branches, so it is written once (see ``materialize``).
     """
     vocab = (vocabulary.where(F.length("term") > 0).select("symbol", "term").distinct()
-             .withColumn("runs", F.array_distinct(letter_runs(F.col("term"))))
-             .withColumn("plain", F.col("term").rlike("^" + LETTER_RUN + "$")))
-    anchored = vocab.where(F.size("runs") > 0)
-    letterless = vocab.where(F.size("runs") == 0)
-
-    term_runs = anchored.select("symbol", "term", "plain", F.explode("runs").alias("run"))
+             .withColumn("runs", F.array_distinct(class_runs(F.col("term"))))
+             .withColumn("plain", F.size(class_runs(F.col("term"))) == 1))
+    term_runs = vocab.select("symbol", "term", "plain", F.explode("runs").alias("run"))
     runs = term_runs.select("run").distinct()
     longest = vocab.agg(F.max(F.length("term")).alias("term"),
                         F.max(F.aggregate("runs", F.lit(0), lambda acc, r: F.greatest(acc, F.length(r))))
                         .alias("run")).first()
-    max_term, max_run = longest["term"] or 1, longest["run"] or 0
+    max_term, max_run = longest["term"] or 1, longest["run"] or 1
 
     chunks = chunk_pieces(pieces, chunk_size, max_term - 1)
     chunk_words = (chunks.select("symbol", "news_date", "item_id", "part", "chunk",
-                                 F.explode(letter_runs(F.col("text"))).alias("word"))
+                                 F.explode(class_runs(F.col("text"))).alias("word"))
                    .distinct())
     words = chunk_words.select("word").distinct()
-    word_run = (word_substrings(words, max_run).join(runs, F.col("sub") == F.col("run")).select("word", "run")
-                if max_run else words.select("word", F.lit(None).cast("string").alias("run")).where("false"))
+    word_run = word_substrings(words, max_run).join(runs, F.col("sub") == F.col("run")).select("word", "run")
     key = ["item_id", "part", "chunk"]
     chunk_run = materialize(chunk_words.join(word_run, "word")
                             .select("symbol", "news_date", *key, "run").distinct(), "chunk-runs")
 
-    # Letters-only terms: a day matches when one of its words contains the term.
-    plain = (anchored.where("plain").select("symbol", "term", F.col("runs")[0].alias("run"))
+    # One-run terms: a day matches when one of its runs contains the term.
+    plain = (vocab.where("plain").select("symbol", "term", F.col("runs")[0].alias("run"))
              .join(chunk_run.select("symbol", "run", "news_date").distinct(), ["symbol", "run"])
              .select("symbol", "term", "news_date"))
 
-    # Other terms: the rarest run picks the candidate chunks, `contains` confirms.
+    # Longer terms: the rarest run picks the candidate chunks, `contains` confirms.
     freq = chunk_run.groupBy("symbol", "run").agg(F.count(F.lit(1)).alias("chunks"))
     anchors = (term_runs.where(~F.col("plain")).join(freq, ["symbol", "run"], "left")
                .groupBy("symbol", "term")
-               .agg(F.min_by("run", F.struct(F.coalesce("chunks", F.lit(0)), F.length("run"))).alias("run")))
+               .agg(F.min_by("run", F.struct(F.coalesce("chunks", F.lit(0)), -F.length("run"))).alias("run")))
     other = (anchors.join(chunk_run, ["symbol", "run"])
              .join(chunks.select(*key, "text"), key)
              .where(F.col("text").contains(F.col("term")))
              .select("symbol", "term", "news_date"))
-
-    # Terms with no letter at all.
-    bare = (letterless.select("symbol", "term")
-            .join(chunks.select("symbol", "news_date", "text"), "symbol")
-            .where(F.col("text").contains(F.col("term")))
-            .select("symbol", "term", "news_date"))
-    return plain.unionByName(other).unionByName(bare).distinct()
+    return plain.unionByName(other).distinct()
 
 
 def term_contingency(vocabulary: DataFrame, matches: DataFrame, exact_labels: DataFrame,

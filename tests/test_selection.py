@@ -34,7 +34,8 @@ def test_chi_square_values(spark):
 TEXTS = ["Shares gain again today", "UP sharply, gains (gain) seen", "café crash 3.81% loss",
          "nothing here", "regain, falls, gains", "Stock Market rally rally"]
 TERMS = ["gain", "ain", "up sharply", "(gain)", "gain, falls", "3.81", "café", "Gain", "",
-         "stock market", "rally rally", "ll", "market rally", "zzz", "gains (gain", "ha"]
+         "stock market", "rally rally", "ll", "market rally", "zzz", "gains (gain", "ha",
+         " ", "%", ", ", ".8", "  ", "3.81% loss"]
 
 
 def brute_force(vocab, pieces):
@@ -63,7 +64,7 @@ def test_match_terms_equals_plain_contains(spark):
 
 def test_match_terms_random_property(spark):
     rng = random.Random(7)
-    alphabet = "ab c,()"
+    alphabet = "ab c,()1."
     texts = ["".join(rng.choice(alphabet) for _ in range(rng.randint(0, 30))) for _ in range(40)]
     vocab = sorted({("S", "".join(rng.choice(alphabet) for _ in range(rng.randint(1, 5)))) for _ in range(80)})
     news = [(i, "S", "archive", d("2014-09-01") if i % 3 else d("2014-09-02"), t, None, None)
