@@ -79,6 +79,21 @@ def relative_date(byline: Column, fetched_at: Column) -> Column:
     return F.when(in_range & secs.isNotNull(), by_time).when(in_range, by_days)
 
 
+def relative_date_calendar(byline: Column, fetched_at: Column) -> Column:
+    """Corrected reading of ``N minutes/hours/days ago``: the number before the unit, exact units.
+
+    ``1 hour ago`` is one hour back and ``2 days ago`` two days; a byline without
+    such a phrase gives null.
+    """
+    pattern = r"(?i)(\d+)\s+(minute|hour|day)s?\s+ago"
+    n = F.regexp_extract(byline, pattern, 1).try_cast("bigint")
+    unit = F.lower(F.regexp_extract(byline, pattern, 2))
+    in_range = n.isNotNull() & (n < F.lit(10_000_000))
+    secs = F.when(unit == "minute", n * 60).when(unit == "hour", n * 3600)
+    return (F.when(in_range & secs.isNotNull(), F.to_date(F.timestamp_seconds(F.unix_seconds(fetched_at) - secs)))
+            .when(in_range & (unit == "day"), F.date_sub(F.to_date(fetched_at), n.cast("int"))))
+
+
 def parse_absolute_dates(search: DataFrame, archive: DataFrame) -> DataFrame:
     s = search.select("page_id", "pos", F.lit(SEARCH).alias("feed"),
                       search_absolute_date(F.col("byline")).alias("news_date"))
@@ -87,9 +102,15 @@ def parse_absolute_dates(search: DataFrame, archive: DataFrame) -> DataFrame:
     return s.unionByName(a)
 
 
-def resolve_relative_dates(search: DataFrame) -> DataFrame:
+def resolve_relative_dates(search: DataFrame, units: str = "reference") -> DataFrame:
+    """Publication days of relative bylines.
+
+    ``units="reference"`` keeps the original scraper's arithmetic (see
+    :func:`relative_date`); ``units="calendar"`` reads the phrase correctly.
+    """
+    resolve = relative_date if units == "reference" else relative_date_calendar
     return (search.where(F.coalesce(~F.col("byline").rlike(FOUR_DIGITS_END), F.lit(True)))
-            .select("page_id", "pos", relative_date(F.col("byline"), F.col("fetched_at")).alias("news_date")))
+            .select("page_id", "pos", resolve(F.col("byline"), F.col("fetched_at")).alias("news_date")))
 
 
 def ingest_search(search: DataFrame) -> DataFrame:

@@ -51,21 +51,31 @@ def match_terms_in_news(spark: SparkSession, data_dir: str) -> DataFrame:
     return selection.match_terms(_vocabulary(spark, data_dir), pieces)
 
 
-def term_contingency(spark: SparkSession, data_dir: str, rate: float = SELECTION_RATE) -> DataFrame:
-    """Present / absent news days per term and next-day class."""
+def term_contingency(spark: SparkSession, data_dir: str, rate: float = SELECTION_RATE,
+                     alignment: str = "exact") -> DataFrame:
+    """Present / absent news days per term and next-day class.
+
+    By default presence uses exact-date labels (so non-trading days are never
+    present) while the class totals use as-of labels, as the original test did;
+    ``alignment="asof"`` uses as-of labels for presence too.
+    """
     labels = inputs.labels(spark, data_dir, rate)
     days = inputs.news_days(spark, data_dir)
     vocab = _vocabulary(spark, data_dir)
     pieces = corpus.article_pieces(inputs.news_items(spark, data_dir))
     matches = selection.match_terms(vocab, pieces)
-    exact = market.align_exact(days, labels)
+    if alignment == "asof":
+        exact = market.align_asof(days, labels).select("symbol", "news_date", "label")
+    else:
+        exact = market.align_exact(days, labels)
     totals = market.class_day_totals(days, labels)
     return selection.term_contingency(vocab, matches, exact, totals)
 
 
-def term_chi_square(spark: SparkSession, data_dir: str, rate: float = SELECTION_RATE) -> DataFrame:
+def term_chi_square(spark: SparkSession, data_dir: str, rate: float = SELECTION_RATE,
+                    alignment: str = "exact") -> DataFrame:
     """Chi-square statistic and p-value per (symbol, term)."""
-    return selection.term_chi_square(term_contingency(spark, data_dir, rate))
+    return selection.term_chi_square(term_contingency(spark, data_dir, rate, alignment))
 
 
 def term_selection(spark: SparkSession, data_dir: str, rate: float = SELECTION_RATE,
@@ -112,10 +122,12 @@ class TermModelInputs:
     """Vocabulary, selected cells and model days of the term model, built once."""
 
     def __init__(self, spark: SparkSession, data_dir: str, alpha: float = ALPHA,
-                 rate: float = SELECTION_RATE):
+                 rate: float = SELECTION_RATE, vocabulary: str = "all"):
         pv = inputs.pvalues(spark, data_dir)[0]
-        self.vocabulary = pv.select("symbol", "term").distinct()
         selected = selection.select_terms(pv, alpha)
+        # The original vectors span every saved term, rejected ones as zero
+        # columns; vocabulary="selected" keeps only the selected terms.
+        self.vocabulary = selected if vocabulary == "selected" else pv.select("symbol", "term").distinct()
         kept = selection.keep_selected_counts(inputs.ngram_counts(spark, data_dir), selected)
         self.cells = count_ops.first_count_per_term(kept).withColumnRenamed("n", "x")
         self.days = kept.select("symbol", "news_date").distinct()
@@ -138,9 +150,10 @@ def term_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.term_vectors(t.days, features.index_vocabulary(t.vocabulary), t.cells)
 
 
-def train_term_nb(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def train_term_nb(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                  vocabulary: str = "all") -> DataFrame:
     """Term naive Bayes model as a table, one row per (symbol, class, vocabulary term)."""
-    t = TermModelInputs(spark, data_dir)
+    t = TermModelInputs(spark, data_dir, vocabulary=vocabulary)
     model = bayes.train_term_nb(t.train_days, t.cells, t.vocabulary)
     if out_dir:
         model.write.mode("overwrite").parquet(out_dir)

@@ -85,3 +85,16 @@ def test_ingest(spark, make_tables):
     archive = [(r["pos"], r["news_date"]) for r in news.ingest_archive_news(spark, folder).collect()]
     assert archive == [(1, d("2014-09-23"))]
     assert news.union_sources(spark, folder).count() == 3
+
+
+def test_calendar_units_option(spark):
+    from pyspark.sql import functions as F
+
+    from newsbeat.operators.news import relative_date_calendar
+    cases = {"Wire - 30 minutes ago": "2014-09-24", "Wire - 3 hours ago": "2014-09-23",
+             "Wire - 1 hour ago": "2014-09-24", "Wire - 2 days ago": "2014-09-22",
+             "Channel 90 - 5 minutes ago": "2014-09-24", "Wire - Sep 4, 2014": None}
+    df = spark.createDataFrame([(k, FETCHED) for k in cases], "b string, f timestamp")
+    got = {r["b"]: (str(r["x"]) if r["x"] else None)
+           for r in df.select("b", relative_date_calendar(F.col("b"), F.col("f")).alias("x")).collect()}
+    assert got == cases

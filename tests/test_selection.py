@@ -139,3 +139,14 @@ def test_keyword_bags_keep_empty_days(spark, folder):
             for r in terms.label_keyword_bags(spark, folder).collect()}
     assert bags[d("2014-09-22")] == ("DOWN", [])
     assert bags[d("2014-09-24")] == ("UP", [("gain", 2), ("gain", 7), ("rally", 1)])
+
+
+def test_options(spark, folder):
+    # As-of presence: Saturday 09-27 now counts for UP, so gain is present twice there.
+    rows = terms.term_contingency(spark, folder, alignment="asof").where(F.col("term") == "gain").collect()
+    cells = {r["label"]: (r["present"], r["absent"]) for r in rows}
+    assert cells["UP"] == (2, 0)
+    model = terms.train_term_nb(spark, folder, vocabulary="selected").collect()
+    assert {r["term"] for r in model} == {"gain", "rally"}
+    up = {r["term"]: r["log_theta"] for r in model}
+    assert up["gain"] == pytest.approx(math.log(3 / 5))
