@@ -68,11 +68,18 @@ def relative_date(byline: Column, fetched_at: Column) -> Column:
     five characters ending four before the end of the title-cased byline:
     ``nutes`` subtracts N minutes, ``Hours`` N hours, anything else N + 1 days
     (so ``1 hour ago`` lands two days back, as the original scraper computed).
+    Title-casing starts a word at every cased letter that follows an uncased
+    character (a space, a digit, punctuation), so the test is made on the raw
+    byline: the segment reads ``hours`` with its first letter starting a word,
+    or ``nutes`` with its first letter inside a word.
     """
     n = F.regexp_extract(byline, r"(\d+)", 1).try_cast("bigint")
-    titled = F.initcap(byline)
-    seg = F.when(F.length(titled) >= 9, F.substring(titled, F.length(titled) - 8, 5))
-    secs = (F.when(seg == "nutes", n * 60).when(seg == "Hours", n * 3600))
+    size = F.length(byline)
+    seg = F.when(size >= 9, F.lower(F.substring(byline, size - 8, 5)))
+    before = F.when(size >= 10, F.substring(byline, size - 9, 1)).otherwise(F.lit(""))
+    word_start = ~before.rlike(r"[\p{Lu}\p{Ll}\p{Lt}]")
+    secs = (F.when((seg == "nutes") & ~word_start, n * 60)
+            .when((seg == "hours") & word_start, n * 3600))
     by_time = F.to_date(F.timestamp_seconds(F.unix_seconds(fetched_at) - secs))
     by_days = F.date_sub(F.to_date(fetched_at), (n + 1).cast("int"))
     in_range = n.isNotNull() & (n < F.lit(10_000_000))

@@ -70,7 +70,11 @@ def test_relative_arithmetic(spark):
     from newsbeat.operators.news import relative_date
     cases = {"Wire - 30 minutes ago": "2014-09-24", "Wire - 3 hours ago": "2014-09-23",
              "Wire - 1 hour ago": "2014-09-22", "Wire - 2 days ago": "2014-09-21",
-             "Channel 90 - 5 minutes ago": "2014-09-23", "junk": None}
+             "Channel 90 - 5 minutes ago": "2014-09-23", "junk": None,
+             # Title-casing starts a word after a digit: "3Hours" and "2Minutes" keep their units.
+             "Wire - 3hours ago": "2014-09-23", "Wire - 2minutes ago": "2014-09-24",
+             "Wire 7 - xhours ago": "2014-09-16",
+             "Wire - 30 MINUTES AGO": "2014-09-24"}
     df = spark.createDataFrame([(k, FETCHED) for k in cases], "b string, f timestamp")
     got = {r["b"]: (str(r["x"]) if r["x"] else None)
            for r in df.select("b", relative_date(F.col("b"), F.col("f")).alias("x")).collect()}
