@@ -388,3 +388,7 @@ SELECT symbol, trade_date, strftime(trade_date, '%Y/%m/%d') AS date_text,
 FROM (SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY trade_date DESC) AS rank FROM days)
 WHERE rank <= 30
 """
+
+RECOMMEND_STRATEGY_SQL = FORECAST_NEXT_DAY_SQL.replace(
+    "SELECT t.symbol, t.news_date, t.positive, t.negative, p.predicted,",
+    "SELECT t.symbol, p.predicted,")

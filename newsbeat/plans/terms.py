@@ -355,3 +355,31 @@ SELECT symbol, news_date, label AS predicted FROM (
                                         CASE label WHEN 'UP' THEN 3 WHEN 'UNCHANGE' THEN 2 WHEN 'DOWN' THEN 1 ELSE 0 END DESC) AS rn
   FROM scored) WHERE rn = 1
 """
+
+LABEL_KEYWORD_BAGS_SQL = with_ctes(TERM_COUNTS_CTE, PVALUES_CTE, labels_cte(0.5)) + """,
+ngram AS (SELECT * FROM term_counts WHERE kind = 'ngram'),
+passing AS (SELECT DISTINCT symbol, term FROM pvalues WHERE p_value > 0.05),
+bag_days AS (SELECT DISTINCT symbol, news_date FROM ngram),
+nxt AS (SELECT symbol, trade_date, lead(label) OVER (PARTITION BY symbol ORDER BY trade_date) AS next_label
+        FROM labels),
+bags AS (
+  SELECT d.symbol, d.news_date,
+         coalesce(list_sort(list({'term': c.term, 'n': c.n}) FILTER (WHERE c.term IS NOT NULL)), []) AS terms
+  FROM bag_days d LEFT JOIN (SELECT n.* FROM ngram n SEMI JOIN passing p USING (symbol, term)) c
+    ON c.symbol = d.symbol AND c.news_date = d.news_date
+  GROUP BY d.symbol, d.news_date
+)
+SELECT b.symbol, b.news_date, x.next_label AS label, b.terms
+FROM bags b LEFT JOIN nxt x ON x.symbol = b.symbol AND x.trade_date = b.news_date
+"""
+
+TERM_VECTORS_SQL = _TERM_MODEL_CTE + """,
+idx AS (SELECT symbol, term, row_number() OVER (PARTITION BY symbol ORDER BY term) - 1 AS idx FROM vocab)
+SELECT d.symbol, d.news_date, CAST(z.v AS INTEGER) AS size,
+       coalesce(list(CAST(i.idx AS INTEGER) ORDER BY i.idx) FILTER (WHERE c.x <> 0), []) AS indices,
+       coalesce(list(CAST(c.x AS DOUBLE) ORDER BY i.idx) FILTER (WHERE c.x <> 0), []) AS values
+FROM model_days d JOIN vsize z USING (symbol)
+LEFT JOIN cells c ON c.symbol = d.symbol AND c.news_date = d.news_date
+LEFT JOIN idx i ON i.symbol = c.symbol AND i.term = c.term
+GROUP BY d.symbol, d.news_date, z.v
+"""

@@ -68,6 +68,9 @@ CASES = {
     "flag_leading_script": (quotes.flag_leading_script, quotes.FLAG_LEADING_SCRIPT_SQL),
     "drop_unchanged_prices": (quotes.drop_unchanged_prices, quotes.DROP_UNCHANGED_PRICES_SQL),
     "clean_quote_series": (quotes.clean_quote_series, quotes.CLEAN_QUOTE_SERIES_SQL),
+    "label_keyword_bags": (terms.label_keyword_bags, terms.LABEL_KEYWORD_BAGS_SQL),
+    "term_vectors": (terms.term_vectors, terms.TERM_VECTORS_SQL),
+    "recommend_strategy": (sentiment.recommend_strategy, sentiment.RECOMMEND_STRATEGY_SQL),
 }
 
 
