@@ -169,6 +169,28 @@ def term_model_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return bayes.predict_terms(model, target, t.cells).select("symbol", "news_date", "predicted")
 
 
+def vocabulary_overlap(spark: SparkSession, data_dir: str, alpha: float = ALPHA) -> DataFrame:
+    """Per index: saved p-value terms, n-gram count terms, and how many coincide.
+
+    The term model only sees counts of selected p-value terms, so this tells
+    whether a term model can be trained at all for an index. Returns
+    ``symbol, pvalue_terms, selected_terms, ngram_terms, shared_terms,
+    shared_selected_terms``.
+    """
+    pv = inputs.pvalues(spark, data_dir)[0].select("symbol", "term").distinct()
+    selected = selection.select_terms(inputs.pvalues(spark, data_dir)[0], alpha).withColumn("_sel", F.lit(True))
+    ngram = _vocabulary(spark, data_dir).withColumn("_ngram", F.lit(True))
+    both = (pv.withColumn("_pv", F.lit(True))
+            .join(selected, ["symbol", "term"], "full")
+            .join(ngram, ["symbol", "term"], "full"))
+    return (both.groupBy("symbol")
+            .agg(F.count_if(F.col("_pv")).alias("pvalue_terms"),
+                 F.count_if(F.col("_sel")).alias("selected_terms"),
+                 F.count_if(F.col("_ngram")).alias("ngram_terms"),
+                 F.count_if(F.col("_pv") & F.col("_ngram")).alias("shared_terms"),
+                 F.count_if(F.col("_sel") & F.col("_ngram")).alias("shared_selected_terms")))
+
+
 # DuckDB statements of the same results over the raw tables, used as test oracles.
 BUILD_DAILY_CORPUS_SQL = """
 SELECT symbol, news_date, CAST(count(*) AS BIGINT) AS n_articles,
@@ -383,3 +405,18 @@ LEFT JOIN cells c ON c.symbol = d.symbol AND c.news_date = d.news_date
 LEFT JOIN idx i ON i.symbol = c.symbol AND i.term = c.term
 GROUP BY d.symbol, d.news_date, z.v
 """
+
+VOCABULARY_OVERLAP_SQL = with_ctes(TERM_COUNTS_CTE, PVALUES_CTE) + r""",
+pv AS (SELECT DISTINCT symbol, term, true AS in_pv FROM pvalues),
+sel AS (SELECT DISTINCT symbol, term, true AS in_sel FROM pvalues WHERE NOT contains(term, '\') AND p_value > 0.05),
+ng AS (SELECT DISTINCT symbol, term, true AS in_ng FROM term_counts WHERE kind = 'ngram'),
+allterms AS (SELECT symbol, term FROM pv UNION SELECT symbol, term FROM ng)
+SELECT a.symbol,
+       CAST(count(pv.in_pv) AS BIGINT) AS pvalue_terms,
+       CAST(count(sel.in_sel) AS BIGINT) AS selected_terms,
+       CAST(count(ng.in_ng) AS BIGINT) AS ngram_terms,
+       CAST(count(*) FILTER (WHERE pv.in_pv AND ng.in_ng) AS BIGINT) AS shared_terms,
+       CAST(count(*) FILTER (WHERE sel.in_sel AND ng.in_ng) AS BIGINT) AS shared_selected_terms
+FROM allterms a LEFT JOIN pv USING (symbol, term) LEFT JOIN sel USING (symbol, term) LEFT JOIN ng USING (symbol, term)
+GROUP BY a.symbol
+"""

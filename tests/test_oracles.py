@@ -71,6 +71,7 @@ CASES = {
     "label_keyword_bags": (terms.label_keyword_bags, terms.LABEL_KEYWORD_BAGS_SQL),
     "term_vectors": (terms.term_vectors, terms.TERM_VECTORS_SQL),
     "recommend_strategy": (sentiment.recommend_strategy, sentiment.RECOMMEND_STRATEGY_SQL),
+    "vocabulary_overlap": (terms.vocabulary_overlap, terms.VOCABULARY_OVERLAP_SQL),
 }
 
 
