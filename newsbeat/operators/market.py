@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from newsbeat.operators.joins import bounded_broadcast
+from newsbeat.operators.partitioning import bounded_broadcast
 
 UP, UNCHANGE, DOWN = "UP", "UNCHANGE", "DOWN"
 CLASSES = (UP, UNCHANGE, DOWN)

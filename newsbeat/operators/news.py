@@ -67,7 +67,9 @@ def relative_date(byline: Column, fetched_at: Column) -> Column:
     N is the first digit run anywhere in the byline. The unit is read from the
     five characters ending four before the end of the title-cased byline:
     ``nutes`` subtracts N minutes, ``Hours`` N hours, anything else N + 1 days
-    (so ``1 hour ago`` lands two days back, as the original scraper computed).
+    (so ``1 hour ago`` lands two days back). This legacy arithmetic is the
+    default so that dates match those already stored; see
+    :func:`relative_date_calendar` for the corrected reading.
     Title-casing starts a word at every cased letter that follows an uncased
     character (a space, a digit, punctuation), so the test is made on the raw
     byline: the segment reads ``hours`` with its first letter starting a word,
@@ -109,13 +111,13 @@ def parse_absolute_dates(search: DataFrame, archive: DataFrame) -> DataFrame:
     return s.unionByName(a)
 
 
-def resolve_relative_dates(search: DataFrame, units: str = "reference") -> DataFrame:
+def resolve_relative_dates(search: DataFrame, units: str = "legacy") -> DataFrame:
     """Publication days of relative bylines.
 
-    ``units="reference"`` keeps the original scraper's arithmetic (see
+    ``units="legacy"`` keeps the legacy arithmetic (see
     :func:`relative_date`); ``units="calendar"`` reads the phrase correctly.
     """
-    resolve = relative_date if units == "reference" else relative_date_calendar
+    resolve = relative_date if units == "legacy" else relative_date_calendar
     return (search.where(F.coalesce(~F.col("byline").rlike(FOUR_DIGITS_END), F.lit(True)))
             .select("page_id", "pos", resolve(F.col("byline"), F.col("fetched_at")).alias("news_date")))
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from newsbeat.operators.joins import materialize
+from newsbeat.operators.partitioning import materialize
 
 
 def global_rank(df: DataFrame, order_cols: list[str], rank_col: str = "rank") -> DataFrame:

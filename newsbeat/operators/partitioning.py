@@ -1,4 +1,4 @@
-"""Join helpers shared by the operators."""
+"""Data placement helpers: size-checked broadcasts, spreading small inputs, shared tables."""
 
 from __future__ import annotations
 

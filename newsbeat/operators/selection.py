@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from newsbeat.functions.stats import chi_square_3x2, chi_square_p_2df
 from newsbeat.functions.text import class_runs
 from newsbeat.operators.market import CLASSES, DOWN, UNCHANGE, UP
-from newsbeat.operators.joins import materialize
+from newsbeat.operators.partitioning import materialize
 
 
 def word_substrings(words: DataFrame, max_len: int) -> DataFrame:
@@ -152,7 +152,7 @@ def select_terms(pvalues: DataFrame, alpha: float = 0.05, keep: str = "insignifi
     """Distinct (symbol, term) kept by p-value.
 
     The default keeps ``p > alpha`` strictly: terms *without* a significant
-    association, which is what the original models were trained on.
+    association, which is what the term models are trained on by default.
     ``keep="significant"`` keeps ``p <= alpha`` instead.
     """
     cond = F.col("p_value") > alpha if keep == "insignificant" else F.col("p_value") <= alpha

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from newsbeat.operators import market
-from newsbeat.operators.joins import spread
+from newsbeat.operators.partitioning import spread
 from newsbeat.sources import lexicon as lexicon_source
 from newsbeat.sources import lines
 from newsbeat.sources.tables import read_table

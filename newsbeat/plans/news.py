@@ -42,7 +42,7 @@ def parse_absolute_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     return news.parse_absolute_dates(_search(spark, data_dir), _archive(spark, data_dir))
 
 
-def resolve_relative_dates(spark: SparkSession, data_dir: str, units: str = "reference") -> DataFrame:
+def resolve_relative_dates(spark: SparkSession, data_dir: str, units: str = "legacy") -> DataFrame:
     """Publication days of relative search bylines; ``units="calendar"`` corrects the arithmetic."""
     return news.resolve_relative_dates(_search(spark, data_dir), units)
 

@@ -56,7 +56,7 @@ def term_contingency(spark: SparkSession, data_dir: str, rate: float = SELECTION
     """Present / absent news days per term and next-day class.
 
     By default presence uses exact-date labels (so non-trading days are never
-    present) while the class totals use as-of labels, as the original test did;
+    present) while the class totals use as-of labels, the established test layout;
     ``alignment="asof"`` uses as-of labels for presence too.
     """
     labels = inputs.labels(spark, data_dir, rate)
@@ -125,7 +125,7 @@ class TermModelInputs:
                  rate: float = SELECTION_RATE, vocabulary: str = "all"):
         pv = inputs.pvalues(spark, data_dir)[0]
         selected = selection.select_terms(pv, alpha)
-        # The original vectors span every saved term, rejected ones as zero
+        # By default vectors span every saved term, rejected ones as zero
         # columns; vocabulary="selected" keeps only the selected terms.
         self.vocabulary = selected if vocabulary == "selected" else pv.select("symbol", "term").distinct()
         kept = selection.keep_selected_counts(inputs.ngram_counts(spark, data_dir), selected)

@@ -1,7 +1,7 @@
 """Writers for the layouts the jobs exchange.
 
 Parquet is the default between stages; the text layouts exist for tools that
-read the files the original scripts wrote. Every writer takes the output folder
+read these established text layouts. Every writer takes the output folder
 as an argument and writes through Spark, so output is produced by the
 executors in parallel and committed atomically per job.
 """

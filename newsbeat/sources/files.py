@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from newsbeat.functions import quotes as q
-from newsbeat.operators.joins import materialize
+from newsbeat.operators.partitioning import materialize
 
 
 def read_daily_news(spark: SparkSession, root: str) -> DataFrame:

@@ -26,7 +26,7 @@ def news_rows():
 @pytest.fixture
 def folder(make_tables):
     # Odd rows: an exact repeat, and a conflicting copy of a day with a lower
-    # price, which must lose to the original.
+    # price, which must lose to the first copy.
     odd = [("IDX", d("2014-09-22"), 3.0, 103.0), ("IDX", d("2014-09-23"), 50.0, 90.0)]
     return make_tables(index_days=index_rows(odd), news_items=news_rows())
 
