@@ -28,8 +28,9 @@ from newsbeat.operators.series import series_scan
 KEPT, REPEAT, WIDTH, TIME, NAME, UNCHANGED = "kept", "repeat", "width", "time", "name", "unchanged"
 
 
-def day_bucket(ts: str = "fetched_at") -> Column:
-    return F.to_date(F.col(ts))
+def time_bucket(ts: str = "fetched_at") -> Column:
+    """Hour of a record: the unit of work of the series scans."""
+    return F.date_trunc("hour", F.col(ts))
 
 
 def parse_records(quote_lines: DataFrame) -> DataFrame:
@@ -45,7 +46,7 @@ def parse_records(quote_lines: DataFrame) -> DataFrame:
 
 def drop_repeated_quotes(records: DataFrame) -> DataFrame:
     """Records that do not repeat their predecessor (A, B, A keeps all three)."""
-    prev = series_scan(records, ["slot"], ["fetched_at"], day_bucket(), ["text"])
+    prev = series_scan(records, ["slot"], ["fetched_at"], time_bucket(), ["text"])
     return prev.where(F.col("prev_text").isNull() | (F.col("text") != F.col("prev_text"))).drop("prev_text")
 
 
@@ -55,7 +56,7 @@ def validate_quote_time(records: DataFrame) -> DataFrame:
 
 def check_series_identity(records: DataFrame) -> DataFrame:
     """Each record with its series' first name and whether its own name differs."""
-    scanned = series_scan(records, ["slot"], ["fetched_at"], day_bucket(), ["name"], first_values=True)
+    scanned = series_scan(records, ["slot"], ["fetched_at"], time_bucket(), ["name"], first_values=True)
     return scanned.select("slot", "fetched_at", "name", F.col("first_name"),
                           (F.col("name") != F.col("first_name")).alias("mismatch"))
 
@@ -66,7 +67,7 @@ def flag_leading_script(records: DataFrame) -> DataFrame:
 
 def drop_unchanged_prices(records: DataFrame, warmup: int = 2) -> DataFrame:
     """Flag records whose price text equals the last kept record's, after the warm-up."""
-    scanned = series_scan(records, ["slot"], ["fetched_at"], day_bucket(), ["price"], count_col="_before")
+    scanned = series_scan(records, ["slot"], ["fetched_at"], time_bucket(), ["price"], count_col="_before")
     dropped = (F.col("_before") >= warmup) & F.coalesce(F.col("price") == F.col("prev_price"), F.lit(False))
     return scanned.select("slot", "fetched_at", "price", dropped.alias("dropped"))
 
@@ -82,7 +83,7 @@ def judge_series(records: DataFrame, series: list[str], order: list[str], compar
     Three chained series scans decide everything; no branch of the plan is
     computed twice.
     """
-    bucket = F.to_date(F.col(order[0]))
+    bucket = F.date_trunc("hour", F.col(order[0]))
     base = records.withColumn(
         "bad_width", F.coalesce(F.size("fields") != q.quote_width(F.col("name")), F.lit(True)))
     considered = ~F.col("bad_width") if width_first else F.lit(True)
