@@ -25,19 +25,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newsbeat.functions.stats import chi_square_3x2, chi_square_p_2df
-from newsbeat.functions.text import class_runs
+from newsbeat.functions.text import LETTER_RUN, class_runs, letter_runs
 from newsbeat.operators.market import CLASSES, DOWN, UNCHANGE, UP
 from newsbeat.operators.partitioning import materialize
 
 
 def word_substrings(words: DataFrame, max_len: int) -> DataFrame:
-    """Every substring of each distinct ``word`` up to ``max_len`` characters, as ``(word, sub)``."""
+    """Every substring of each distinct ``word`` up to ``max_len`` characters, as ``(word, sub)``.
+
+    The distinct words are spread over the cluster's parallelism first: the
+    list is small in bytes but expands many-fold, and the expansion would
+    otherwise run in the single task a small shuffle is coalesced into.
+    """
     n = F.length("word")
-    subs = F.flatten(F.transform(
-        F.sequence(F.lit(1), n),
-        lambda i: F.transform(F.sequence(F.lit(1), F.least(F.lit(max_len), n - i + 1)),
-                              lambda k: F.substring(F.col("word"), i, k))))
-    return words.select("word", F.explode(subs).alias("sub")).distinct()
+    parallelism = words.sparkSession.sparkContext.defaultParallelism
+    starts = (words.repartition(parallelism)
+              .select("word", F.explode(F.sequence(F.lit(1), n)).alias("_i")))
+    spans = starts.select("word", "_i", F.explode(F.sequence(F.lit(1), F.least(F.lit(max_len), n - F.col("_i") + 1)))
+                          .alias("_k"))
+    return spans.select("word", F.substring(F.col("word"), F.col("_i"), F.col("_k")).alias("sub")).distinct()
 
 
 def chunk_pieces(pieces: DataFrame, size: int, overlap: int) -> DataFrame:
@@ -62,27 +68,38 @@ def match_terms(vocabulary: DataFrame, pieces: DataFrame, chunk_size: int = 512)
     part, text`` (already normalised, e.g. lower-cased). Empty terms never match.
 
     Texts and terms are split into maximal single-class runs (letters, white
-    space, anything else). Wherever a term occurs, each of its runs lies inside
-    a run of the text of the same class, so expanding the distinct text runs
-    into their substrings and equi-joining them to the terms' runs finds every
-    chunk that could hold the term. A one-run term is decided by that join
+    space, anything else); a term is anchored on its letter runs, or on its
+    other runs when it has no letter. Wherever a term occurs, each of its runs
+    lies inside a run of the text of the same class, so expanding the distinct
+    text runs into their substrings and equi-joining them to the terms' runs
+    finds every chunk that could hold the term. A one-run term is decided by that join
     alone; a longer term is anchored on its run found in the fewest chunks of
-    its index, and ``contains`` confirms the candidates. The chunk-to-run table
-    is read by several branches, so it is written once (see ``materialize``).
+    its index, and ``contains`` confirms the candidates. The vocabulary, the
+    chunks and the chunk-to-run table are each read by several branches, so
+    each is written once (see ``materialize``).
     """
     vocab = (vocabulary.where(F.length("term") > 0).select("symbol", "term").distinct()
-             .withColumn("runs", F.array_distinct(class_runs(F.col("term"))))
-             .withColumn("plain", F.size(class_runs(F.col("term"))) == 1))
+             .withColumn("_all", class_runs(F.col("term")))
+             .withColumn("_letters", letter_runs(F.col("term")))
+             # Letter runs anchor a term when it has any; only letterless terms
+             # need white-space and other runs.
+             .withColumn("runs", F.array_distinct(F.when(F.size("_letters") > 0, F.col("_letters"))
+                                                  .otherwise(F.col("_all"))))
+             .withColumn("plain", F.size("_all") == 1)
+             .drop("_all", "_letters"))
+    vocab = materialize(vocab, "vocabulary")
     term_runs = vocab.select("symbol", "term", "plain", F.explode("runs").alias("run"))
     runs = term_runs.select("run").distinct()
-    longest = vocab.agg(F.max(F.length("term")).alias("term"),
-                        F.max(F.aggregate("runs", F.lit(0), lambda acc, r: F.greatest(acc, F.length(r))))
-                        .alias("run")).first()
-    max_term, max_run = longest["term"] or 1, longest["run"] or 1
-
-    chunks = chunk_pieces(pieces, chunk_size, max_term - 1)
+    stats = vocab.agg(F.max(F.length("term")).alias("term"),
+                      F.max(F.aggregate("runs", F.lit(0), lambda acc, r: F.greatest(acc, F.length(r)))).alias("run"),
+                      F.count_if(~F.exists("runs", lambda r: r.rlike("^" + LETTER_RUN + "$"))).alias("letterless")
+                      ).first()
+    max_term, max_run = stats["term"] or 1, stats["run"] or 1
+    text_runs = class_runs if stats["letterless"] else letter_runs
+
+    chunks = materialize(chunk_pieces(pieces, chunk_size, max_term - 1), "chunks")
     chunk_words = (chunks.select("symbol", "news_date", "item_id", "part", "chunk",
-                                 F.explode(class_runs(F.col("text"))).alias("word"))
+                                 F.explode(text_runs(F.col("text"))).alias("word"))
                    .distinct())
     words = chunk_words.select("word").distinct()
     word_run = word_substrings(words, max_run).join(runs, F.col("sub") == F.col("run")).select("word", "run")
