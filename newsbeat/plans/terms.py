@@ -37,7 +37,7 @@ def count_ngrams(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     if out_dir:
         lines = counts.select("symbol", F.when(F.col("gram") == 1, "unigram").otherwise("ngram").alias("kind"),
                               term_count_line().alias("line"))
-        write_lines(lines, out_dir, partition_by=["symbol", "kind"])
+        write_lines(lines, out_dir, partition_by=["symbol", "kind"], sort_by=["line"])
     return counts
 
 

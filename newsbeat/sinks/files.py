@@ -16,15 +16,15 @@ def write_lines(lines: DataFrame, path: str, partition_by: list[str] | None = No
                 sort_by: list[str] | None = None, mode: str = "overwrite") -> None:
     """Write a ``line`` column as text files, optionally partitioned into folders.
 
-    ``sort_by`` orders lines within each output folder (a sort within
-    partitions after clustering by the folder columns, not a global sort).
+    With ``sort_by``, rows are range-partitioned on the folder and sort columns
+    and sorted within each task, so every folder's part files are sorted and
+    follow each other in name order; a large folder is split over many tasks
+    instead of landing in one. Without it, each task writes its own rows.
     """
     df = lines
     cols = list(partition_by or [])
-    if cols:
-        df = df.repartition(*cols)
     if sort_by:
-        df = df.sortWithinPartitions(*(cols + sort_by))
+        df = df.repartitionByRange(*(cols + sort_by)).sortWithinPartitions(*(cols + sort_by))
     writer = df.select(*(cols + ["line"])).write.mode(mode)
     if cols:
         writer = writer.partitionBy(*cols)

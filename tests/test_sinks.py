@@ -79,3 +79,19 @@ def test_quote_files_round_trip(spark, data_root, tmp_path):
     want = quotes.select("slot", F.row_number().over(Window.partitionBy("slot").orderBy("fetched_at"))
                          .cast("bigint").alias("line_no"), record_fields(F.col("line")).alias("fields"))
     assert rows_of(read_quote_files(spark, root)) == rows_of(want)
+
+
+def test_sorted_lines_follow_part_file_order(spark, data_root, tmp_path):
+    import glob
+    import os
+
+    out = str(tmp_path / "sorted")
+    counts.merge_count_shards(spark, f"{data_root}/sf0.01", out_dir=out)
+    folders = glob.glob(os.path.join(out, "symbol=*"))
+    assert folders
+    for folder in folders:
+        keys = []
+        for part in sorted(glob.glob(os.path.join(folder, "part-*"))):
+            with open(part, encoding="utf-8") as fh:
+                keys += [line.rstrip("\n").rsplit(",", 1)[0][1:] for line in fh if line.strip()]
+        assert [k.encode() for k in keys] == sorted(k.encode() for k in keys)
