@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from newsbeat.operators import bayes, corpus, features, market, selection
@@ -169,6 +169,34 @@ def term_model_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return bayes.predict_terms(model, target, t.cells).select("symbol", "news_date", "predicted")
 
 
+def term_model_accuracy(spark: SparkSession, data_dir: str, holdout: float = 0.2) -> DataFrame:
+    """Held-out accuracy of the term model per index.
+
+    Each index's labelled model days are ordered by date; the latest
+    ``holdout`` share is held out, the model is trained on the earlier days
+    and scored on the held-out ones. Returns ``symbol, train_days, test_days,
+    correct, accuracy``; an index with no earlier day has a null prediction,
+    which counts as wrong.
+    """
+    t = TermModelInputs(spark, data_dir)
+    by_date = Window.partitionBy("symbol").orderBy("news_date")
+    ranked = (t.train_days.select("symbol", "news_date", "label")
+              .withColumn("_pos", F.row_number().over(by_date))
+              .withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy("symbol"))))
+    is_test = F.col("_pos") > F.floor(F.col("_n") * (1 - holdout))
+    train, test = ranked.where(~is_test), ranked.where(is_test)
+    model = bayes.train_term_nb(train.select("symbol", "news_date", "label"), t.cells, t.vocabulary)
+    predicted = bayes.predict_terms(model, test, t.cells)
+    scored = test.join(predicted, ["symbol", "news_date"], "left")
+    train_counts = train.groupBy("symbol").agg(F.count(F.lit(1)).alias("train_days"))
+    return (scored.groupBy("symbol")
+            .agg(F.count(F.lit(1)).alias("test_days"),
+                 F.count_if(F.col("predicted") == F.col("label")).alias("correct"))
+            .join(train_counts, "symbol", "left")
+            .select("symbol", F.coalesce("train_days", F.lit(0)).alias("train_days"), "test_days", "correct",
+                    (F.col("correct") / F.col("test_days")).alias("accuracy")))
+
+
 def vocabulary_overlap(spark: SparkSession, data_dir: str, alpha: float = ALPHA) -> DataFrame:
     """Per index: saved p-value terms, n-gram count terms, and how many coincide.
 

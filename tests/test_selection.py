@@ -150,3 +150,9 @@ def test_options(spark, folder):
     assert {r["term"] for r in model} == {"gain", "rally"}
     up = {r["term"]: r["log_theta"] for r in model}
     assert up["gain"] == pytest.approx(math.log(3 / 5))
+
+
+def test_term_model_accuracy_holds_out_latest_days(spark, folder):
+    rows = terms.term_model_accuracy(spark, folder, holdout=0.5).collect()
+    # One labelled model day (09-24): it is held out, so nothing trains.
+    assert [(r["symbol"], r["train_days"], r["test_days"], r["correct"]) for r in rows] == [("IDX", 0, 1, 0)]
