@@ -51,7 +51,8 @@ def ingest_search_news(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Dated search articles; optionally appended to the daily news store by symbol and day."""
     out = news.ingest_search(_search(spark, data_dir))
     if out_dir:
-        write_table(out, out_dir, partition_by=["symbol", "news_date"], mode="append")
+        write_table(out, out_dir, partition_by=["symbol", "news_date"], mode="append",
+                    cluster_by=["page_id", "pos"])
     return out
 
 
@@ -59,7 +60,8 @@ def ingest_archive_news(spark: SparkSession, data_dir: str, out_dir: str | None
     """Dated archive articles; optionally appended to the daily news store by symbol and day."""
     out = news.ingest_archive(_archive(spark, data_dir))
     if out_dir:
-        write_table(out, out_dir, partition_by=["symbol", "news_date"], mode="append")
+        write_table(out, out_dir, partition_by=["symbol", "news_date"], mode="append",
+                    cluster_by=["page_id", "pos"])
     return out
 
 

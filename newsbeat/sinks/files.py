@@ -32,8 +32,15 @@ def write_lines(lines: DataFrame, path: str, partition_by: list[str] | None = No
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
-                mode: str = "overwrite") -> None:
-    """Write a Parquet table, optionally partitioned."""
+                mode: str = "overwrite", cluster_by: list[str] | None = None) -> None:
+    """Write a Parquet table, optionally partitioned into folders.
+
+    ``cluster_by`` range-partitions the rows on the folder columns plus these
+    columns first, so each folder gets few files and a large folder is still
+    split over several tasks.
+    """
+    if partition_by and cluster_by:
+        df = df.repartitionByRange(*(list(partition_by) + list(cluster_by)))
     writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)

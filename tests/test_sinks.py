@@ -95,3 +95,14 @@ def test_sorted_lines_follow_part_file_order(spark, data_root, tmp_path):
             with open(part, encoding="utf-8") as fh:
                 keys += [line.rstrip("\n").rsplit(",", 1)[0][1:] for line in fh if line.strip()]
         assert [k.encode() for k in keys] == sorted(k.encode() for k in keys)
+
+
+def test_daily_news_store_round_trip(spark, data_root, tmp_path):
+    from newsbeat.plans import news
+
+    out = str(tmp_path / "store")
+    search = news.ingest_search_news(spark, f"{data_root}/odd", out_dir=out)
+    archive = news.ingest_archive_news(spark, f"{data_root}/odd", out_dir=out)
+    back = spark.read.parquet(out).select("page_id", "pos", "symbol", "news_date", "title", "summary")
+    # Appends keep both feeds and every repeat.
+    assert rows_of(back) == rows_of(search.unionByName(archive))
