@@ -106,3 +106,17 @@ def test_daily_news_store_round_trip(spark, data_root, tmp_path):
     back = spark.read.parquet(out).select("page_id", "pos", "symbol", "news_date", "title", "summary")
     # Appends keep both feeds and every repeat.
     assert rows_of(back) == rows_of(search.unionByName(archive))
+
+
+def test_quote_series_store_round_trip(spark, data_root, tmp_path):
+    from newsbeat.plans import quotes as quote_jobs
+
+    out = str(tmp_path / "quotes")
+    verdicts = quote_jobs.clean_quote_series(spark, f"{data_root}/odd", out_dir=out)
+    kept = verdicts.where("status = 'kept'")
+    lines = spark.read.text(f"{out}/series")
+    assert sorted((r["slot"], r["value"]) for r in lines.select("slot", "value").collect()) == sorted(
+        (r["slot"], ",".join(r["fields"]) + ",") for r in kept.collect())
+    rejects = spark.read.parquet(f"{out}/rejects")
+    assert sorted((r["slot"], r["fetched_at"], r["reason"]) for r in rejects.collect()) == sorted(
+        (r["slot"], r["fetched_at"], r["status"]) for r in verdicts.where("status <> 'kept'").collect())
