@@ -108,8 +108,10 @@ def stream_quote_cleaning(spark: SparkSession, data_dir: str, store: str | None
     checkpoint = checkpoint or f"{work}/checkpoint"
     source = table_path(data_dir, "quote_lines")
     schema = spark.read.parquet(source).select("slot", "fetched_at", "arrived_at", "line").schema
-    run_to_parquet(clean_stream(read_stream(spark, source, schema)), store, checkpoint)
-    return spark.read.parquet(store)
+    # Partitioned by verdict: kept records append under status=kept, and each
+    # reject lands under its reason.
+    run_to_parquet(clean_stream(read_stream(spark, source, schema)), store, checkpoint, partition_by=["status"])
+    return spark.read.parquet(store).select("slot", "fetched_at", "fields", "status")
 
 
 def ingest_pages(spark: SparkSession, source: str, store: str, checkpoint: str,
