@@ -50,7 +50,8 @@ def label_moves(days: DataFrame, rate: float = 0.5) -> DataFrame:
     change with a zero threshold is DOWN). Smaller changes are UNCHANGE and a
     null change has a null label. ``days`` must already be one row per day.
     """
-    thresholds = bounded_broadcast(move_threshold(days, rate))
+    # One row per index: small, and adaptive execution broadcasts it at run time.
+    thresholds = move_threshold(days, rate)
     x = F.col("rise_or_down")
     moved = F.abs(x) >= F.col("threshold")
     label = (F.when(x.isNull() | F.col("threshold").isNull(), F.lit(None))
