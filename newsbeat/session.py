@@ -5,15 +5,14 @@ cluster: adaptive execution re-plans joins and shuffle partition counts at run
 time (and splits skewed join partitions), timestamps are read in UTC, and the
 web UI stays off.
 
-Lineage is cut with ``DataFrame.checkpoint()``, which writes to the folder named
-by ``spark.checkpoint.dir``. On a cluster that setting must point at shared
-storage; :func:`scratch_dir` reads it from the session and only creates a local
-folder when it is unset (tests and single-machine runs).
+Intermediate tables go to the folder named by ``spark.checkpoint.dir``, so any
+executor can read what another wrote. On a cluster that setting must name shared
+storage: :func:`ensure_checkpoint_dir` raises when it is unset, and creates a
+temporary folder only for a local master, where driver and tasks share one disk.
 """
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -50,22 +49,48 @@ def build_session(master: str | None = None, app_name: str = "newsbeat",
     return spark
 
 
+# Scratch folders this process created, so that they can be removed again.
+_scratch: list[str] = []
+
+
+def is_local_master(master: str) -> bool:
+    """Whether driver and tasks run in one process and so share one disk."""
+    return master == "local" or master.startswith("local[")
+
+
+def choose_checkpoint_dir(configured: str | None, master: str) -> str:
+    """The configured folder, or a temporary one where the master is local."""
+    if configured:
+        return configured
+    if is_local_master(master):
+        return tempfile.mkdtemp(prefix="newsbeat-checkpoint-")
+    raise ValueError(f"spark.checkpoint.dir is unset on master {master!r}: set it to a folder that the driver "
+                     "and all executors share, since intermediate tables are written there")
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Return the session's checkpoint folder, setting a local one only if unset."""
-    current = spark.sparkContext.getCheckpointDir()
-    if current:
-        return current
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        configured = tempfile.mkdtemp(prefix="newsbeat-checkpoint-")
-    spark.sparkContext.setCheckpointDir(configured)
-    return spark.sparkContext.getCheckpointDir() or configured
+    """Return the session's checkpoint folder, choosing one if none is set yet."""
+    context = spark.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(choose_checkpoint_dir(spark.conf.get("spark.checkpoint.dir", None), context.master))
+    return context.getCheckpointDir()
 
 
 def scratch_dir(spark: SparkSession, name: str) -> str:
-    """A fresh, unique folder under the checkpoint folder for one run's files."""
-    base = ensure_checkpoint_dir(spark)
-    path = os.path.join(base, f"{name}-{uuid.uuid4().hex[:12]}")
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.replace("file:", "", 1), exist_ok=True)
+    """The path of a fresh, unique folder under the checkpoint folder; the first write creates it."""
+    path = f"{ensure_checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
+    _scratch.append(path)
     return path
+
+
+def remove_scratch(spark: SparkSession) -> int:
+    """Delete the scratch folders this process made, once no result that reads them is needed any more.
+
+    Returns how many folders were deleted.
+    """
+    hadoop = spark._jvm.org.apache.hadoop.fs.Path
+    removed = 0
+    while _scratch:
+        path = hadoop(_scratch.pop())
+        removed += path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+    return removed
