@@ -4,7 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from newsbeat.llm import fertility
+from newsbeat.llm.mixing import mix_sources
 from newsbeat.llm.near_duplicates import near_duplicates
+from newsbeat.llm.sharding import assign_shards
 from newsbeat.sources.tables import read_table
 
 
@@ -13,3 +16,22 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     return near_duplicates(docs, shingle_words=2).selectExpr(
         "doc_id", "n_shingles", "component_id", "doc_id <=> component_id AS kept")
+
+
+def fertility_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Base text counts, tokeniser measures and the quality verdict of every document."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "lang")
+    judged, measures, fit = fertility.judge(docs, keep=["doc_id"])
+    m = judged.select("doc_id", f"{measures}.*", fertility.base_failed(measures).alias("base_failed"), fit)
+    return m.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
+                    m[fit].alias("kept"), "n_tokens", "chars_per_token", "byte_share", "entropy")
+
+
+def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents, those of small sources repeated up to twice, placed to mix at the target weights."""
+    return mix_sources(read_table(spark, data_dir, "documents"))
+
+
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents with the names of their shards of at most 64 MB."""
+    return assign_shards(read_table(spark, data_dir, "documents"))

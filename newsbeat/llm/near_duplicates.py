@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newsbeat.llm.components import connected_components
+from newsbeat.llm.frames import free_name
 from newsbeat.llm.words import distinct, hash_words, mix, random_words, shingles
 from newsbeat.operators.partitioning import materialize
 
@@ -210,7 +211,7 @@ def drop_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column
     all stay.
     """
     found = near_duplicates(docs, id_column=id_column, text_column=text_column, **options)
-    key, alone = "_row_key", "_alone"
+    key, alone = free_name(docs, "row_key"), free_name(docs, "alone")
     kept = found.where("survives").select(F.col("row_key").alias(key)).distinct()
     has_word = F.coalesce(F.col(text_column), F.lit("")).rlike(r"[^\x20\x09-\x0D]")
     return (docs.withColumn(key, row_key(id_column, text_column)).join(kept, key, "left_semi")

@@ -23,6 +23,7 @@ WHITE_SPACE[[0x20, *range(0x09, 0x0E)]] = True
 NOT_ALPHANUMERIC = np.zeros(256, dtype=bool)
 NOT_ALPHANUMERIC[:128] = [not chr(i).isalnum() for i in range(128)]
 
+AS_WRITTEN = np.arange(256, dtype=np.uint8)
 ASCII_LOWER = np.arange(256, dtype=np.uint8)
 ASCII_LOWER[65:91] += 32
 
@@ -87,8 +88,8 @@ def _unicode_punctuation(data: np.ndarray, separator: np.ndarray) -> None:
             separator[np.minimum(at + i, len(data) - 1)] = True
 
 
-def hash_words(texts: pa.Array, separators: np.ndarray = WHITE_SPACE) -> Words:
-    """Hash every maximal run of non-separator bytes, with A-Z in lower case.
+def hash_words(texts: pa.Array, separators: np.ndarray = WHITE_SPACE, letters: np.ndarray = ASCII_LOWER) -> Words:
+    """Hash every maximal run of non-separator bytes, with A-Z in lower case unless ``letters`` says otherwise.
 
     Equal words have equal 64-bit hashes in every process. With separators other
     than white space, Unicode spaces and general punctuation separate words too.
@@ -109,6 +110,7 @@ def hash_words(texts: pa.Array, separators: np.ndarray = WHITE_SPACE) -> Words:
     ends_here[last] = ~separator[last]
     ends = np.flatnonzero(ends_here) + 1
     hashes = np.empty(len(starts), dtype=np.uint64)
+    byte_values = _BYTE[letters]
     done = 0
     while done < len(starts):
         low = starts[done]
@@ -117,7 +119,7 @@ def hash_words(texts: pa.Array, separators: np.ndarray = WHITE_SPACE) -> Words:
         powers, inverses = ((_POWERS, _INVERSES) if size <= BLOCK
                             else (_powers(_BASE, size), _powers(_INVERSE, size)))
         sums = np.zeros(size + 1, dtype=np.uint64)
-        np.cumsum(_BYTE[ASCII_LOWER[data[low:low + size]]] * powers[:size], out=sums[1:])
+        np.cumsum(byte_values[data[low:low + size]] * powers[:size], out=sums[1:])
         a, b = starts[done:upto] - low, ends[done:upto] - low
         hashes[done:upto] = (sums[b] - sums[a]) * inverses[a]
         done = upto
