@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from newsbeat.llm import fertility
+from newsbeat.llm.decontamination import leaked_items
 from newsbeat.llm.mixing import mix_sources
 from newsbeat.llm.near_duplicates import near_duplicates
 from newsbeat.llm.sharding import assign_shards
@@ -35,3 +37,10 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents with the names of their shards of at most 64 MB."""
     return assign_shards(read_table(spark, data_dir, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document and benchmark item that a passage of the document repeats, with the word edits between them."""
+    docs = read_table(spark, data_dir, "documents")
+    leaks = leaked_items(read_table(spark, data_dir, "benchmark"), F.col("text"))
+    return docs.select("doc_id", F.explode(leaks).alias("leak")).select("doc_id", "leak.*")
