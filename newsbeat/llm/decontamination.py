@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from newsbeat.llm.words import NOT_ALPHANUMERIC, hash_words, mix
+from newsbeat.llm.words import NOT_ALPHANUMERIC, hash_words, in_slices, mix
 
 #: Items held by one search function; more are searched in further blocks of the same pass.
 ITEMS = 5000
@@ -182,6 +182,7 @@ def search(index: Index, texts: pa.Array) -> list[dict[int, int]]:
 
 def _search_column(index: Index, text: Column) -> Column:
     @F.arrow_udf("array<struct<item_id:bigint, edits:int>>")
+    @in_slices
     def leaks(texts: pa.Array) -> pa.Array:
         return pa.array([[{"item_id": index.ids[i], "edits": e} for i, e in found.items()]
                          for found in search(index, texts)],

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newsbeat.llm.frames import free_name
-from newsbeat.llm.words import AS_WRITTEN, WHITE_SPACE, hash_words, shingles, utf8
+from newsbeat.llm.words import AS_WRITTEN, WHITE_SPACE, hash_words, in_slices, shingles, utf8
 from newsbeat.operators.partitioning import materialize
 
 VOCABULARY = "piece_bpe_32k.model"
@@ -93,6 +93,7 @@ def measures(tokenizer_dir: str | None = None, vocabulary: str = VOCABULARY):
     """A column function from a text to its ``MEASURES``."""
 
     @F.arrow_udf(MEASURES)
+    @in_slices
     def measure(texts: pa.Array) -> pa.Array:
         model, is_byte = _tokenizer(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], vocabulary))
         data, offsets = utf8(texts)

@@ -6,10 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsbeat.llm import fertility
+from newsbeat.llm.chat import format_conversations
 from newsbeat.llm.decontamination import leaked_items
+from newsbeat.llm.line_dedup import drop_repeated_lines
 from newsbeat.llm.mixing import mix_sources
 from newsbeat.llm.near_duplicates import near_duplicates
 from newsbeat.llm.sharding import assign_shards
+from newsbeat.llm.token_files import read_checksums, write_token_files
+from newsbeat.session import scratch_dir
 from newsbeat.sources.tables import read_table
 
 
@@ -44,3 +48,21 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents")
     leaks = leaked_items(read_table(spark, data_dir, "benchmark"), F.col("text"))
     return docs.select("doc_id", F.explode(leaks).alias("leak")).select("doc_id", "leak.*")
+
+
+def shared_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Line counts of every document, and the SHA-256 of its text without lines that an earlier document has."""
+    done = drop_repeated_lines(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    return done.select("doc_id", "lines.*", F.sha2(F.encode("text", "utf-8"), 256).alias("kept_sha256"))
+
+
+def chat_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The longest version of every logged conversation, rendered with role marks."""
+    return format_conversations(read_table(spark, data_dir, "conversations"))
+
+
+def token_checksums(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all documents as token files, and return each one's place, size and checksum as read back from them."""
+    path = scratch_dir(spark, "token-files")
+    write_token_files(read_table(spark, data_dir, "documents"), path)
+    return read_checksums(spark, path)

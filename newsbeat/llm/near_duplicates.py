@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from newsbeat.llm.components import connected_components
 from newsbeat.llm.frames import free_name
-from newsbeat.llm.words import distinct, hash_words, mix, random_words, shingles
+from newsbeat.llm.words import distinct, hash_words, in_slices, mix, random_words, shingles
 from newsbeat.operators.partitioning import materialize
 
 #: Shingles hashed at a time, so that the arrays stay in the processor's cache.
@@ -65,6 +65,7 @@ def signatures(sets, coordinates: int) -> np.ndarray:
 
 def _sketch(shingle_words: int, coordinates: int):
     @F.arrow_udf("struct<n:bigint, class:bigint, keys:array<bigint>>")
+    @in_slices
     def sketch(texts: pa.Array) -> pa.Array:
         sets = distinct(shingles(hash_words(texts), shingle_words))
         size = np.diff(sets.first)
@@ -84,6 +85,7 @@ def _sketch(shingle_words: int, coordinates: int):
 
 def _shingle_set(shingle_words: int):
     @F.arrow_udf("binary")
+    @in_slices
     def shingle_set(texts: pa.Array) -> pa.Array:
         sets = distinct(shingles(hash_words(texts), shingle_words))
         return pa.array([sets.hashes[a:b].tobytes() for a, b in zip(sets.first[:-1], sets.first[1:])], pa.binary())

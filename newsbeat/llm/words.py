@@ -7,7 +7,9 @@ with numpy directly in the array's UTF-8 bytes, for all documents at once.
 
 from __future__ import annotations
 
+import functools
 import hashlib
+from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
@@ -16,6 +18,9 @@ import pyarrow as pa
 #: Bytes hashed at a time; long documents are cut between words.
 BLOCK = 1 << 18
 
+#: Bytes of text that a column function works on at a time; its temporary arrays are many times larger.
+SLICE = 1 << 22
+
 WHITE_SPACE = np.zeros(256, dtype=bool)
 WHITE_SPACE[[0x20, *range(0x09, 0x0E)]] = True
 
@@ -79,6 +84,25 @@ def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, dtype=np.uint8)[at[0]:at[-1]], at - at[0]
 
 
+def in_slices(function: Callable[[pa.Array], pa.Array]) -> Callable[[pa.Array], pa.Array]:
+    """Call ``function`` on slices of about ``SLICE`` bytes of text, and join what it returns.
+
+    Spark hands over batches of up to 64 MB, whatever the executor's memory.
+    """
+
+    @functools.wraps(function)
+    def sliced(texts: pa.Array) -> pa.Array:
+        _, offsets = utf8(texts)
+        parts, at = [], 0
+        while at < len(texts) or not parts:
+            upto = max(at + 1, int(np.searchsorted(offsets, offsets[at] + SLICE, side="right")) - 1)
+            parts.append(function(texts.slice(at, upto - at)))
+            at = upto
+        return pa.concat_arrays(parts)
+
+    return sliced
+
+
 def _unicode_punctuation(data: np.ndarray, separator: np.ndarray) -> None:
     """Mark no-break spaces and the general punctuation block as separators."""
     for lead, second, length in ((0xE2, (0x80, 0x81), 3), (0xE3, (0x80,), 3), (0xC2, range(0x80, 0xC0), 2)):
