@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from newsbeat.llm import fertility
 from newsbeat.llm.chat import format_conversations
 from newsbeat.llm.decontamination import leaked_items
+from newsbeat.llm.grading import fit_grades, grade
 from newsbeat.llm.line_dedup import drop_repeated_lines
 from newsbeat.llm.mixing import mix_sources
 from newsbeat.llm.near_duplicates import near_duplicates
+from newsbeat.llm.sanitising import KINDS, sanitise
 from newsbeat.llm.sharding import assign_shards
 from newsbeat.llm.token_files import read_checksums, write_token_files
 from newsbeat.session import scratch_dir
@@ -66,3 +68,27 @@ def token_checksums(spark: SparkSession, data_dir: str) -> DataFrame:
     path = scratch_dir(spark, "token-files")
     write_token_files(read_table(spark, data_dir, "documents"), path)
     return read_checksums(spark, path)
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts and places of personal data in every document, with the terms that give it away."""
+    found = sanitise(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+    of_kind = lambda kind: F.size(F.filter("spans", lambda s: s.kind == kind)).cast("bigint").alias(f"n_{kind}")
+    fixed = F.filter("spans", lambda s: s.kind != "term")
+    return found.select("doc_id", *[of_kind(kind) for kind in KINDS if kind != "term"],
+                        F.sha2(listed(fixed).cast("binary"), 256).alias("base_sha256"),
+                        listed(F.col("spans")).alias("spans"), of_kind("term"))
+
+
+def expected_grades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's expected grade and its chance of the best one: good and not toxic.
+
+    A document's rating has a point for quality and one for not being toxic.
+    """
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    ratings = read_table(spark, data_dir, "labels").selectExpr("doc_id", "quality + 1 - toxic AS grade")
+    graded = docs.select("doc_id", grade(fit_grades(docs, ratings, n_grades=3), F.col("text")).alias("g"))
+    best = F.col("g.tail")[1]
+    return graded.select("doc_id", F.col("g.expected").alias("expected_grade"), best.alias("best_chance"),
+                         (best >= 0.5).alias("kept"))
