@@ -100,8 +100,10 @@ def fit_thresholds_and_weights(features: np.ndarray, first: np.ndarray, grades:
     order, since all but the first are sums of positive gaps.
     """
     known, place, count = np.unique(features, return_inverse=True, return_counts=True)
-    unusual = np.bincount(place, np.repeat(grades - grades.mean(), np.diff(first)), len(known)) if len(known) else count
-    common = (count >= LEAST_DOCUMENTS) & (np.abs(unusual) >= LEAST_DEVIATION * grades.std() * np.sqrt(count))
+    deviation = grades - grades.sum() / max(1, len(grades))
+    usual = np.sqrt(count * (deviation ** 2).sum() / max(1, len(grades)))
+    unusual = np.abs(np.bincount(place, np.repeat(deviation, np.diff(first)), len(known)))
+    common = (count >= LEAST_DOCUMENTS) & (unusual >= LEAST_DEVIATION * usual)
     held = np.flatnonzero(common[place])
     column = (np.cumsum(common) - 1)[place[held]]
     first = np.searchsorted(held, first)
