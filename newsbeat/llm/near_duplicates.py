@@ -3,7 +3,10 @@
 A document's shingle set is reduced to a MinHash signature. Each coordinate and
 its value form one posting key, so two documents meet under a key for every
 coordinate in which their signatures agree, and the number of such collisions
-estimates the similarity of their sets. Most keys are never joined:
+grows with the similarity of their sets. A coordinate combines ``COMBINED`` minimum
+hashes, since one alone is often shared by unrelated documents with a few common
+phrases, and lists of such documents would grow with the square of the corpus.
+Most keys are never joined:
 
 * a key that only one distinct shingle set holds cannot collide, so a document
   with too few shared keys leaves before any pair is formed;
@@ -13,54 +16,77 @@ estimates the similarity of their sets. Most keys are never joined:
 
 Large groups of near copies share their keys, and pairing all members would grow
 with the square of the group. Each key's list is therefore first paired with one
-leader, and only members that this leaves in different components are paired
-with each other. Every link is confirmed on the full shingle sets.
+leader. Members that this leaves outside the list's largest component meet one
+random member of it for each of their keys, and only those still outside are
+paired with all others. Every link is confirmed on the full shingle sets, which are made
+anew from compressed texts, since these are much smaller than the sets.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newsbeat.llm.components import connected_components
 from newsbeat.llm.frames import free_name
-from newsbeat.llm.words import distinct, hash_words, in_slices, mix, random_words, shingles
+from newsbeat.llm.words import Words, distinct, hash_words, in_slices, mix, random_words, shingles
 from newsbeat.operators.partitioning import materialize
 
 #: Shingles hashed at a time, so that the arrays stay in the processor's cache.
 BLOCK = 1 << 16
 
 
+#: Minimum hashes of a set, and how many of them make up one coordinate.
+HASHES, COMBINED = 64, 4
+
+#: Compressed bytes of text compared at a time.
+COMPARED = 1 << 20
+
+
 def match_threshold(coordinates: int, similarity: float, miss: float) -> int:
     """The most collisions that a pair at ``similarity`` misses with probability ``miss`` at most."""
-    below, k = 0.0, 0
-    while True:
-        below += math.comb(coordinates, k) * similarity ** k * (1 - similarity) ** (coordinates - k)
-        if below > miss:
-            return max(1, k)
-        k += 1
+    def below(threshold: int) -> float:
+        total = 0.0
+        for equal in range(HASHES + 1):
+            meet = math.comb(equal, COMBINED) / math.comb(HASHES, COMBINED)
+            fewer = sum(math.comb(coordinates, k) * meet ** k * (1 - meet) ** (coordinates - k) for k in range(threshold))
+            total += math.comb(HASHES, equal) * similarity ** equal * (1 - similarity) ** (HASHES - equal) * fewer
+        return total
 
+    threshold = 1
+    while threshold < coordinates and below(threshold + 1) <= miss:
+        threshold += 1
+    return threshold
 
-def signatures(sets, coordinates: int) -> np.ndarray:
+
+def signatures(sets: Words, coordinates: int) -> np.ndarray:
     """MinHash posting keys, one row of ``coordinates`` for each non-empty set."""
-    flips, factors = random_words("minhash flips", coordinates), random_words("minhash factors", coordinates) | np.uint64(1)
+    flips, factors = random_words("minhash flips", HASHES), random_words("minhash factors", HASHES) | np.uint64(1)
     size = np.diff(sets.first)
     full = np.flatnonzero(size)
     starts = sets.first[:-1][full]
-    out = np.empty((len(full), coordinates), dtype=np.uint64)
+    least = np.empty((len(full), HASHES), dtype=np.uint64)
     done = 0
     while done < len(full):
         upto = max(done + 1, int(np.searchsorted(starts, starts[done] + BLOCK)))
         stop = starts[upto] if upto < len(full) else sets.first[-1]
         block, at = sets.hashes[starts[done]:stop], starts[done:upto] - starts[done]
-        for j in range(coordinates):
-            out[done:upto, j] = np.minimum.reduceat((block ^ flips[j]) * factors[j], at)
+        for j in range(HASHES):
+            least[done:upto, j] = np.minimum.reduceat((block ^ flips[j]) * factors[j], at)
         done = upto
-    return mix(out + random_words("minhash places", coordinates))
+    out = np.empty((len(full), coordinates), dtype=np.uint64)
+    rng = np.random.default_rng(0)
+    for j, place in enumerate(random_words("minhash places", coordinates)):
+        out[:, j] = place
+        for i in rng.choice(HASHES, COMBINED, replace=False):
+            out[:, j] = mix(out[:, j] + least[:, i])
+    return out
 
 
 def _sketch(shingle_words: int, coordinates: int):
@@ -83,29 +109,39 @@ def _sketch(shingle_words: int, coordinates: int):
     return sketch
 
 
-def _shingle_set(shingle_words: int):
-    @F.arrow_udf("binary")
-    @in_slices
-    def shingle_set(texts: pa.Array) -> pa.Array:
-        sets = distinct(shingles(hash_words(texts), shingle_words))
-        return pa.array([sets.hashes[a:b].tobytes() for a, b in zip(sets.first[:-1], sets.first[1:])], pa.binary())
+def _packed(texts: pa.Array) -> pa.Array:
+    pack = zstandard.ZstdCompressor(level=1).compress
+    return pa.array([pack((text.as_py() or "").encode()) for text in texts], pa.binary())
+
+
+def _bounded(left: pa.Array, right: pa.Array) -> Iterator[tuple[int, int]]:
+    """Ranges of pairs with about ``COMPARED`` compressed bytes."""
+    sizes = [len(a.as_buffer()) + len(b.as_buffer()) for a, b in zip(left, right)]
+    start = total = 0
+    for i, size in enumerate(sizes):
+        if total and total + size > COMPARED:
+            yield start, i
+            start, total = i, 0
+        total += size
+    yield start, len(sizes)
 
-    return shingle_set
 
+def _similar(shingle_words: int, percent: int):
+    def sets_of(texts: pa.Array) -> Words:
+        unpack = zstandard.ZstdDecompressor().decompress
+        whole = pa.array([unpack(text.as_py()) for text in texts], pa.large_binary()).cast(pa.large_string())
+        return distinct(shingles(hash_words(whole), shingle_words))
 
-def _similar(percent: int):
     @F.arrow_udf("boolean")
     def similar(left: pa.Array, right: pa.Array) -> pa.Array:
         out = []
-        for x, y in zip(left, right):
-            a, b = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)
-            if 100 * min(len(a), len(b)) < percent * max(len(a), len(b)):
-                out.append(False)
-                continue
-            both = np.concatenate([a, b])
-            both.sort()
-            shared = int(np.count_nonzero(both[1:] == both[:-1]))
-            out.append(100 * shared >= percent * (len(both) - shared))
+        for start, end in _bounded(left, right):
+            x, y = sets_of(left[start:end]), sets_of(right[start:end])
+            for i in range(end - start):
+                both = np.concatenate([x.hashes[x.first[i]:x.first[i + 1]], y.hashes[y.first[i]:y.first[i + 1]]])
+                both.sort()
+                shared = int(np.count_nonzero(both[1:] == both[:-1]))
+                out.append(100 * shared >= percent * (len(both) - shared))
         return pa.array(out, pa.bool_())
 
     return similar
@@ -122,19 +158,24 @@ def _candidates(classes: DataFrame, threshold: int) -> DataFrame:
     shared = posted.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     keys = F.array_sort(F.collect_list(F.struct("n", "key")))
     return (posted.join(shared, "key").groupBy("class").agg(keys.alias("k")).where(F.size("k") >= threshold)
-            .select("class", F.col("k.key").alias("keys"),
+            .select("class", F.aggregate("k.n", F.lit(0).cast("bigint"), lambda total, n: total + n).alias("met"),
+                    F.col("k.key").alias("keys"),
                     F.slice("k.key", F.lit(1), F.size("k") - (threshold - 1)).alias("prefix")))
 
 
-def _confirmed(pairs: DataFrame, candidates: DataFrame, sets: DataFrame, threshold: int, percent: int) -> DataFrame:
-    """The pairs with enough collisions whose full sets are similar enough."""
+def _close(pairs: DataFrame, candidates: DataFrame, threshold: int) -> DataFrame:
+    """The pairs with enough collisions."""
     left = candidates.select(F.col("class").alias("a"), F.col("keys").alias("keys_a"))
     right = candidates.select(F.col("class").alias("b"), F.col("keys").alias("keys_b"))
-    close = (pairs.join(left, "a").join(right, "b")
-             .where(F.size(F.array_intersect("keys_a", "keys_b")) >= threshold).select("a", "b"))
-    return (close.join(sets.select(F.col("class").alias("a"), F.col("shingles").alias("set_a")), "a")
-            .join(sets.select(F.col("class").alias("b"), F.col("shingles").alias("set_b")), "b")
-            .where(_similar(percent)("set_a", "set_b")).select("a", "b"))
+    return materialize(pairs.join(left, "a").join(right, "b")
+                       .where(F.size(F.array_intersect("keys_a", "keys_b")) >= threshold).select("a", "b"), "close")
+
+
+def _confirmed(pairs: DataFrame, texts: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """The pairs whose full shingle sets are similar enough."""
+    return materialize(pairs.join(texts.select(F.col("class").alias("a"), F.col("packed").alias("text_a")), "a")
+                       .join(texts.select(F.col("class").alias("b"), F.col("packed").alias("text_b")), "b")
+                       .where(_similar(shingle_words, percent)("text_a", "text_b")).select("a", "b"), "confirmed")
 
 
 def _unordered(pairs: DataFrame) -> DataFrame:
@@ -142,27 +183,42 @@ def _unordered(pairs: DataFrame) -> DataFrame:
 
 
 def _leader_pairs(posted: DataFrame) -> DataFrame:
-    """Each member of a key's list with the list's leader, first in one random order of all classes."""
-    leaders = posted.groupBy("key").agg(F.min(F.struct(F.xxhash64("class"), F.col("class").alias("leader"))).alias("m"))
+    """Each member of a key's list with the list's leader, the one that meets most others under all its keys.
+
+    In a group of edited copies that is the text nearest to the original, which links most of them.
+    """
+    leaders = posted.groupBy("key").agg(F.max(F.struct("met", F.col("class").alias("leader"))).alias("m"))
     return _unordered(posted.join(leaders.select("key", "m.leader"), "key")
                       .select(F.col("class").alias("a"), F.col("leader").alias("b")))
 
 
-def _open_pairs(posted: DataFrame, components: DataFrame) -> DataFrame:
-    """Pairs under one key that are in different components, found from outside each key's largest component."""
-    member = (posted.join(components.withColumnRenamed("node", "class"), "class", "left")
-              .withColumn("component", F.coalesce("component", "class")))
+def _open_lists(posted: DataFrame, links: DataFrame) -> DataFrame:
+    """The lists whose members are in several components: ``(key, class, component, main)``, ``main`` being the largest."""
+    components = connected_components(links).withColumnRenamed("node", "class")
+    member = posted.join(components, "class", "left").withColumn("component", F.coalesce("component", "class"))
     parts = member.groupBy("key", "component").agg(F.count(F.lit(1)).alias("n"))
     main = (parts.groupBy("key").agg(F.count(F.lit(1)).alias("parts"),
                                      F.max(F.struct("n", "component")).alias("m")).where("parts > 1")
             .select("key", F.col("m.component").alias("main")))
-    member = member.join(main, "key")
-    outside = member.where("component <> main").select("key", F.col("class").alias("a"), F.col("component").alias("part"))
-    return _unordered(outside.join(member, "key").where("part <> component").select("a", F.col("class").alias("b")))
+    return materialize(member.join(main, "key"), "open")
+
+
+def _random_pairs(lists: DataFrame) -> DataFrame:
+    """Members outside their list's largest component, each with one random member of it."""
+    picked = lists.where("component = main").groupBy("key").agg(
+        F.min(F.struct(F.xxhash64("key", "class"), F.col("class").alias("b"))).alias("m"))
+    outside = lists.where("component <> main").select("key", F.col("class").alias("a"))
+    return _unordered(outside.join(picked.select("key", "m.b"), "key").select("a", "b"))
+
+
+def _open_pairs(lists: DataFrame) -> DataFrame:
+    """Members outside their list's largest component, each with all members of other components."""
+    outside = lists.where("component <> main").select("key", F.col("class").alias("a"), F.col("component").alias("part"))
+    return _unordered(outside.join(lists, "key").where("part <> component").select("a", F.col("class").alias("b")))
 
 
-def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80, coordinates: int = 32,
-                    miss: float = 1e-5, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80, coordinates: int = 48,
+                    miss: float = 3e-5, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """One row for each row of ``docs``: its id, row key, set size, component and whether it survives.
 
     Documents are linked when ``100 * shared >= percent * union`` for their sets
@@ -185,15 +241,16 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
     candidates = materialize(_candidates(classes, threshold), "candidates")
     wanted = candidates.select("class").join(rows.where("n > 0").groupBy("class").agg(F.min("row_key").alias("row_key")),
                                              "class")
-    sets = materialize(docs.withColumn("row_key", row_key()).join(wanted, "row_key").groupBy("row_key", "class")
-                       .agg(F.first("text").alias("text"))
-                       .select("class", _shingle_set(shingle_words)("text").alias("shingles")), "sets")
-    posted = candidates.select("class", F.explode("prefix").alias("key"))
+    packed = docs.select(row_key().alias("row_key"), F.arrow_udf(_packed, "binary")("text").alias("packed"))
+    texts = materialize(packed.join(wanted, "row_key").dropDuplicates(["row_key"]).select("class", "packed"), "texts")
+    posted = candidates.select("class", "met", F.explode("prefix").alias("key"))
     led = materialize(_leader_pairs(posted), "pairs")
-    links = materialize(_confirmed(led, candidates, sets, threshold, percent), "confirmed")
-    rest = _open_pairs(posted, connected_components(links)).join(led, ["a", "b"], "left_anti")
-    more = materialize(_confirmed(rest, candidates, sets, threshold, percent), "confirmed")
-    components = materialize(connected_components(links.unionByName(more)), "components")
+    links = _confirmed(_close(led, candidates, threshold), texts, shingle_words, percent)
+    for pair_up in (_random_pairs, _open_pairs):
+        pairs = materialize(pair_up(_open_lists(posted, links)).join(led, ["a", "b"], "left_anti"), "pairs")
+        links = links.unionByName(_confirmed(_close(pairs, candidates, threshold), texts, shingle_words, percent))
+        led = led.unionByName(pairs)
+    components = materialize(connected_components(links), "components")
 
     firsts = rows.where("n > 0").groupBy("class").agg(first)
     member = (firsts.join(components.withColumnRenamed("node", "class"), "class", "left")

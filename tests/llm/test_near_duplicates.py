@@ -58,6 +58,7 @@ def test_one_of_each_group_stays(spark):
 
 
 def test_threshold_bounds_misses():
-    # 32 coordinates agree with chance 0.8 each; fewer than 13 agree about once in 10 million times.
-    assert match_threshold(32, 0.8, 1e-5) in range(10, 17)
-    assert match_threshold(32, 1.0, 1e-5) == 32
+    # A pair at 80 % shares a coordinate of four hashes with chance 0.41, so nearly always two of 48.
+    assert match_threshold(48, 0.8, 3e-5) == 2
+    assert match_threshold(48, 0.8, 0.0) == 1
+    assert match_threshold(48, 1.0, 3e-5) == 48
