@@ -55,18 +55,24 @@ def is_cjk_headline(title: Column) -> Column:
     return starts_with_cjk(F.replace(strip_accented(title), F.lit(" "), F.lit("")))
 
 
-def decode_entities(text: Column) -> Column:
-    """Decode the basic HTML entities; ``&amp;`` last so nothing is decoded twice."""
+# Entities with their characters; ``&amp;`` is last so that nothing is decoded twice.
+BASIC_ENTITIES = (("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&#39;", "'"), ("&amp;", "&"))
+PAGE_ENTITIES = (("&nbsp;", "\N{NO-BREAK SPACE}"), ("&#x27;", "'"), ("&apos;", "'"), ("&ndash;", "–"), ("&mdash;", "—"),
+                 ("&lsquo;", "‘"), ("&rsquo;", "’"), ("&#8217;", "’"), ("&ldquo;", "“"), ("&rdquo;", "”"),
+                 ("&hellip;", "…"), ("&eacute;", "é"), *BASIC_ENTITIES)
+
+
+def decode_entities(text: Column, entities: tuple = PAGE_ENTITIES) -> Column:
+    """Replace the given HTML entities by their characters."""
     out = text
-    for entity, char in (("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&#39;", "'"),
-                         ("&#x27;", "'"), ("&nbsp;", " "), ("&amp;", "&")):
+    for entity, char in entities:
         out = F.replace(out, F.lit(entity), F.lit(char))
     return out
 
 
-def html_text(fragment: Column) -> Column:
+def html_text(fragment: Column, entities: tuple = PAGE_ENTITIES) -> Column:
     """Text of an HTML fragment: tags removed, entities decoded, nothing trimmed."""
-    return decode_entities(F.regexp_replace(fragment, r"<[^>]*>", ""))
+    return decode_entities(F.regexp_replace(fragment, r"<[^>]*>", ""), entities)
 
 
 def first_match(text: Column, pattern: str) -> Column:

@@ -9,7 +9,10 @@ from newsbeat.functions.text import is_cjk_headline, strip_accented
 from newsbeat.operators.pages import strip
 
 SEARCH, ARCHIVE = "search", "archive"
-FOUR_DIGITS_END = r"\d{4}$"
+FOUR_DIGITS_END = r"\d{4}\z"
+
+# Any larger number of minutes, hours or days leads to before the year 1.
+FARTHEST = 10 ** 11
 
 
 def search_stop(title: Column) -> Column:
@@ -61,6 +64,12 @@ def archive_absolute_date(date_text: Column) -> Column:
     return F.try_to_date(strip(date_text), "MMMM d, yyyy")
 
 
+def _utc_date(seconds: Column) -> Column:
+    """The UTC day of a moment in seconds since 1970, in any session time zone; null before the year 1."""
+    days = F.floor(seconds / F.lit(86400))
+    return F.when(days >= F.lit(-719162), F.date_from_unix_date(days.try_cast("int")))
+
+
 def relative_date(byline: Column, fetched_at: Column) -> Column:
     """Publication day of ``N minutes/hours/days ago`` bylines, counted back from the fetch time.
 
@@ -80,12 +89,11 @@ def relative_date(byline: Column, fetched_at: Column) -> Column:
     seg = F.when(size >= 9, F.lower(F.substring(byline, size - 8, 5)))
     before = F.when(size >= 10, F.substring(byline, size - 9, 1)).otherwise(F.lit(""))
     word_start = ~before.rlike(r"[\p{Lu}\p{Ll}\p{Lt}]")
+    n = F.when(n < F.lit(FARTHEST), n)
     secs = (F.when((seg == "nutes") & ~word_start, n * 60)
             .when((seg == "hours") & word_start, n * 3600))
-    by_time = F.to_date(F.timestamp_seconds(F.unix_seconds(fetched_at) - secs))
-    by_days = F.date_sub(F.to_date(fetched_at), (n + 1).cast("int"))
-    in_range = n.isNotNull() & (n < F.lit(10_000_000))
-    return F.when(in_range & secs.isNotNull(), by_time).when(in_range, by_days)
+    back = F.coalesce(secs, (n + 1) * 86400)
+    return _utc_date(F.unix_seconds(fetched_at) - back)
 
 
 def relative_date_calendar(byline: Column, fetched_at: Column) -> Column:
@@ -97,10 +105,9 @@ def relative_date_calendar(byline: Column, fetched_at: Column) -> Column:
     pattern = r"(?i)(\d+)\s+(minute|hour|day)s?\s+ago"
     n = F.regexp_extract(byline, pattern, 1).try_cast("bigint")
     unit = F.lower(F.regexp_extract(byline, pattern, 2))
-    in_range = n.isNotNull() & (n < F.lit(10_000_000))
-    secs = F.when(unit == "minute", n * 60).when(unit == "hour", n * 3600)
-    return (F.when(in_range & secs.isNotNull(), F.to_date(F.timestamp_seconds(F.unix_seconds(fetched_at) - secs)))
-            .when(in_range & (unit == "day"), F.date_sub(F.to_date(fetched_at), n.cast("int"))))
+    n = F.when(n < F.lit(FARTHEST), n)
+    unit_seconds = F.when(unit == "minute", 60).when(unit == "hour", 3600).when(unit == "day", 86400)
+    return _utc_date(F.unix_seconds(fetched_at) - n * unit_seconds)
 
 
 def parse_absolute_dates(search: DataFrame, archive: DataFrame) -> DataFrame:

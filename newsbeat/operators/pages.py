@@ -12,24 +12,37 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from newsbeat.functions.text import decode_entities, first_match, html_text
+from newsbeat.functions.text import BASIC_ENTITIES, decode_entities, first_match, html_text
 
 # Board rows: a <tr> whose only attribute is class="row1" or "row2"; an
 # unclosed row ends at the next row or the end of the table.
 QUOTE_ROW = r'(?s)<tr class="row[12]">(.*?)(?=</tr>|<tr[\s>]|</table>)'
-# Search results: <li class="g"> up to </li>, the next result or the end of the list.
-SEARCH_RESULT = r'(?s)<li class="g">(.*?)(?=</li>|<li class="g">|</ol>)'
+
+
+def opening(element: str, *classes: str) -> str:
+    """Pattern of an element's opening tag that has the given classes, among any attributes and in either quotes."""
+    has = [rf"""(?=[^>]*\sclass\s*=\s*(?:"(?:[^"]*\s)?{c}(?:\s[^"]*)?"|'(?:[^']*\s)?{c}(?:\s[^']*)?'))""" for c in classes]
+    return rf"<{element}\b{''.join(has)}[^>]*>"
+
+
+def listed(element: str, name: str, end: str) -> str:
+    """Pattern of a list entry's content: up to the next entry or the list's end, so that it may hold lists itself."""
+    return rf"(?s){opening(element, name)}(.*?)(?={opening(element, name)}|{end}|\z)"
+
+
+# Search results.
+SEARCH_RESULT = listed("li", "g", "</ol>")
 SEARCH_TITLE = r"(?s)<h3[^>]*>(.*?)</h3>"
-SEARCH_BYLINE = r'(?s)<span class="f">(.*?)</span>'
-SEARCH_SUMMARY = r'(?s)<div class="st">(.*?)</div>'
+SEARCH_BYLINE = rf"(?s){opening('span', 'f')}(.*?)</span>"
+SEARCH_SUMMARY = rf"(?s){opening('div', 'st')}(.*?)</div>"
 # Archive entries.
-ARCHIVE_ENTRY = r'(?s)<li class="result">(.*?)(?=</li>|<li class="result">|</ul>)'
+ARCHIVE_ENTRY = listed("li", "result", "</ul>")
 ARCHIVE_TITLE = r"(?s)<h3[^>]*>(.*?)</h3>"
-ARCHIVE_SUMMARY = r'(?s)<div class="(?:field typography|typography field)">(.*?)</div>'
-ARCHIVE_DATE = r'(?s)<p class="value">(.*?)</p>'
+ARCHIVE_SUMMARY = rf"(?s){opening('div', 'field', 'typography')}(.*?)</div>"
+ARCHIVE_DATE = rf"(?s){opening('p', 'value')}(.*?)</p>"
 # Paging links of search pages.
-NEXT_CELL = r'(?s)<td class="b">(.*?)</td>'
-HREF = r'href="([^"]*)"'
+NEXT_CELL = rf"(?s){opening('td', 'b')}(.*?)</td>"
+HREF = r"""\shref\s*=\s*["']([^"']*)["']"""
 
 WS_EDGES = r"(?U)^\s+|\s+$"
 WS_LEAD = r"(?U)^\s+"
@@ -56,7 +69,7 @@ def extract_quote_rows(pages: DataFrame, keep: tuple[str, ...] = ("page_id",)) -
     needed (which also keeps the extraction usable on a stream).
     """
     rows = _explode_matches(pages, QUOTE_ROW, list(keep))
-    return rows.select(*keep, "pos", html_text(F.col("frag")).alias("text"))
+    return rows.select(*keep, "pos", html_text(F.col("frag"), BASIC_ENTITIES).alias("text"))
 
 
 def _element_text(frag: Column, pattern: str) -> Column:

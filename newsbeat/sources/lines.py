@@ -24,13 +24,14 @@ UNIGRAM = "unigram"
 NGRAM = "ngram"
 SUMS = "sums"
 
-TUPLE_COUNT_RE = r"(?s)^\(\((\d{8}),(.*)\),(\d+)\)$"
-TAB_COUNT_RE = r"^(\d{8}) ([^ \t]+)\t(\d+)$"
-OPAQUE_COUNT_RE = r"(?s)^\((.*),(\d+)\)$"
+# ``\z`` is the very end; ``$`` would also match before a final line break.
+TUPLE_COUNT_RE = r"(?s)^\(\((\d{8}),(.*)\),(\d+)\)\z"
+TAB_COUNT_RE = r"^(\d{8}) ([^ \t]+)\t(\d+)\z"
+OPAQUE_COUNT_RE = r"(?s)^\((.*),(\d+)\)\z"
 # A finite decimal or exponent number, as Python's float() would write it.
 NUMBER_RE = r"[-+]?(?:\d+\.?\d*|\.\d+)(?:[eE][-+]?\d+)?"
-QUOTED_PVALUE_RE = r"(?s)^\('(.*)', (" + NUMBER_RE + r")\)$"
-BARE_PVALUE_RE = r"^\(([^'\",()]*),(" + NUMBER_RE + r")\)$"
+QUOTED_PVALUE_RE = r"(?s)^\('(.*)', (" + NUMBER_RE + r")\)\z"
+BARE_PVALUE_RE = r"^\(([^'\",()]*),(" + NUMBER_RE + r")\)\z"
 
 
 def shard_kind(shard: Column) -> Column:

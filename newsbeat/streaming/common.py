@@ -11,13 +11,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder in whichever file system it names."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    system = place.getFileSystem(spark._jsc.hadoopConfiguration())
+    return system.exists(place) and system.getFileStatus(place).isDirectory()
+
+
 def read_stream(spark: SparkSession, path: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream Parquet files: ``path`` is a folder, or one file (or file-name glob) in a folder."""
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     folder, _, name = path.rstrip("/").rpartition("/")
-    if name.endswith(".parquet"):
+    if name.endswith(".parquet") and not is_folder(spark, path):
         return reader.option("pathGlobFilter", name).parquet(folder)
     return reader.parquet(path)
 

@@ -74,3 +74,13 @@ def test_vocabulary_sketch_is_close(spark, data_root):
     approx = {r["symbol"]: r["terms"] for r in counts.approx_vocabulary_size(spark, f"{data_root}/sf0.01").collect()}
     assert set(approx) == set(exact)
     assert all(abs(approx[s] - exact[s]) <= 0.05 * exact[s] for s in exact)
+
+
+def test_lines_with_a_final_line_break_are_rejected(spark):
+    from newsbeat.sources import lines as parsers
+
+    rows = [("IDX", "IDX/unigram/part-0", 0, "((20140904,rate),3)\r"), ("IDX", "IDX/sums/part-r-0", 0, "20140904 rate\t3\r"),
+            ("IDX", "IDX/sums/part-r-0", 1, "('rate', 0.5)\n")]
+    df = spark.createDataFrame(rows, "symbol string, shard string, line_no bigint, line string")
+    for parse in (parsers.parse_term_counts, parsers.parse_tab_counts, parsers.parse_opaque_counts, parsers.parse_pvalues):
+        assert parse(df)[0].collect() == []

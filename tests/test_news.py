@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from newsbeat.plans import news
 from tests.conftest import d, ts
 
@@ -43,6 +45,33 @@ def test_extract_search(spark, make_tables):
     assert links == {1: "https://search.example/search?q=X&start=20", 2: "https://search.example/search?q=X&start=20"}
 
 
+def test_extract_accepts_other_markup(spark):
+    from newsbeat.operators.pages import extract_next_links, extract_search_news
+
+    html = ("<ol><li id='r1' class='x g'><h3 class=\"r\">Rates &mdash; up</h3><ul><li>inner</li></ul>"
+            "<span title='t' class='f y'>Wire - Sep 4, 2014</span><div class=\"st\" id=\"s\">Summary</div></li></ol>"
+            "<td class='b left'><a href='/p'>back</a></td><td width='1' class=\"b\"><a class='n' href='/n?a=1&amp;b=2'>next</a></td>")
+    pages = spark.createDataFrame([(1, "IDX", "https://s.example/q", ts("2014-09-05 00:00:00"), html)],
+                                  "page_id bigint, symbol string, url string, fetched_at timestamp, html string")
+    row = extract_search_news(pages).first()
+    assert (row.title, row.byline, row.summary) == ("Rates — up", "Wire - Sep 4, 2014", "Summary")
+    assert extract_next_links(pages).first().next_url == "https://s.example/n?a=1&b=2"
+
+
+def test_far_relative_dates_in_any_time_zone(spark):
+    from newsbeat.operators.news import relative_date
+
+    df = spark.sql("SELECT timestamp_seconds(1411516800) AS f, explode(array('Wire 20140924 - 5 minutes ago', "
+                   "'Wire - 0 days ago', 'Wire 99999999999999 - 5 minutes ago')) AS b")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        found = [r[0] for r in df.select(relative_date(F.col("b"), F.col("f"))).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert found == [d("1976-06-08"), d("2014-09-23"), None]
+
+
 def test_extract_archive_and_stop_rows(spark, make_tables):
     folder = make_tables(fetched_pages=pages())
     rows = {r["pos"]: r for r in news.extract_archive_news(spark, folder).collect()}

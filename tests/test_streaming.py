@@ -40,6 +40,12 @@ def test_daily_news_stream_equals_batch_after_restart(spark, data_root, tmp_path
     assert rows_of(news_stream.read_daily_news(spark, store)) == rows_of(build_daily_corpus(items))
 
 
+def test_daily_news_stream_reads_a_table_of_many_files(spark, data_root, tmp_path):
+    items = spark.read.parquet(f"{data_root}/sf0.001/news_items.parquet")
+    items.repartition(3).write.parquet(str(tmp_path / "data/news_items.parquet"))
+    assert rows_of(news_stream.stream_daily_news(spark, str(tmp_path / "data"))) == rows_of(build_daily_corpus(items))
+
+
 def test_quote_cleaning_stream_equals_batch(spark, tmp_path):
     schema = "slot bigint, fetched_at timestamp, arrived_at timestamp, line string"
     rows = series_rows()
