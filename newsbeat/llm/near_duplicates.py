@@ -48,6 +48,12 @@ HASHES, COMBINED = 64, 4
 #: Compressed bytes of text compared at a time.
 COMPARED = 1 << 20
 
+#: The longest list whose texts are compared pair by pair.
+PAIRED = 32
+
+#: Texts and shingles in one side of a block of a longer list, on average, and shingles counted at a time.
+BLOCK_TEXTS, BLOCK_SHINGLES, COUNTED = 1024, 1 << 18, 2048
+
 
 def match_threshold(coordinates: int, similarity: float, miss: float) -> int:
     """The most collisions that a pair at ``similarity`` misses with probability ``miss`` at most."""
@@ -126,17 +132,19 @@ def _bounded(left: pa.Array, right: pa.Array) -> Iterator[tuple[int, int]]:
     yield start, len(sizes)
 
 
-def _similar(shingle_words: int, percent: int):
-    def sets_of(texts: pa.Array) -> Words:
-        unpack = zstandard.ZstdDecompressor().decompress
-        whole = pa.array([unpack(text.as_py()) for text in texts], pa.large_binary()).cast(pa.large_string())
-        return distinct(shingles(hash_words(whole), shingle_words))
+def _sets(texts: pa.Array | pa.ChunkedArray, shingle_words: int) -> Words:
+    """The shingle sets of compressed texts."""
+    unpack = zstandard.ZstdDecompressor().decompress
+    whole = pa.array([unpack(text.as_py()) for text in texts], pa.large_binary()).cast(pa.large_string())
+    return distinct(shingles(hash_words(whole), shingle_words))
+
 
+def _similar(shingle_words: int, percent: int):
     @F.arrow_udf("boolean")
     def similar(left: pa.Array, right: pa.Array) -> pa.Array:
         out = []
         for start, end in _bounded(left, right):
-            x, y = sets_of(left[start:end]), sets_of(right[start:end])
+            x, y = _sets(left[start:end], shingle_words), _sets(right[start:end], shingle_words)
             for i in range(end - start):
                 both = np.concatenate([x.hashes[x.first[i]:x.first[i + 1]], y.hashes[y.first[i]:y.first[i + 1]]])
                 both.sort()
@@ -147,6 +155,37 @@ def _similar(shingle_words: int, percent: int):
     return similar
 
 
+def shared_counts(sets: Words, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
+    """How many hashes each set of ``rows`` shares with each set of ``columns``, both being masks of the sets."""
+    _, value = np.unique(sets.hashes, return_inverse=True)
+    document = sets.document()
+    common = np.bincount(value[rows[document]], minlength=len(value)) * np.bincount(value[columns[document]], minlength=len(value)) > 0
+    kept = common[value]
+    value, document = (np.cumsum(common) - 1)[value[kept]], document[kept]
+    order = np.argsort(value, kind="stable")
+    value, document = value[order], document[order]
+    out = np.zeros((np.count_nonzero(rows), np.count_nonzero(columns)), dtype=np.float32)
+    for low in range(0, int(common.sum()), COUNTED):
+        a, b = np.searchsorted(value, [low, low + COUNTED])
+        held = np.zeros((len(rows), COUNTED), dtype=np.float32)
+        held[document[a:b], value[a:b] - low] = 1
+        out += held[rows] @ held[columns].T
+    return out.astype(np.int64)
+
+
+def _block_links(shingle_words: int, percent: int):
+    def linked(block: pa.Table) -> pa.Table:
+        sets = _sets(block["packed"], shingle_words)
+        outside = block["outside"].to_numpy()
+        name, part, size = block["class"].to_numpy(), block["component"].to_numpy(), np.diff(sets.first)
+        shared = shared_counts(sets, outside, ~outside)
+        union = size[outside][:, None] + size[~outside] - shared
+        a, b = np.nonzero((100 * shared >= percent * union) & (part[outside][:, None] != part[~outside]))
+        return pa.table({"a": name[outside][a], "b": name[~outside][b]})
+
+    return linked
+
+
 def row_key(id_column: str = "doc_id", text_column: str = "text"):
     """Identifies a row by its id and text, so null and repeated ids do no harm."""
     return F.xxhash64(F.col(id_column), F.col(text_column))
@@ -154,11 +193,11 @@ def row_key(id_column: str = "doc_id", text_column: str = "text"):
 
 def _candidates(classes: DataFrame, threshold: int) -> DataFrame:
     """Classes that can reach the threshold: all their shared keys, and the prefix that they post."""
-    posted = classes.select("class", F.explode("keys").alias("key"))
+    posted = classes.select("class", "size", F.explode("keys").alias("key"))
     shared = posted.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     keys = F.array_sort(F.collect_list(F.struct("n", "key")))
-    return (posted.join(shared, "key").groupBy("class").agg(keys.alias("k")).where(F.size("k") >= threshold)
-            .select("class", F.aggregate("k.n", F.lit(0).cast("bigint"), lambda total, n: total + n).alias("met"),
+    return (posted.join(shared, "key").groupBy("class", "size").agg(keys.alias("k")).where(F.size("k") >= threshold)
+            .select("class", "size", F.aggregate("k.n", F.lit(0).cast("bigint"), lambda total, n: total + n).alias("met"),
                     F.col("k.key").alias("keys"),
                     F.slice("k.key", F.lit(1), F.size("k") - (threshold - 1)).alias("prefix")))
 
@@ -192,15 +231,26 @@ def _leader_pairs(posted: DataFrame) -> DataFrame:
                       .select(F.col("class").alias("a"), F.col("leader").alias("b")))
 
 
+def _blocks(texts: str, size: str):
+    """The number of blocks for so many texts with so many shingles."""
+    return F.ceil(F.greatest(F.expr(texts) / BLOCK_TEXTS, F.expr(size) / BLOCK_SHINGLES)).cast("int")
+
+
 def _open_lists(posted: DataFrame, links: DataFrame) -> DataFrame:
-    """The lists whose members are in several components: ``(key, class, component, main)``, ``main`` being the largest."""
+    """The lists whose members are in several components, one row for each member.
+
+    ``main`` is the list's largest component, ``members`` the list's length. ``across``
+    and ``down`` are the numbers of blocks for all members and for those outside ``main``.
+    """
     components = connected_components(links).withColumnRenamed("node", "class")
     member = posted.join(components, "class", "left").withColumn("component", F.coalesce("component", "class"))
-    parts = member.groupBy("key", "component").agg(F.count(F.lit(1)).alias("n"))
-    main = (parts.groupBy("key").agg(F.count(F.lit(1)).alias("parts"),
-                                     F.max(F.struct("n", "component")).alias("m")).where("parts > 1")
-            .select("key", F.col("m.component").alias("main")))
-    return materialize(member.join(main, "key"), "open")
+    parts = member.groupBy("key", "component").agg(F.count(F.lit(1)).alias("n"), F.sum("size").alias("size"))
+    main = (parts.groupBy("key").agg(F.count(F.lit(1)).alias("parts"), F.sum("n").alias("members"),
+                                     F.sum("size").alias("size"),
+                                     F.max(F.struct("n", "component", "size")).alias("m")).where("parts > 1")
+            .select("key", F.col("m.component").alias("main"), "members", _blocks("members", "size").alias("across"),
+                    _blocks("members - m.n", "size - m.size").alias("down")))
+    return materialize(member.select("key", "class", "component").join(main, "key"), "open")
 
 
 def _random_pairs(lists: DataFrame) -> DataFrame:
@@ -212,11 +262,31 @@ def _random_pairs(lists: DataFrame) -> DataFrame:
 
 
 def _open_pairs(lists: DataFrame) -> DataFrame:
-    """Members outside their list's largest component, each with all members of other components."""
+    """In short lists, members outside the largest component, each with all members of other components."""
+    lists = lists.where(F.col("members") <= PAIRED)
     outside = lists.where("component <> main").select("key", F.col("class").alias("a"), F.col("component").alias("part"))
     return _unordered(outside.join(lists, "key").where("part <> component").select("a", F.col("class").alias("b")))
 
 
+def _open_links(lists: DataFrame, texts: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """In long lists, the links between members outside the largest component and all members of other components.
+
+    The members outside are dealt into ``down`` blocks and all members into ``across``
+    blocks; each of the former meets each of the latter in a group of its own.
+    """
+    at = F.xxhash64("class")
+    whole = F.transform(F.sequence(F.lit(0), F.col("down") - 1),
+                        lambda i: F.struct(i.alias("i"), F.pmod(at, "across").cast("int").alias("j"), F.lit(False).alias("outside")))
+    outside = F.transform(F.sequence(F.lit(0), F.col("across") - 1),
+                          lambda j: F.struct(F.pmod(at, "down").cast("int").alias("i"), j.alias("j"), F.lit(True).alias("outside")))
+    places = F.when(F.col("component") != F.col("main"), F.concat(whole, outside)).otherwise(whole)
+    dealt = (lists.where(F.col("members") > PAIRED).join(texts, "class")
+             .select("key", "class", "component", "packed", F.explode(places).alias("p"))
+             .select("key", "p.*", "class", "component", "packed"))
+    found = dealt.groupBy("key", "i", "j").applyInArrow(_block_links(shingle_words, percent), "a bigint, b bigint")
+    return materialize(_unordered(found), "confirmed")
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80, coordinates: int = 48,
                     miss: float = 3e-5, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """One row for each row of ``docs``: its id, row key, set size, component and whether it survives.
@@ -237,19 +307,21 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
                                    _sketch(shingle_words, coordinates)("text").alias("s"))
                        .select("doc_id", "row_key", "s.*"), "sketches")
     first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")).alias("first")
-    classes = rows.where("n > 0").groupBy("class").agg(first, F.first("keys").alias("keys"))
+    classes = rows.where("n > 0").groupBy("class").agg(F.first("n").alias("size"), F.first("keys").alias("keys"))
     candidates = materialize(_candidates(classes, threshold), "candidates")
     wanted = candidates.select("class").join(rows.where("n > 0").groupBy("class").agg(F.min("row_key").alias("row_key")),
                                              "class")
     packed = docs.select(row_key().alias("row_key"), F.arrow_udf(_packed, "binary")("text").alias("packed"))
     texts = materialize(packed.join(wanted, "row_key").dropDuplicates(["row_key"]).select("class", "packed"), "texts")
-    posted = candidates.select("class", "met", F.explode("prefix").alias("key"))
+    posted = candidates.select("class", "met", "size", F.explode("prefix").alias("key"))
     led = materialize(_leader_pairs(posted), "pairs")
     links = _confirmed(_close(led, candidates, threshold), texts, shingle_words, percent)
     for pair_up in (_random_pairs, _open_pairs):
-        pairs = materialize(pair_up(_open_lists(posted, links)).join(led, ["a", "b"], "left_anti"), "pairs")
+        lists = _open_lists(posted, links)
+        pairs = materialize(pair_up(lists).join(led, ["a", "b"], "left_anti"), "pairs")
         links = links.unionByName(_confirmed(_close(pairs, candidates, threshold), texts, shingle_words, percent))
         led = led.unionByName(pairs)
+    links = links.unionByName(_open_links(lists, texts, shingle_words, percent))
     components = materialize(connected_components(links), "components")
 
     firsts = rows.where("n > 0").groupBy("class").agg(first)

@@ -5,7 +5,11 @@ from __future__ import annotations
 import random
 import re
 
-from newsbeat.llm.near_duplicates import drop_near_duplicates, match_threshold, near_duplicates
+import numpy as np
+
+from newsbeat.llm import near_duplicates as near_duplicates_module
+from newsbeat.llm.near_duplicates import drop_near_duplicates, match_threshold, near_duplicates, shared_counts
+from newsbeat.llm.words import Words
 from tests.llm.conftest import SCHEMA, prose
 
 
@@ -50,6 +54,28 @@ def test_equals_comparing_all_pairs(spark):
         assert found == brute_force(texts, size)
 
 
+def test_large_group_below_the_threshold(spark, monkeypatch):
+    """Most of these texts are 60 to 80 % alike, so only comparing them tells which are linked."""
+    monkeypatch.setattr(near_duplicates_module, "BLOCK_TEXTS", 40)
+    rng, texts = random.Random(2), {}
+    original = prose(rng, 200).split()
+    for i in range(300):
+        words = list(original)
+        for at in rng.sample(range(200), rng.choice([3, 3, 4, 6])):
+            words[at] = f"new{rng.randrange(10 ** 6)}"
+        texts[i] = " ".join(words)
+    docs = spark.createDataFrame([(i, t, "en", "a") for i, t in texts.items()], SCHEMA)
+    expected = brute_force(texts, 5)
+    assert 20 < len({component for _, component in expected.values()}) < 300
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicates(docs).collect()} == expected
+
+
+def test_shared_counts():
+    sets = Words(np.array([1, 2, 3, 2, 3, 4, 9, 1, 9], np.uint64), np.array([0, 3, 6, 6, 7, 9]))
+    rows = np.array([True, True, True, False, False])
+    assert shared_counts(sets, rows, ~rows).tolist() == [[0, 1], [0, 0], [0, 0]]
+
+
 def test_one_of_each_group_stays(spark):
     texts = copies()
     docs = spark.createDataFrame([(i, t, "en", "a") for i, t in texts.items()], SCHEMA)
