@@ -253,14 +253,6 @@ def _open_lists(posted: DataFrame, links: DataFrame) -> DataFrame:
     return materialize(member.select("key", "class", "component").join(main, "key"), "open")
 
 
-def _random_pairs(lists: DataFrame) -> DataFrame:
-    """Members outside their list's largest component, each with one random member of it."""
-    picked = lists.where("component = main").groupBy("key").agg(
-        F.min(F.struct(F.xxhash64("key", "class"), F.col("class").alias("b"))).alias("m"))
-    outside = lists.where("component <> main").select("key", F.col("class").alias("a"))
-    return _unordered(outside.join(picked.select("key", "m.b"), "key").select("a", "b"))
-
-
 def _open_pairs(lists: DataFrame) -> DataFrame:
     """In short lists, members outside the largest component, each with all members of other components."""
     lists = lists.where(F.col("members") <= PAIRED)
@@ -316,12 +308,10 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
     posted = candidates.select("class", "met", "size", F.explode("prefix").alias("key"))
     led = materialize(_leader_pairs(posted), "pairs")
     links = _confirmed(_close(led, candidates, threshold), texts, shingle_words, percent)
-    for pair_up in (_random_pairs, _open_pairs):
-        lists = _open_lists(posted, links)
-        pairs = materialize(pair_up(lists).join(led, ["a", "b"], "left_anti"), "pairs")
-        links = links.unionByName(_confirmed(_close(pairs, candidates, threshold), texts, shingle_words, percent))
-        led = led.unionByName(pairs)
-    links = links.unionByName(_open_links(lists, texts, shingle_words, percent))
+    lists = _open_lists(posted, links)
+    pairs = materialize(_open_pairs(lists).join(led, ["a", "b"], "left_anti"), "pairs")
+    links = (links.unionByName(_confirmed(_close(pairs, candidates, threshold), texts, shingle_words, percent))
+             .unionByName(_open_links(lists, texts, shingle_words, percent)))
     components = materialize(connected_components(links), "components")
 
     firsts = rows.where("n > 0").groupBy("class").agg(first)
