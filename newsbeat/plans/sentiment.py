@@ -117,13 +117,16 @@ def predict_direction(spark: SparkSession, data_dir: str, rate: float = FORECAST
 
 
 def forecast_next_day(spark: SparkSession, data_dir: str, rate: float = FORECAST_RATE,
-                      out_dir: str | None = None) -> DataFrame:
+                      out_dir: str | None = None, rejects_out: str | None = None) -> DataFrame:
     """Per index: forecast direction and option strategy for its latest unlabelled day.
 
     Trains on the days with a next-day label and scores the newest day without
     one. An index with no such day has no row; one with no training day gets a
-    null forecast. With ``out_dir`` the forecast table is replaced there.
+    null forecast. With ``out_dir`` the forecast table is replaced there, and with
+    ``rejects_out`` the malformed count lines that it leaves out.
     """
+    if rejects_out:
+        write_table(inputs.term_counts(spark, data_dir, (lines.UNIGRAM,))[1], rejects_out)
     days = labelled_days(spark, data_dir, rate)
     model = bayes.train_pair_nb(days.where(F.col("label").isNotNull()))
     target = _latest_open_day(days)
@@ -133,6 +136,7 @@ def forecast_next_day(spark: SparkSession, data_dir: str, rate: float = FORECAST
                         report.strategy(F.col("predicted")).alias("strategy")))
     if out_dir:
         write_table(forecast, out_dir)
+        return spark.read.parquet(out_dir)
     return forecast
 
 

@@ -120,3 +120,14 @@ def test_quote_series_store_round_trip(spark, data_root, tmp_path):
     rejects = spark.read.parquet(f"{out}/rejects")
     assert sorted((r["slot"], r["fetched_at"], r["reason"]) for r in rejects.collect()) == sorted(
         (r["slot"], r["fetched_at"], r["status"]) for r in verdicts.where("status <> 'kept'").collect())
+
+
+def test_forecast_and_its_rejects_round_trip(spark, data_root, tmp_path):
+    data_dir, out, rejects_out = f"{data_root}/sf0.001", str(tmp_path / "forecast"), str(tmp_path / "rejects")
+    written = sentiment.forecast_next_day(spark, data_dir, out_dir=out, rejects_out=rejects_out)
+    assert written.count() > 0
+    assert rows_of(written) == rows_of(sentiment.forecast_next_day(spark, data_dir))
+    rejects = spark.read.parquet(rejects_out)
+    expected = counts.term_count_rejects(spark, data_dir).where(F.col("shard").contains("unigram"))
+    assert rejects.count() > 0
+    assert rows_of(rejects.select("shard", "line_no", "line")) == rows_of(expected.select("shard", "line_no", "line"))
