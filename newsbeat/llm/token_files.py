@@ -37,7 +37,7 @@ END_ID = 0
 #: Ids between two checkpoints, and the longest code.
 BLOCK_IDS, LONGEST = 1024, 16
 
-#: Words whose ids a Python worker remembers.
+#: Words whose ids a Python worker remembers, or those of its last texts if they have more.
 REMEMBERED = 400_000
 
 _NEAR_SPACE = re.compile(r" \s|\s ")
@@ -60,9 +60,10 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.known: dict[str, bytes] = {}
 
-    def _learn(self, words: set[str]) -> None:
+    def _learn(self, words: set[str], needed: set[str]) -> None:
+        """Add ``words``; if they are too many, all but the ``needed`` ones are forgotten."""
         if len(self.known) + len(words) > REMEMBERED:
-            self.known.clear()
+            self.known = {word: self.known[word] for word in needed - words}
         for word, found in zip(words, self.tokenizer.encode_batch_fast(list(words), add_special_tokens=False)):
             self.known[word] = np.array(found.ids, dtype=np.uint16).tobytes()
 
@@ -75,9 +76,7 @@ class WordEncoder:
             parts.append([words[0], *[" " + w for w in words[1:]]])
         needed = set().union(*parts)
         if missing := needed - self.known.keys():
-            self._learn(missing)
-            if forgotten := needed - self.known.keys():
-                self._learn(forgotten)
+            self._learn(missing, needed)
         get = self.known.__getitem__
         return [b"".join(map(get, words)) + end for words in parts]
 

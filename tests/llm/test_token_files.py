@@ -9,7 +9,8 @@ import zlib
 import numpy as np
 from tokenizers import Tokenizer
 
-from newsbeat.llm.token_files import canonical_codes, code_lengths, read_checksums, read_tokens, write_token_files
+from newsbeat.llm import token_files
+from newsbeat.llm.token_files import WordEncoder, canonical_codes, code_lengths, read_checksums, read_tokens, write_token_files
 from tests.llm.conftest import SCHEMA, prose
 
 
@@ -29,6 +30,16 @@ def test_round_trip(spark, tmp_path):
         at += len(ids)
 
 
+def test_texts_with_more_words_than_are_remembered(monkeypatch):
+    monkeypatch.setattr(token_files, "REMEMBERED", 50)
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    encoder, tokenizer = WordEncoder(path), Tokenizer.from_file(path)
+    many = " ".join(f"id{i}" for i in range(200))
+    for texts in (["id1 id2"], [many, "id3"], ["id2 other"], [f"id2 {many} more"]):
+        expected = [[*tokenizer.encode(text, add_special_tokens=False).ids, 0] for text in texts]
+        assert [np.frombuffer(ids, np.uint16).tolist() for ids in encoder.encode(texts)] == expected
+
+
 def test_code_is_prefix_free_and_limited():
     counts = np.array([2 ** min(i, 50) for i in range(60)])
     lengths = code_lengths(counts, 16)
