@@ -18,10 +18,11 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from newsbeat.llm.words import NOT_ALPHANUMERIC, hash_words, in_slices, mix
+from newsbeat.llm.words import NOT_ALPHANUMERIC, Words, hash_words, in_slices, mix
 
 #: Items held by one search function; more are searched in further blocks of the same pass.
 ITEMS = 5000
@@ -38,6 +39,17 @@ SAMPLES, MOST_REPEATS = 3, 64
 #: Bits of a word pair's hash by which pairs that no item has are recognised.
 KNOWN_BITS = 22
 
+#: Scripts written without spaces between words.
+UNSPACED = ("Han", "Hiragana", "Katakana", "Bopomofo", "Yi", "Thai", "Lao", "Khmer", "Myanmar", "Tai_Le", "New_Tai_Lue",
+            "Tai_Tham", "Tai_Viet", "Javanese", "Balinese")
+
+# A letter of these scripts with its marks, or punctuation beyond ASCII and full-width symbols.
+_APART = (rf"([{''.join(rf'\p{{{script}}}' for script in UNSPACED)}]\p{{M}}*)|[^\P{{P}}\x00-\x7F]"
+          r"|[\x{FF01}-\x{FF0F}\x{FF1A}-\x{FF20}\x{FF3B}-\x{FF40}\x{FF5B}-\x{FF65}\x{FFE0}-\x{FFEE}]")
+
+# These letters stand among the punctuation that separates words; each is replaced by one of like meaning.
+_LIKE = {"〇": "零", "々": "仝"}
+
 
 class Walk(NamedTuple):
     """Which hash bit moves the walk on at each step, and the sampled steps."""
@@ -63,6 +75,14 @@ class Index(NamedTuple):
     groups: list[Group]
 
 
+def find_words(texts: pa.Array) -> Words:
+    """The words of lower-case texts; each letter of a script written without spaces is one."""
+    texts = texts.cast(pa.large_string())
+    for letter, like in _LIKE.items():
+        texts = pc.replace_substring(texts, letter, like)
+    return hash_words(pc.replace_substring_regex(texts, _APART, r" \1 "), NOT_ALPHANUMERIC)
+
+
 def _pairs(words: np.ndarray) -> np.ndarray:
     """A short hash of each word and its successor."""
     return ((words[:-1] * np.uint64(0x9E3779B97F4A7C15) + words[1:]) * np.uint64(0xC4CEB9FE1A85EC53)) >> np.uint64(64 - KNOWN_BITS)
@@ -96,7 +116,7 @@ def _joined(parts: list[np.ndarray], room: int) -> tuple[np.ndarray, np.ndarray]
 def build_index(ids: list, texts: list[str | None], edit_share: float, recall: float, seed: int = 0) -> Index:
     """Prepare items for searching; repetitions are added until edited copies are found at the rate ``recall``."""
     rng = np.random.default_rng(seed)
-    found = hash_words(pa.array([(t or "").lower() for t in texts], pa.string()), NOT_ALPHANUMERIC)
+    found = find_words(pa.array([(t or "").lower() for t in texts], pa.string()))
     words = [found.hashes[a:b] for a, b in zip(found.first[:-1], found.first[1:])]
     keep = [i for i, w in enumerate(words) if len(w) >= LEAST_WORDS]
     ids, words = [ids[i] for i in keep], [words[i] for i in keep]
@@ -154,7 +174,7 @@ def _agreements(group: Group, words: np.ndarray, starts: np.ndarray) -> Iterator
 
 def search(index: Index, texts: pa.Array) -> list[dict[int, int]]:
     """For each lower-case text the items that it leaks, with their edits."""
-    words = hash_words(texts, NOT_ALPHANUMERIC)
+    words = find_words(texts)
     out: list[dict[int, int]] = [{} for _ in range(len(texts))]
     n = len(words.hashes)
     room = 2 * max((g.width for g in index.groups), default=1)
@@ -198,9 +218,10 @@ def leaked_items(benchmark: DataFrame, text: Column, edit_share: float = 0.2, re
     An item is leaked if some passage equals it after word edits to at most
     ``edit_share`` of its words; case, punctuation and line breaks do not count.
     Unedited passages are always found, and passages with the most edits at the
-    rate ``recall`` at least. Items of fewer than ``LEAST_WORDS`` words, null and
-    empty ones included, are not searched. Null and empty texts leak nothing.
-    Items with equal texts are all reported.
+    rate ``recall`` at least. In scripts written without spaces, such as Chinese and
+    Thai, every letter counts as a word. Items of fewer than ``LEAST_WORDS`` words,
+    null and empty ones included, are not searched. Null and empty texts leak
+    nothing. Items with equal texts are all reported.
 
     A benchmark is a small fixed set. It is read in blocks of ``ITEMS`` items, each
     of which becomes one bounded search function.

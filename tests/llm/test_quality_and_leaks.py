@@ -71,6 +71,20 @@ def test_edited_passages_are_found(spark):
     assert drop_leaking(docs, benchmark).count() == sum(not leaks for leaks in found.values())
 
 
+def test_passages_without_spaces_are_found(spark):
+    # Invented benchmark questions.
+    items = {1: "下列哪座城市位于长江沿岸？请选择正确答案。", 2: "時々雨が降る町で、彼は何を買いましたか？", 3: "เมืองใดต่อไปนี้ตั้งอยู่ริมแม่น้ำ",
+             4: "ＡＢ，ＣＤ！ＥＦ；ＧＨ？ＩＪ"}
+    rows = [(i, f"今天的天气很好我们去公园{text}然后大家一起回家吃饭", "zh", "a") for i, text in items.items()]
+    rows += [(5, items[1].replace("城市", "村庄").replace("？", "\n"), "zh", "a"), (6, "今天的天气很好，我们去公园散步，然后大家一起回家吃饭。", "zh", "a"),
+             (7, "ab cd ef gh ij".translate({i: i + 0xFEE0 for i in range(97, 123)}), "en", "a")]
+    benchmark = spark.createDataFrame([*items.items()], "item_id bigint, text string")
+    found = {r.doc_id: [tuple(x) for x in r.leaks] for r in spark.createDataFrame(rows, SCHEMA)
+             .select("doc_id", leaked_items(benchmark, F.col("text")).alias("leaks")).collect()}
+    assert [found[i] for i in (1, 2, 3)] == [[(1, 0)], [(2, 0)], [(3, 0)]]
+    assert (found[5], found[6], found[7]) == ([(1, 2)], [], [(4, 0)])
+
+
 def test_pipeline_keeps_clean_documents(spark, tmp_path):
     rng = random.Random(11)
     question = prose(rng, 30)
