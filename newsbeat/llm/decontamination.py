@@ -7,8 +7,10 @@ each step the current word is written down and a random bit of the word decides
 whether to move on. Two similar windows fall back into step soon after an edit, so
 edit distance turns into a small number of differing places (the CGK embedding),
 and a few sampled places agree with good chance. Samples are repeated until
-edited copies of the items themselves are found at the target rate. Every window
-that agrees with an item is then checked by exact edit distance.
+edited copies of the items themselves are found at the target rate. Long walks
+seldom stay in step to their end, so long items are searched by pieces: one piece
+at least has no more than the item's share of edits. Wherever a window agrees with
+a piece, the whole item is checked by exact edit distance.
 """
 
 from __future__ import annotations
@@ -30,11 +32,14 @@ ITEMS = 5000
 #: Shorter items are ordinary phrases and identify no leak.
 LEAST_WORDS = 5
 
-#: Windows of a width serve items up to this much longer.
+#: Longer items are searched by pieces of about this many words.
+PIECE_WORDS = 50
+
+#: Windows of a width serve pieces up to this much longer.
 WIDTH_STEP = 1.15
 
 #: Sampled places that must agree, and the most repetitions.
-SAMPLES, MOST_REPEATS = 3, 64
+SAMPLES, MOST_REPEATS = 3, 512
 
 #: Bits of a word pair's hash by which pairs that no item has are recognised.
 KNOWN_BITS = 22
@@ -58,8 +63,17 @@ class Walk(NamedTuple):
     samples: np.ndarray
 
 
+class Piece(NamedTuple):
+    """A part of an item from its word ``start`` on."""
+
+    item: int
+    start: int
+    words: np.ndarray
+    edits: int
+
+
 class Group(NamedTuple):
-    """Items searched with windows of one width: per walk the sorted keys and their items."""
+    """Pieces searched with windows of one width: per walk the sorted keys and their pieces."""
 
     width: int
     edits: int
@@ -71,6 +85,7 @@ class Index(NamedTuple):
     ids: list
     words: list[np.ndarray]
     edits: list[int]
+    pieces: list[Piece]
     known: np.ndarray
     groups: list[Group]
 
@@ -113,39 +128,51 @@ def _joined(parts: list[np.ndarray], room: int) -> tuple[np.ndarray, np.ndarray]
     return np.concatenate(padded), np.cumsum([0, *map(len, padded[:-1])])
 
 
+def _pieces(item: int, words: np.ndarray, edit_share: float) -> list[Piece]:
+    """The item cut into pieces of nearly equal length."""
+    cuts = np.linspace(0, len(words), max(1, round(len(words) / PIECE_WORDS)) + 1).astype(int).tolist()
+    return [Piece(item, a, words[a:b], int(edit_share * (b - a))) for a, b in zip(cuts, cuts[1:])]
+
+
 def build_index(ids: list, texts: list[str | None], edit_share: float, recall: float, seed: int = 0) -> Index:
-    """Prepare items for searching; repetitions are added until edited copies are found at the rate ``recall``."""
+    """Prepare items for searching; repetitions are added until edited copies are found at the rate ``recall``.
+
+    Raises ``ValueError`` if ``MOST_REPEATS`` repetitions do not reach it.
+    """
     rng = np.random.default_rng(seed)
     found = find_words(pa.array([(t or "").lower() for t in texts], pa.string()))
     words = [found.hashes[a:b] for a, b in zip(found.first[:-1], found.first[1:])]
     keep = [i for i, w in enumerate(words) if len(w) >= LEAST_WORDS]
     ids, words = [ids[i] for i in keep], [words[i] for i in keep]
-    edits = [int(edit_share * len(w)) for w in words]
+    pieces = [piece for i, w in enumerate(words) for piece in _pieces(i, w, edit_share)]
     known = np.zeros(1 << KNOWN_BITS, dtype=bool)
     groups, width = [], LEAST_WORDS
-    while any(len(w) >= width for w in words):
+    while any(len(p.words) >= width for p in pieces):
         above = max(width + 1, int(width * WIDTH_STEP))
-        own = np.array([i for i, w in enumerate(words) if width <= len(w) < above], dtype=np.int64)
+        own = np.array([i for i, p in enumerate(pieces) if width <= len(p.words) < above], dtype=np.int64)
         if len(own):
             steps = width
-            copies = [(i, _edited(words[i], edits[i], rng)) for i in own for _ in range(max(5, 200 // len(own)))]
-            copied, missed = np.array([i for i, _ in copies]), np.ones(len(copies), dtype=bool)
-            items, item_starts = _joined([words[i] for i in own], steps)
+            copies = [(n, _edited(pieces[i].words, pieces[i].edits, rng))
+                      for n, i in enumerate(own) for _ in range(max(5, 200 // len(own)))]
+            copied, missed = np.array([n for n, _ in copies]), np.ones(len(copies), dtype=bool)
+            originals, original_starts = _joined([pieces[i].words for i in own], steps)
             changed, changed_starts = _joined([w for _, w in copies], steps)
-            place = {int(i): n for n, i in enumerate(own)}
             walks, keys = [], []
-            while missed.mean() > 1 - recall and len(walks) < MOST_REPEATS:
+            while missed.mean() > 1 - recall:
+                if len(walks) == MOST_REPEATS:
+                    raise ValueError(f"passages of {width} words with a share of {edit_share} edited are found at the rate "
+                                     f"{1 - missed.mean():.3f} only, not {recall}")
                 walk = Walk(rng.integers(0, 64, steps).astype(np.uint64), np.sort(rng.choice(steps, SAMPLES, replace=False)))
-                key = sampled_keys(items, item_starts, walk)
-                missed &= sampled_keys(changed, changed_starts, walk) != key[[place[int(i)] for i in copied]]
+                key = sampled_keys(originals, original_starts, walk)
+                missed &= sampled_keys(changed, changed_starts, walk) != key[copied]
                 order = np.argsort(key)
                 walks.append(walk)
                 keys.append((key[order], own[order]))
-            groups.append(Group(width, max(edits[i] for i in own), walks, keys))
+            groups.append(Group(width, max(pieces[i].edits for i in own), walks, keys))
         width = above
     for w in words:
         known[_pairs(w)] = True
-    return Index(ids, words, edits, known, groups)
+    return Index(ids, words, [int(edit_share * len(w)) for w in words], pieces, known, groups)
 
 
 def edit_distance_within(item: np.ndarray, passage: np.ndarray) -> int:
@@ -160,14 +187,14 @@ def edit_distance_within(item: np.ndarray, passage: np.ndarray) -> int:
 
 
 def _agreements(group: Group, words: np.ndarray, starts: np.ndarray) -> Iterator[tuple[int, int]]:
-    """``(window start, item)`` for each window that agrees with an item in one of the walks."""
+    """``(window start, piece)`` for each window that agrees with a piece in one of the walks."""
     seen = set()
-    for walk, (keys, items) in zip(group.walks, group.keys):
+    for walk, (keys, pieces) in zip(group.walks, group.keys):
         own = sampled_keys(words, starts, walk)
         low, high = np.searchsorted(keys, own), np.searchsorted(keys, own, side="right")
         for n in np.flatnonzero(high > low):
-            for item in items[low[n]:high[n]]:
-                if (pair := (int(starts[n]), int(item))) not in seen:
+            for piece in pieces[low[n]:high[n]]:
+                if (pair := (int(starts[n]), int(piece))) not in seen:
                     seen.add(pair)
                     yield pair
 
@@ -184,12 +211,14 @@ def search(index: Index, texts: pa.Array) -> list[dict[int, int]]:
         # Each edit brings at most two word pairs that the item lacks, so windows with more cannot match.
         inside = known[group.width - 1:n + group.width - 1] - known[:n]
         starts = np.flatnonzero(inside >= group.width - 1 - 2 * group.edits)
-        for start, item in _agreements(group, hashes, starts):
+        for start, number in _agreements(group, hashes, starts):
             doc = int(np.searchsorted(words.first, start, side="right")) - 1
+            item, before = index.pieces[number].item, index.pieces[number].start
             own, edits = index.words[item], index.edits[item]
             if item in out[doc]:
                 continue
-            low, high = max(words.first[doc], start - edits), min(words.first[doc + 1], start + len(own) + 2 * edits)
+            begin = start - before
+            low, high = max(words.first[doc], begin - edits), min(words.first[doc + 1], begin + len(own) + 2 * edits)
             passage = words.hashes[low:high]
             # Item words that the passage lacks cost an edit each.
             if np.count_nonzero(~np.isin(own, passage)) > edits:

@@ -7,9 +7,11 @@ import re
 from collections import Counter
 
 import corpus_pipeline
+import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
-from newsbeat.llm.decontamination import drop_leaking, leaked_items
+from newsbeat.llm.decontamination import build_index, drop_leaking, leaked_items, search
 from newsbeat.llm.fertility import judge
 from tests.llm.conftest import SCHEMA, prose
 
@@ -71,6 +73,21 @@ def test_edited_passages_are_found(spark):
     assert drop_leaking(docs, benchmark).count() == sum(not leaks for leaks in found.values())
 
 
+def test_long_edited_passages_are_found():
+    # Invented reading passages.
+    rng = random.Random(12)
+    items = [prose(rng, 800) for _ in range(5)]
+    index = build_index(list(range(5)), items, edit_share=0.2, recall=0.99)
+    texts = [f"{prose(rng, 30)} {edited(rng, items[i % 5], 160)} {prose(rng, 30)}" for i in range(60)]
+    found = search(index, pa.array([*texts, f"{prose(rng, 30)} {' '.join(items[0].split()[:600])}"]))
+    assert [list(leaks) for leaks in found] == [*([i % 5] for i in range(60)), []]
+
+
+def test_unreachable_rate_is_an_error():
+    with pytest.raises(ValueError, match="found at the rate"):
+        build_index([1], [prose(random.Random(13), 50)], edit_share=0.9, recall=0.99)
+
+
 def test_passages_without_spaces_are_found(spark):
     # Invented benchmark questions.
     items = {1: "下列哪座城市位于长江沿岸？请选择正确答案。", 2: "時々雨が降る町で、彼は何を買いましたか？", 3: "เมืองใดต่อไปนี้ตั้งอยู่ริมแม่น้ำ",
