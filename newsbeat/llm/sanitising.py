@@ -1,10 +1,10 @@
 """Personal data and the terms that give it away.
 
 Addresses, card and phone numbers follow fixed patterns. A name or a customer
-number does not, but it gives a person away if it appears next to the same address
-again and again and hardly anywhere else. The corpus tells how strongly: the
+number does not, but it gives a person away if it appears in texts with the same
+address again and again and hardly anywhere else. The corpus tells how strongly: the
 pointwise mutual information of a term and a protected value, as a share of all
-the information that the value carries, is 1 if the term occurs only beside the
+the information that the value carries, is 1 if the term occurs only with the
 value and 0 if both are independent. Terms above a threshold are generalised
 (``Meier`` to ``M.``, ``A-4711`` to ``A-####``), or removed where the general form
 gives the value away as well.
@@ -13,6 +13,7 @@ gives the value away as well.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -28,8 +29,8 @@ from newsbeat.operators.partitioning import materialize
 #: In the order in which spans with the same start are listed.
 KINDS = ("email", "ip", "card", "phone", "term")
 
-#: Characters on each side of a protected value that count as beside it.
-BESIDE = 80
+#: Terms that a task counts before it hands the counts on.
+COUNTED = 200_000
 
 _LOCAL = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -86,59 +87,81 @@ def general_form(term: str) -> str:
     return masked if masked != term else f"{term[0]}."
 
 
-def terms(text: str) -> set[str]:
-    """Words that may name something, all but those in lower case, and their general forms."""
-    named = {word for word in set(_WORD.findall(text)) if not word.islower()}
-    return named | {general_form(word) for word in named}
+def terms(text: str, spans: list[Span]) -> set[str]:
+    """The words outside the protected ``spans`` of a text, and their general forms."""
+    parts, upto = [], 0
+    for span in spans:
+        parts.append(text[upto:span.start])
+        upto = max(upto, span.end)
+    words = list(set(_WORD.findall("\n".join([*parts, text[upto:]]))))
+    # All words at once; a call of general_form for each takes far longer.
+    masked = _DIGIT.sub("#", "\n".join(words)).split("\n") if words else []
+    return {*words, *(form if form != word else f"{word[0]}." for word, form in zip(words, masked))}
 
 
 @in_slices
 def _protected_values(texts: pa.Array) -> pa.Array:
-    """Each distinct protected value of a text with the terms beside it."""
+    """The distinct protected values and the terms of each text that has such values, as a list of one."""
     rows = []
     for text in texts:
-        text, found = text.as_py() or "", {}
-        spans, upto = protected_spans(text), 0
-        for i, span in enumerate(spans):
-            # Other protected values are no terms.
-            before = text[max(span.start - BESIDE, upto, 0):span.start]
-            following = spans[i + 1].start if i + 1 < len(spans) else len(text)
-            after = text[span.end:min(span.end + BESIDE, following)]
-            found.setdefault(text[span.start:span.end].lower(), set()).update(terms(before), terms(after))
-            upto = max(upto, span.end)
-        rows.append([{"value": value, "terms": sorted(beside)} for value, beside in found.items()])
-    return pa.array(rows, pa.list_(pa.struct([("value", pa.string()), ("terms", pa.list_(pa.string()))])))
+        text = text.as_py() or ""
+        spans = protected_spans(text)
+        rows.append([{"protected": list({text[s.start:s.end].lower() for s in spans}), "terms": list(terms(text, spans))}]
+                    if spans else [])
+    return pa.array(rows, pa.list_(pa.struct([("protected", pa.list_(pa.string())), ("terms", pa.list_(pa.string()))])))
 
 
 @in_slices
 def _terms(texts: pa.Array) -> pa.Array:
-    return pa.array([list(terms(text.as_py() or "")) for text in texts], pa.list_(pa.string()))
+    return pa.array([list(terms(text, protected_spans(text))) for text in (t.as_py() or "" for t in texts)],
+                    pa.list_(pa.string()))
+
+
+def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Terms with the number of texts that have them; a term may come several times."""
+    counts = Counter()
+
+    def counted() -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(counts.keys(), pa.string()), pa.array(counts.values(), pa.int64())], ["term", "n"])
+
+    for batch in batches:
+        for text in batch.column(0):
+            text = text.as_py() or ""
+            counts.update(terms(text, protected_spans(text)))
+            if len(counts) >= COUNTED:
+                yield counted()
+                counts.clear()
+    yield counted()
 
 
-def disclosing_terms(docs: DataFrame, threshold: float = 0.9, support: int = 3) -> tuple[DataFrame, DataFrame]:
-    """``(row_key, term)`` for terms of ``docs (row_key, text)`` that may disclose, and those that do, as ``(term, disclosure)``.
+def disclosing_terms(docs: DataFrame, threshold: float = 0.9, support: int = 3) -> DataFrame:
+    """The terms of ``docs (row_key, text)`` that disclose, as ``(term, disclosure)``.
 
     A term discloses if its information about some protected value reaches the
     share ``threshold`` of that value's, over at least ``support`` different texts
-    that have both side by side. Copies of one text are no further evidence.
+    that have both, wherever they stand. Copies of one text are no further evidence.
     """
-    protected_values = F.arrow_udf(_protected_values, "array<struct<value:string, terms:array<string>>>")
-    values = materialize(docs.select(F.xxhash64("text").alias("copy"), F.explode(protected_values("text")).alias("v"))
-                         .select("copy", "v.*"), "protected-values")
-    beside = (values.select("copy", "value", F.explode("terms").alias("term"))
-              .groupBy("value", "term", "copy").agg(F.count(F.lit(1)).alias("n"))
-              .groupBy("value", "term").agg(F.sum("n").alias("both"), F.count(F.lit(1)).alias("texts"))
-              .where(F.col("texts") >= support))
-    beside = materialize(beside.join(values.groupBy("value").agg(F.count(F.lit(1)).alias("n_value")), "value"), "beside")
-    held = materialize(docs.select("row_key", F.explode(F.arrow_udf(_terms, "array<string>")("text")).alias("term"))
-                       .join(beside.select("term").distinct(), "term"), "held-terms")
+    protected_values = F.arrow_udf(_protected_values, "array<struct<protected:array<string>, terms:array<string>>>")
+    found = materialize(docs.select(F.xxhash64("text").alias("copy"), F.explode(protected_values("text")).alias("v"))
+                        .select("copy", "v.*"), "protected-values")
+    values = found.select("copy", F.explode("protected").alias("value")).groupBy("value", "copy").agg(F.count(F.lit(1)).alias("n"))
+    n_values = materialize(values.groupBy("value").agg(F.sum("n").alias("n_value"), F.count(F.lit(1)).alias("texts"))
+                           .where(F.col("texts") >= support).drop("texts"), "value-counts")
+    values = materialize(values.join(n_values, "value"), "repeated-values")
+    n_terms = (docs.select("text").mapInArrow(_count_terms, "term string, n bigint")
+               .groupBy("term").agg(F.sum("n").alias("n_term")).where(F.col("n_term") >= support))
     n_docs = F.lit(float(docs.count()))
+    # A term in more texts than this stays below the threshold even if it is in all of the value's.
+    most = n_docs * F.pow(F.col("n_value") / n_docs, F.lit(threshold)) * (1 + 1e-9)
+    held = (found.join(values.select("copy").distinct(), "copy", "left_semi").dropDuplicates(["copy"])
+            .select("copy", F.explode("terms").alias("term")).join(n_terms, "term"))
+    both = (held.join(values, "copy").where(F.col("n_term") <= most)
+            .groupBy("value", "term", "n_value", "n_term").agg(F.sum("n").alias("both"), F.count(F.lit(1)).alias("texts"))
+            .where(F.col("texts") >= support))
     information = F.log(n_docs / F.col("n_value"))
     shared = F.log(n_docs * F.col("both") / (F.col("n_value") * F.col("n_term")))
-    found = (beside.join(held.groupBy("term").agg(F.count(F.lit(1)).alias("n_term")), "term")
-             .where(information > 0).groupBy("term").agg(F.max(shared / information).alias("disclosure"))
-             .where(F.col("disclosure") >= threshold))
-    return held, materialize(found, "disclosing")
+    return materialize(both.where(information > 0).groupBy("term").agg(F.max(shared / information).alias("disclosure"))
+                       .where(F.col("disclosure") >= threshold), "disclosing")
 
 
 def _clean(texts: pa.Array, disclosing: pa.Array) -> pa.Array:
@@ -185,7 +208,8 @@ def sanitise(docs: DataFrame, threshold: float = 0.9, support: int = 3, id_colum
     """
     key, known, done, spans = (free_name(docs, name) for name in ("sanitised_row", "disclosing", "sanitised", "spans"))
     keyed = docs.select(row_key(id_column, text_column).alias("row_key"), F.col(text_column).alias("text"))
-    held, disclosing = disclosing_terms(keyed, threshold, support)
+    disclosing = disclosing_terms(keyed, threshold, support)
+    held = keyed.select("row_key", F.explode(F.arrow_udf(_terms, "array<string>")("text")).alias("term"))
     # Written first, so that its size is known when the join is planned and texts need not move to a few rows.
     found = materialize(held.join(disclosing, "term").groupBy("row_key").agg(F.collect_set("term").alias(known))
                         .withColumnRenamed("row_key", key), "disclosing-rows")

@@ -40,6 +40,8 @@ def test_terms_beside_one_address_disclose(spark):
         if i % 50 == 0:
             text += f" {prose(rng, 3)} Quillfeather of The desk, id K-{i % 100 + 100}, writes from quill@mail.example.com"
         rows.append((i, text, "en", "a"))
+    # Ordinary words are in other texts too.
+    rows += [(500 + i, f"{prose(rng, 20)} of a desk, whose id writes from", "en", "a") for i in range(30)]
     rows += [(400, "Quillfeather was seen", "en", "a"), (401, "The Report", "en", "a")]
     done = {r.doc_id: r for r in sanitise(spark.createDataFrame(rows, SCHEMA)).collect()}
     assert done[400].text == "Q. was seen" and [(s.kind, s.start, s.end) for s in done[400].spans] == [("term", 0, 12)]
@@ -48,6 +50,18 @@ def test_terms_beside_one_address_disclose(spark):
     assert all(r.spans == [] for i, r in done.items() if i % 50 and i < 300)
 
 
+def test_terms_far_from_the_address_and_in_lower_case_disclose(spark):
+    # Invented people, numbers and addresses.
+    rng = random.Random(14)
+    rows = [(i, prose(rng, 60) + " Quarterly dear writes regards", "en", "a") for i in range(300)]
+    rows += [(300 + i, f"dear Quillfeather {prose(rng, 100)} regards jmeier42 k-4711 quill@mail.example.com", "en", "a") for i in range(5)]
+    rows += [(400, "dear Quillfeather writes", "en", "a"), (401, "jmeier42 writes k-4711", "en", "a")]
+    done = {r.doc_id: r.text for r in sanitise(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert (done[400], done[401]) == ("dear Q. writes", " writes ")
+    assert done[300].startswith("dear Q. ") and done[300].endswith(" regards   [email]")
+    assert all(done[i] == text for i, text, *_ in rows[:300])
+
+
 def test_general_forms():
     assert [general_form(t) for t in ("Meier", "A-4711", "42")] == ["M.", "A-####", "##"]
     assert KINDS[:4] == ("email", "ip", "card", "phone")
