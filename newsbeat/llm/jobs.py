@@ -9,6 +9,7 @@ from newsbeat.llm import fertility
 from newsbeat.llm.chat import format_conversations
 from newsbeat.llm.decontamination import leaked_items
 from newsbeat.llm.grading import fit_grades, grade
+from newsbeat.llm.language_model import score_texts, train_language_model
 from newsbeat.llm.line_dedup import drop_repeated_lines
 from newsbeat.llm.mixing import mix_sources
 from newsbeat.llm.near_duplicates import near_duplicates
@@ -92,3 +93,12 @@ def expected_grades(spark: SparkSession, data_dir: str) -> DataFrame:
     best = F.col("g.tail")[1]
     return graded.select("doc_id", F.col("g.expected").alias("expected_grade"), best.alias("best_chance"),
                          (best >= 0.5).alias("kept"))
+
+
+def language_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's log10 probability under a language model trained on four fifths of the documents."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 1, F.lit(False))
+    model = train_language_model(docs.where(~held_out))
+    return score_texts(docs, model).select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known",
+                                           F.lit(model.tokens).cast("bigint").alias("train_tokens"), "base_score", "score")
