@@ -57,24 +57,11 @@ def is_cjk_headline(title: Column) -> Column:
 
 # Entities with their characters; ``&amp;`` is last so that nothing is decoded twice.
 BASIC_ENTITIES = (("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&#39;", "'"), ("&amp;", "&"))
-PAGE_ENTITIES = (("&nbsp;", "\N{NO-BREAK SPACE}"), ("&#x27;", "'"), ("&apos;", "'"), ("&ndash;", "–"), ("&mdash;", "—"),
-                 ("&lsquo;", "‘"), ("&rsquo;", "’"), ("&#8217;", "’"), ("&ldquo;", "“"), ("&rdquo;", "”"),
-                 ("&hellip;", "…"), ("&eacute;", "é"), *BASIC_ENTITIES)
 
 
-def decode_entities(text: Column, entities: tuple = PAGE_ENTITIES) -> Column:
-    """Replace the given HTML entities by their characters."""
-    out = text
-    for entity, char in entities:
+def html_text(fragment: Column) -> Column:
+    """Text of a fragment of flat HTML: tags removed, the basic entities decoded, nothing trimmed."""
+    out = F.regexp_replace(fragment, r"<[^>]*>", "")
+    for entity, char in BASIC_ENTITIES:
         out = F.replace(out, F.lit(entity), F.lit(char))
     return out
-
-
-def html_text(fragment: Column, entities: tuple = PAGE_ENTITIES) -> Column:
-    """Text of an HTML fragment: tags removed, entities decoded, nothing trimmed."""
-    return decode_entities(F.regexp_replace(fragment, r"<[^>]*>", ""), entities)
-
-
-def first_match(text: Column, pattern: str) -> Column:
-    """Group 1 of the first match of ``pattern`` in ``text``; null when there is none."""
-    return F.when(text.rlike(pattern), F.regexp_extract(text, pattern, 1))

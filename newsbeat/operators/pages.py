@@ -1,10 +1,8 @@
 """Record extraction from stored crawler pages.
 
-The pages have flat, known layouts, so records are cut out with regular
-expressions evaluated by Spark itself (``regexp_extract_all`` then
-``posexplode``): no HTML library, no Python worker, one pass per page. Element
-selectors are parameters of each extractor. A generic parser is not needed and
-would choke on the pages' unclosed tags and markup inside scripts.
+Board rows have a flat layout and are cut out by a regular expression inside Spark.
+News results, archive entries and paging cells hold nested, often unclosed markup and
+go through the element parser of :mod:`newsbeat.functions.html`.
 """
 
 from __future__ import annotations
@@ -12,37 +10,21 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from newsbeat.functions.text import BASIC_ENTITIES, decode_entities, first_match, html_text
+from newsbeat.functions.html import Element, page_items
+from newsbeat.functions.text import html_text
 
 # Board rows: a <tr> whose only attribute is class="row1" or "row2"; an
 # unclosed row ends at the next row or the end of the table.
 QUOTE_ROW = r'(?s)<tr class="row[12]">(.*?)(?=</tr>|<tr[\s>]|</table>)'
 
-
-def opening(element: str, *classes: str) -> str:
-    """Pattern of an element's opening tag that has the given classes, among any attributes and in either quotes."""
-    has = [rf"""(?=[^>]*\sclass\s*=\s*(?:"(?:[^"]*\s)?{c}(?:\s[^"]*)?"|'(?:[^']*\s)?{c}(?:\s[^']*)?'))""" for c in classes]
-    return rf"<{element}\b{''.join(has)}[^>]*>"
-
-
-def listed(element: str, name: str, end: str) -> str:
-    """Pattern of a list entry's content: up to the next entry or the list's end, so that it may hold lists itself."""
-    return rf"(?s){opening(element, name)}(.*?)(?={opening(element, name)}|{end}|\z)"
-
-
-# Search results.
-SEARCH_RESULT = listed("li", "g", "</ol>")
-SEARCH_TITLE = r"(?s)<h3[^>]*>(.*?)</h3>"
-SEARCH_BYLINE = rf"(?s){opening('span', 'f')}(.*?)</span>"
-SEARCH_SUMMARY = rf"(?s){opening('div', 'st')}(.*?)</div>"
-# Archive entries.
-ARCHIVE_ENTRY = listed("li", "result", "</ul>")
-ARCHIVE_TITLE = r"(?s)<h3[^>]*>(.*?)</h3>"
-ARCHIVE_SUMMARY = rf"(?s){opening('div', 'field', 'typography')}(.*?)</div>"
-ARCHIVE_DATE = rf"(?s){opening('p', 'value')}(.*?)</p>"
-# Paging links of search pages.
-NEXT_CELL = rf"(?s){opening('td', 'b')}(.*?)</td>"
-HREF = r"""\shref\s*=\s*["']([^"']*)["']"""
+LISTS = ("ul", "ol")
+SEARCH_RESULT = Element("li", ("g",))
+SEARCH_FIELDS = {"title": Element("h3"), "byline": Element("span", ("f",)), "summary": Element("div", ("st",))}
+ARCHIVE_ENTRY = Element("li", ("result",))
+ARCHIVE_FIELDS = {"title": Element("h3"), "summary": Element("div", ("field", "typography")),
+                  "date_text": Element("p", ("value",))}
+PAGING_CELL = Element("td", ("b",))
+PAGING_FIELDS = {"href": Element("a", (), "href")}
 
 WS_EDGES = r"(?U)^\s+|\s+$"
 WS_LEAD = r"(?U)^\s+"
@@ -69,31 +51,24 @@ def extract_quote_rows(pages: DataFrame, keep: tuple[str, ...] = ("page_id",)) -
     needed (which also keeps the extraction usable on a stream).
     """
     rows = _explode_matches(pages, QUOTE_ROW, list(keep))
-    return rows.select(*keep, "pos", html_text(F.col("frag"), BASIC_ENTITIES).alias("text"))
+    return rows.select(*keep, "pos", html_text(F.col("frag")).alias("text"))
 
 
-def _element_text(frag: Column, pattern: str) -> Column:
-    return html_text(first_match(frag, pattern))
+def _items(pages: DataFrame, item: Element, fields: dict[str, Element]) -> DataFrame:
+    keep = ["page_id", "symbol", "fetched_at"]
+    return (pages.select(*keep, F.posexplode(page_items(F.col("html"), item, LISTS, fields)))
+            .select(*keep, (F.col("pos") + 1).cast("int").alias("pos"), "col.*"))
 
 
 def extract_search_news(pages: DataFrame) -> DataFrame:
     """Title, byline and summary of each search result (null where an element is missing)."""
-    rows = _explode_matches(pages, SEARCH_RESULT, ["page_id", "symbol", "fetched_at"])
-    f = F.col("frag")
-    return rows.select("page_id", "symbol", "fetched_at", "pos",
-                       _element_text(f, SEARCH_TITLE).alias("title"),
-                       _element_text(f, SEARCH_BYLINE).alias("byline"),
-                       _element_text(f, SEARCH_SUMMARY).alias("summary"))
+    return _items(pages, SEARCH_RESULT, SEARCH_FIELDS)
 
 
 def extract_archive_news(pages: DataFrame) -> DataFrame:
     """Stripped title, left-stripped summary and date text of each archive entry."""
-    rows = _explode_matches(pages, ARCHIVE_ENTRY, ["page_id", "symbol", "fetched_at"])
-    f = F.col("frag")
-    return rows.select("page_id", "symbol", "fetched_at", "pos",
-                       strip(_element_text(f, ARCHIVE_TITLE)).alias("title"),
-                       lstrip(_element_text(f, ARCHIVE_SUMMARY)).alias("summary"),
-                       _element_text(f, ARCHIVE_DATE).alias("date_text"))
+    return (_items(pages, ARCHIVE_ENTRY, ARCHIVE_FIELDS)
+            .withColumn("title", strip(F.col("title"))).withColumn("summary", lstrip(F.col("summary"))))
 
 
 def absolute_url(href: Column, page_url: Column) -> Column:
@@ -109,7 +84,6 @@ def absolute_url(href: Column, page_url: Column) -> Column:
 
 def extract_next_links(pages: DataFrame) -> DataFrame:
     """Absolute next-page URL from the second ``td.b`` cell of each search page."""
-    cells = F.regexp_extract_all("html", F.lit(NEXT_CELL), 1)
+    cells = page_items(F.col("html"), PAGING_CELL, ("tr", "table"), PAGING_FIELDS)
     with_cells = pages.select("page_id", "url", cells.alias("cells")).where(F.size("cells") >= 2)
-    href = decode_entities(first_match(F.get(F.col("cells"), 1), HREF))
-    return with_cells.select("page_id", absolute_url(href, F.col("url")).alias("next_url"))
+    return with_cells.select("page_id", absolute_url(F.col("cells")[1].href, F.col("url")).alias("next_url"))
