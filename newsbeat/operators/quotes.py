@@ -18,13 +18,16 @@ per-series minima, so a busy series is spread over many tasks:
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from newsbeat.functions import quotes as q
 from newsbeat.functions.text import leading_script
 from newsbeat.operators.series import series_scan
 
+# An amount without sign +, exponent, spaces or separators.
+PLAIN_NUMBER = r"^-?[0-9]+(\.[0-9]+)?\z"
+
 KEPT, REPEAT, WIDTH, TIME, NAME, UNCHANGED = "kept", "repeat", "width", "time", "name", "unchanged"
 
 
@@ -113,3 +116,21 @@ def clean_quote_series(records: DataFrame) -> DataFrame:
     judged = judge_series(records.select("slot", "fetched_at", "text", "fields", "name", "price", "time"),
                           ["slot"], ["fetched_at"], "text")
     return judged.select("slot", "fetched_at", "fields", "status")
+
+
+def closing_levels(judged: DataFrame) -> DataFrame:
+    """Daily index table of judged series: ``slot, symbol, trade_date, rise_or_down, index_price``.
+
+    ``judged`` has ``slot, fetched_at, name, price, status``. A day's level is the price
+    of its latest record that was kept or unchanged and has a plain number as price, and
+    the change is the difference to the series' level before, however long ago. Days
+    without such a record have no row. ``symbol`` is the name in the series' earliest record.
+    """
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("fetched_at") / 86400).cast("int"))
+    priced = F.col("status").isin(KEPT, UNCHANGED) & F.col("price").rlike(PLAIN_NUMBER)
+    names = judged.groupBy("slot").agg(F.min_by("name", "fetched_at").alias("symbol"))
+    closes = (judged.where(priced).groupBy("slot", day.alias("trade_date"))
+              .agg(F.max_by("price", "fetched_at").cast("double").alias("index_price")))
+    in_time = Window.partitionBy("slot").orderBy("trade_date")
+    return (closes.withColumn("rise_or_down", F.col("index_price") - F.lag("index_price").over(in_time)).join(names, "slot")
+            .select("slot", "symbol", "trade_date", "rise_or_down", "index_price"))

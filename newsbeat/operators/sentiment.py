@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from newsbeat.functions.text import letter_runs
 from newsbeat.operators.partitioning import bounded_broadcast
 
 
@@ -47,6 +48,21 @@ def sentiment_sums(tab_counts: DataFrame, lexicon: DataFrame) -> DataFrame:
                  F.coalesce(F.sum(F.when(F.col("weight") < 0, c)), F.lit(0.0)).cast("double").alias("negative")))
 
 
+def article_sentiment(articles: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """Word occurrences and lexicon sums per (symbol, news_date) of articles with ``title`` and ``summary``.
+
+    Words are lower-case letter runs. A day without a word has no row, one without a
+    lexicon match scores (0, 0), and repeated articles count each time.
+    """
+    lex = bounded_broadcast(lexicon.select(F.col("term").alias("word"), "weight"))
+    runs = F.concat(*[letter_runs(F.lower(F.coalesce(text, F.lit("")))) for text in ("title", "summary")])
+    weight = F.coalesce("weight", F.lit(0.0))
+    return (articles.select("symbol", "news_date", F.explode(runs).alias("word")).join(lex, "word", "left")
+            .groupBy("symbol", "news_date")
+            .agg(F.count(F.lit(1)).alias("words"), F.sum(F.greatest(weight, F.lit(0.0))).alias("positive"),
+                 F.sum(F.greatest(-weight, F.lit(0.0))).alias("negative")))
+
+
 def sentiment_shares(daily: DataFrame) -> DataFrame:
     """Each score as a share of positive + negative; both 0 when the total is 0."""
     total = F.col("positive") + F.col("negative")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from newsbeat.functions import quotes as q
 from newsbeat.operators import pages, quotes
+from newsbeat.operators.partitioning import materialize
 from newsbeat.plans import inputs
 from newsbeat.sinks.files import write_lines, write_table
 
@@ -112,6 +113,22 @@ def drop_unchanged_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     return quotes.drop_unchanged_prices(_records(spark, data_dir))
 
 
+def build_index_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Closing level and change of every collected quote series and trading day.
+
+    With ``out_dir`` the table is replaced there in the layout of ``index_days``, so that
+    forecasts can run on collected prices. Series of the same name keep their own rows.
+    """
+    records = _records(spark, data_dir)
+    judged = quotes.judge_series(records.select("slot", "fetched_at", "text", "fields", "name", "price", "time"),
+                                 ["slot"], ["fetched_at"], "text")
+    table = quotes.closing_levels(judged)
+    if out_dir:
+        table = materialize(table, "index-table")
+        write_table(table.select("symbol", "trade_date", "rise_or_down", "index_price"), out_dir)
+    return table
+
+
 def clean_quote_series(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Verdict of every stored quote record; optionally kept records appended
     per slot and rejects written with their reason."""

@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from newsbeat.operators import bayes, market, report, sentiment
-from newsbeat.plans import inputs
+from newsbeat.operators import backtest, bayes, corpus, market, report, sentiment
+from newsbeat.operators.partitioning import materialize
+from newsbeat.plans import inputs, news
 from newsbeat.plans.counts import TAB_COUNTS_CTE, TERM_COUNTS_CTE
 from newsbeat.plans.market import INDEX_DAYS_CTE, asof_cte, labels_cte
 from newsbeat.plans.sql import with_ctes
@@ -140,6 +141,49 @@ def forecast_next_day(spark: SparkSession, data_dir: str, rate: float = FORECAST
     return forecast
 
 
+def replay_forecasts(spark: SparkSession, data_dir: str, rate: float = FORECAST_RATE) -> DataFrame:
+    """The forecast of every past news day with only what was known that day, beside the move that followed.
+
+    Threshold, labels and model of a day come from index days and news up to it, so
+    later data never changes ``predicted``, which is null without training days.
+    ``actual`` is the label of the next trading day over the whole price history.
+    """
+    daily = daily_sentiment(spark, data_dir)
+    known = backtest.sums_known_by_day(daily, inputs.index_days(spark, data_dir), rate)
+    days = sum((F.col(bayes.pair_sums(label)[0]) for label in market.CLASSES), F.lit(0)).cast("bigint")
+    replayed = known.select("symbol", "news_date", days.alias("training_days"), bayes.predict_from_sums().alias("predicted"))
+    return (market.align_asof(replayed, inputs.labels(spark, data_dir, rate))
+            .select("symbol", "news_date", "training_days", "predicted", F.col("label").alias("actual"),
+                    (F.col("predicted") == F.col("label")).alias("hit")))
+
+
+def forecast_from_pages(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                        rate: float = FORECAST_RATE) -> DataFrame:
+    """The whole daily run: stored news pages to dated articles, word counts and each index's forecast.
+
+    Returns one row per index with a scored day that has no next trading day yet: the
+    latest such day, its articles and scores, and the forecast, null without training
+    days. With ``out_dir`` the dated articles are appended to the daily news store
+    ``news``, and ``word_counts`` and ``forecast`` are replaced.
+    """
+    articles = materialize(news.union_sources(spark, data_dir).where("symbol IS NOT NULL"), "articles")
+    daily = materialize(sentiment.article_sentiment(articles, inputs.lexicon(spark, data_dir)), "article-sentiment")
+    days = market.align_asof(daily.drop("words"), inputs.labels(spark, data_dir, rate))
+    target = (_latest_open_day(days)
+              .join(articles.groupBy("symbol", "news_date").agg(F.count(F.lit(1)).alias("articles")), ["symbol", "news_date"]))
+    sums = bayes.sum_pairs(days.where("label IS NOT NULL"))
+    forecast = (target.join(sums, "symbol", "left").withColumn("predicted", bayes.predict_from_sums())
+                .select("symbol", "news_date", "articles", "positive", "negative", "predicted",
+                        report.strategy(F.col("predicted")).alias("strategy")))
+    if out_dir:
+        write_table(articles, f"{out_dir}/news", partition_by=["symbol", "news_date"], mode="append", cluster_by=["page_id", "pos"])
+        words = corpus.count_ngrams(articles.withColumn("item_id", F.col("page_id"))).where("gram = 1").drop("gram")
+        write_table(words, f"{out_dir}/word_counts")
+        write_table(forecast, f"{out_dir}/forecast")
+        return spark.read.parquet(f"{out_dir}/forecast")
+    return forecast
+
+
 def recommend_strategy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Strategy text of each index's forecast."""
     return report.recommend_strategy(forecast_next_day(spark, data_dir))

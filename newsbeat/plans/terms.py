@@ -7,13 +7,17 @@ from pyspark.sql import functions as F
 
 from newsbeat.operators import bayes, corpus, features, market, selection
 from newsbeat.operators import counts as count_ops
+from newsbeat.operators.partitioning import materialize
 from newsbeat.plans import inputs
 from newsbeat.plans.counts import PVALUES_CTE, TERM_COUNTS_CTE
 from newsbeat.plans.market import asof_cte, labels_cte
 from newsbeat.plans.sql import with_ctes
-from newsbeat.sinks.files import pvalue_line, term_count_line, write_lines
+from newsbeat.session import scratch_dir
+from newsbeat.sinks.files import pvalue_line, term_count_line, write_lines, write_table
 
 SELECTION_RATE = 0.5   # threshold rate of the term model and chi-square test
+# Characters that saved p-value lines hold as they are; a backslash marks escaped ones.
+PRINTABLE_ASCII = r"^[\x20-\x5B\x5D-\x7E]*\z"
 ALPHA = 0.05           # p-value threshold of term selection
 
 
@@ -121,10 +125,11 @@ def index_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
 class TermModelInputs:
     """Vocabulary, selected cells and model days of the term model, built once."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, alpha: float = ALPHA,
-                 rate: float = SELECTION_RATE, vocabulary: str = "all"):
-        pv = inputs.pvalues(spark, data_dir)[0]
-        selected = selection.select_terms(pv, alpha)
+    def __init__(self, spark: SparkSession, data_dir: str, alpha: float = ALPHA, rate: float = SELECTION_RATE,
+                 vocabulary: str = "all", pvalues: DataFrame | None = None):
+        # The saved p-values unless the caller has fresh ones.
+        pv = inputs.pvalues(spark, data_dir)[0] if pvalues is None else pvalues
+        self.selected = selected = selection.select_terms(pv, alpha)
         # By default vectors span every saved term, rejected ones as zero
         # columns; vocabulary="selected" keeps only the selected terms.
         self.vocabulary = selected if vocabulary == "selected" else pv.select("symbol", "term").distinct()
@@ -169,6 +174,37 @@ def term_model_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return bayes.predict_terms(model, target, t.cells).select("symbol", "news_date", "predicted")
 
 
+def forecast_from_terms(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                        alpha: float = ALPHA, rate: float = SELECTION_RATE) -> DataFrame:
+    """The whole term-model run: test all n-gram terms, train on those selected and forecast each index's latest open day.
+
+    Terms with a p-value above ``alpha`` that hold only printable ASCII without a
+    backslash are selected, as if the p-values had been saved and read again; the others
+    stay in the vocabulary. Returns one row per index with a vocabulary; ``predicted`` is
+    null without an open day or a training day. The run's ``pvalues`` lines per symbol and its ``model``
+    table are written under ``out_dir``, or a scratch folder.
+    """
+    out_dir = out_dir or scratch_dir(spark, "term-model")
+    scores = materialize(term_selection(spark, data_dir, rate), "term-scores")
+    write_lines(scores.withColumn("line", pvalue_line()), f"{out_dir}/pvalues", partition_by=["symbol"], sort_by=["term"])
+    # Other characters are saved in escaped form, which a selection leaves out.
+    saved = scores.withColumn("p_value", F.when(F.col("term").rlike(PRINTABLE_ASCII), F.col("p_value")))
+    t = TermModelInputs(spark, data_dir, alpha, rate, pvalues=saved)
+    cells = materialize(t.cells, "term-cells")
+    days = materialize(market.align_asof(cells.select("symbol", "news_date").distinct(), inputs.labels(spark, data_dir, rate)),
+                       "term-days")
+    write_table(bayes.train_term_nb(days.where("label IS NOT NULL"), cells, t.vocabulary), f"{out_dir}/model")
+    model = spark.read.parquet(f"{out_dir}/model")
+    by_symbol = days.groupBy("symbol").agg(F.count("label").alias("training_days"),
+                                           F.max(F.when(F.col("label").isNull(), F.col("news_date"))).alias("news_date"))
+    predicted = bayes.predict_terms(model, by_symbol.where("news_date IS NOT NULL").select("symbol", "news_date"), cells)
+    size = lambda terms, name: terms.groupBy("symbol").agg(F.count(F.lit(1)).alias(name))
+    return (size(t.vocabulary, "vocabulary").join(size(t.selected, "selected"), "symbol", "left")
+            .join(by_symbol, "symbol", "left").join(predicted, ["symbol", "news_date"], "left")
+            .select("symbol", "vocabulary", F.coalesce("selected", F.lit(0)).alias("selected"),
+                    F.coalesce("training_days", F.lit(0)).alias("training_days"), "news_date", "predicted"))
+
+
 def term_model_accuracy(spark: SparkSession, data_dir: str, holdout: float = 0.2) -> DataFrame:
     """Held-out accuracy of the term model per index.
 

@@ -8,7 +8,10 @@ present and then stops, which is how a scheduled incremental run works.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 
 def is_folder(spark: SparkSession, path: str) -> bool:
@@ -37,7 +40,18 @@ def run_to_parquet(df: DataFrame, sink: str, checkpoint: str, partition_by: list
               .trigger(availableNow=True))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    query = writer.start()
+    _finish(writer.start())
+
+
+def run_batches(df: DataFrame, process: Callable[[DataFrame, int], None], checkpoint: str) -> None:
+    """Hand each micro-batch and its number to ``process`` until the available input is processed.
+
+    After a stop, the last batch may come again under the same number.
+    """
+    _finish(df.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+
+
+def _finish(query: StreamingQuery) -> None:
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
