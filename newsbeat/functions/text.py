@@ -43,6 +43,11 @@ def starts_with_ascii_letter(text: Column) -> Column:
     return text.rlike(ASCII_LETTER_FIRST)
 
 
+def starts_with_letter(text: Column) -> Column:
+    """Whether the first character is a letter of any script."""
+    return text.rlike(r"^\p{L}")
+
+
 def leading_script(text: Column) -> Column:
     """``cjk``, ``latin`` or ``other`` from the first character only."""
     return (F.when(starts_with_cjk(text), "cjk")

@@ -1,125 +1,120 @@
-"""Term selection: substring matching of terms in news, contingency tables, chi-square.
-
-Matching a vocabulary of terms against day texts by substring is a theta join,
-which Spark can only run as a nested loop. :func:`match_terms` turns it into
-equi-joins instead:
-
-1. Texts and terms split into maximal single-class runs (letters, white space,
-   anything else). A one-run term occurs in a text exactly when it is a
-   substring of one of the text's runs of its class. Each *distinct* text run
-   is expanded into its substrings up to the longest term run and equi-joined
-   to the terms' runs. That gives ``run -> term run`` once for the whole data,
-   and ``(chunk, run) -> (chunk, term)`` is another equi-join.
-2. Wherever a longer term occurs, each of its runs lies inside a text run of
-   the same class. Step 1 on the term's rarest run (the anchor) finds the
-   candidate chunks, and a ``contains`` test on just those chunks confirms them.
-
-Pieces are article titles and summaries, cut into overlapping chunks. A term
-holds no newline, so it occurs in a day's corpus text exactly when it occurs in
-one of that day's pieces, and the overlap puts every occurrence inside a chunk.
+"""Term selection: terms found in news, contingency tables, chi-square.
+
+Matching a vocabulary of terms against day texts by substring is a theta join, which
+Spark can only run as a nested loop. :func:`term_days` turns it into equi-joins by
+splitting texts and terms into maximal runs of one class: letters, white space, or
+anything else. A term of one run occurs where a text run of its class contains it. A
+longer term occurs exactly where its first run ends a text run, its last run begins
+one, and the runs between are the text's own. So it is enough to know which distinct
+text runs contain, end with or begin with which runs of terms, and to join those pairs
+to the text's runs and windows of neighbouring runs. No text travels with a candidate.
+
+Pieces are article titles and summaries. A term holds no newline, so it occurs in a
+day's corpus text exactly when it occurs in one of that day's pieces.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newsbeat.functions.stats import chi_square_3x2, chi_square_p_2df
-from newsbeat.functions.text import LETTER_RUN, class_runs, letter_runs
+from newsbeat.functions.text import class_runs, starts_with_letter
 from newsbeat.operators.market import CLASSES, DOWN, UNCHANGE, UP
 from newsbeat.operators.partitioning import materialize
 
 
-def word_substrings(words: DataFrame, max_len: int) -> DataFrame:
-    """Every substring of each distinct ``word`` up to ``max_len`` characters, as ``(word, sub)``.
+def run_parts(runs: DataFrame, wanted: DataFrame, longest: int, where: str = "inside") -> DataFrame:
+    """``(run, part)``: the ``wanted (part)`` texts of at most ``longest`` characters in each distinct ``run``.
 
-    The distinct words are spread over the cluster's parallelism first: the
-    list is small in bytes but expands many-fold, and the expansion would
-    otherwise run in the single task a small shuffle is coalesced into.
+    ``where`` asks for parts at the run's ``start`` or ``end`` only. The runs are dealt over
+    the cluster first, since a list that is small in bytes expands many-fold.
     """
-    n = F.length("word")
-    parallelism = words.sparkSession.sparkContext.defaultParallelism
-    starts = (words.repartition(parallelism)
-              .select("word", F.explode(F.sequence(F.lit(1), n)).alias("_i")))
-    spans = starts.select("word", "_i", F.explode(F.sequence(F.lit(1), F.least(F.lit(max_len), n - F.col("_i") + 1)))
-                          .alias("_k"))
-    return spans.select("word", F.substring(F.col("word"), F.col("_i"), F.col("_k")).alias("sub")).distinct()
-
-
-def chunk_pieces(pieces: DataFrame, size: int, overlap: int) -> DataFrame:
-    """Cut each piece's text into chunks of ``size`` characters plus ``overlap``.
-
-    Chunk ``c`` starts at character ``c * size`` and runs ``size + overlap``
-    characters, so any substring of at most ``overlap + 1`` characters lies
-    wholly inside at least one chunk. Checking short chunks bounds the cost of
-    each candidate test, whatever the length of the piece.
+    run, length = F.col("run"), F.length("run")
+    dealt = runs.repartition(runs.sparkSession.sparkContext.defaultParallelism)
+    if where == "start":
+        parts = F.transform(F.sequence(F.lit(1), F.least(length, F.lit(longest))), lambda n: F.substring(run, F.lit(1), n))
+    elif where == "end":
+        parts = F.transform(F.sequence(F.lit(1), F.least(length, F.lit(longest))), lambda n: F.substring(run, length - n + 1, n))
+    else:
+        dealt = dealt.select("run", F.explode(F.sequence(F.lit(1), length)).alias("at"))
+        parts = F.transform(F.sequence(F.lit(1), F.least(length - F.col("at") + 1, F.lit(longest))),
+                            lambda n: F.substring(run, F.col("at"), n))
+    return dealt.select("run", F.explode(parts).alias("part")).distinct().join(wanted.distinct(), "part").select("run", "part")
+
+
+def _windows(runs: Column, size: int, from_letters: bool) -> Column:
+    """All windows of ``size`` neighbouring runs, with whether a letter stands right before and after.
+
+    ``from_letters`` leaves out those that start with another run.
     """
-    n = F.greatest(F.ceil(F.length("text") / F.lit(size)).cast("int"), F.lit(1))
-    return (pieces.select("symbol", "news_date", "item_id", "part", "text",
-                          F.posexplode(F.sequence(F.lit(0), n - 1)).alias("chunk", "_c"))
-            .select("symbol", "news_date", "item_id", "part", "chunk",
-                    F.substring("text", F.col("chunk") * size + 1, size + overlap).alias("text")))
-
-
-def match_terms(vocabulary: DataFrame, pieces: DataFrame, chunk_size: int = 512) -> DataFrame:
-    """Distinct ``(symbol, term, news_date)`` where the term is a substring of a piece of that day.
-
-    ``vocabulary``: ``symbol, term``. ``pieces``: ``symbol, news_date, item_id,
-    part, text`` (already normalised, e.g. lower-cased). Empty terms never match.
-
-    Texts and terms are split into maximal single-class runs (letters, white
-    space, anything else); a term is anchored on its letter runs, or on its
-    other runs when it has no letter. Wherever a term occurs, each of its runs
-    lies inside a run of the text of the same class, so expanding the distinct
-    text runs into their substrings and equi-joining them to the terms' runs
-    finds every chunk that could hold the term. A one-run term is decided by that join
-    alone; a longer term is anchored on its run found in the fewest chunks of
-    its index, and ``contains`` confirms the candidates. The chunk-to-run table
-    is read by several branches, so it is written once (see ``materialize``).
+    def letter_at(i):
+        return F.coalesce(starts_with_letter(F.get(runs, i)), F.lit(False))
+    places = F.when(F.size(runs) >= size, F.sequence(F.lit(0), F.size(runs) - size))
+    if from_letters:
+        places = F.filter(places, letter_at)
+    return F.transform(places, lambda i: F.struct(
+        F.get(runs, i).alias("first"), F.array_join(F.slice(runs, i + 2, max(size - 2, 0)), "").alias("middle"),
+        F.get(runs, i + size - 1).alias("last"), F.when(i > 0, letter_at(i - 1)).otherwise(False).alias("before"),
+        letter_at(i + size).alias("after")))
+
+
+def middle_of(runs: str) -> Column:
+    """The text between the first and the last run."""
+    return F.array_join(F.slice(runs, F.lit(2), F.greatest(F.size(runs) - 2, F.lit(0))), "")
+
+
+def term_days(vocabulary: DataFrame, pieces: DataFrame) -> DataFrame:
+    """Distinct ``(symbol, term, news_date)`` where a piece of that day contains the term, and whether ``as_word``.
+
+    ``vocabulary``: ``symbol, term``. ``pieces``: ``symbol, news_date, text``, already normalised, e.g.
+    lower-cased. A term is there as a word if at least one occurrence, overlapping ones
+    included, has no letter right before or after it. Empty terms never match.
     """
-    vocab = (vocabulary.where(F.length("term") > 0).select("symbol", "term").distinct()
-             .withColumn("_all", class_runs(F.col("term")))
-             .withColumn("_letters", letter_runs(F.col("term")))
-             # Letter runs anchor a term when it has any; only letterless terms
-             # need white-space and other runs.
-             .withColumn("runs", F.array_distinct(F.when(F.size("_letters") > 0, F.col("_letters"))
-                                                  .otherwise(F.col("_all"))))
-             .withColumn("plain", F.size("_all") == 1)
-             .drop("_all", "_letters"))
-    term_runs = vocab.select("symbol", "term", "plain", F.explode("runs").alias("run"))
-    runs = term_runs.select("run").distinct()
-    stats = vocab.agg(F.max(F.length("term")).alias("term"),
-                      F.max(F.aggregate("runs", F.lit(0), lambda acc, r: F.greatest(acc, F.length(r)))).alias("run"),
-                      F.count_if(~F.exists("runs", lambda r: r.rlike("^" + LETTER_RUN + "$"))).alias("letterless")
-                      ).first()
-    max_term, max_run = stats["term"] or 1, stats["run"] or 1
-    text_runs = class_runs if stats["letterless"] else letter_runs
-
-    chunks = chunk_pieces(pieces, chunk_size, max_term - 1)
-    chunk_words = (chunks.select("symbol", "news_date", "item_id", "part", "chunk",
-                                 F.explode(text_runs(F.col("text"))).alias("word"))
-                   .distinct())
-    words = chunk_words.select("word").distinct()
-    word_run = word_substrings(words, max_run).join(runs, F.col("sub") == F.col("run")).select("word", "run")
-    key = ["item_id", "part", "chunk"]
-    chunk_run = materialize(chunk_words.join(word_run, "word")
-                            .select("symbol", "news_date", *key, "run").distinct(), "chunk-runs")
-
-    # One-run terms: a day matches when one of its runs contains the term.
-    plain = (vocab.where("plain").select("symbol", "term", F.col("runs")[0].alias("run"))
-             .join(chunk_run.select("symbol", "run", "news_date").distinct(), ["symbol", "run"])
-             .select("symbol", "term", "news_date"))
-
-    # Longer terms: the rarest run picks the candidate chunks, `contains` confirms.
-    freq = chunk_run.groupBy("symbol", "run").agg(F.count(F.lit(1)).alias("chunks"))
-    anchors = (term_runs.where(~F.col("plain")).join(freq, ["symbol", "run"], "left")
-               .groupBy("symbol", "term")
-               .agg(F.min_by("run", F.struct(F.coalesce("chunks", F.lit(0)), -F.length("run"))).alias("run")))
-    other = (anchors.join(chunk_run, ["symbol", "run"])
-             .join(chunks.select(*key, "text"), key)
-             .where(F.col("text").contains(F.col("term")))
-             .select("symbol", "term", "news_date"))
-    return plain.unionByName(other).distinct()
+    vocab = materialize(vocabulary.where(F.length("term") > 0).select("symbol", "term").distinct()
+                        .withColumn("runs", class_runs(F.col("term"))).withColumn("size", F.size("runs")), "vocabulary")
+    # Few sizes: they grow with the longest term, not with the vocabulary.
+    sizes, longest, from_letters = vocab.agg(F.array_sort(F.collect_set("size")), F.max(F.array_max(F.transform("runs", F.length))),
+                                             F.bool_and(starts_with_letter(F.col("term")))).first()
+    if not sizes:
+        return vocab.select("symbol", "term", F.lit(None).cast("date").alias("news_date"), F.lit(False).alias("as_word"))
+    split = pieces.select("symbol", "news_date", class_runs(F.col("text")).alias("runs"))
+    by_size = F.array(*[F.struct(F.lit(size).alias("size"), _windows(F.col("runs"), size, from_letters).alias("all"))
+                         for size in sizes])
+    windows = materialize(split.select("symbol", "news_date", F.explode(by_size).alias("w"))
+                          .select("symbol", "news_date", "w.size", F.inline("w.all"))
+                          .join(vocab.select("size", middle_of("runs").alias("middle")).distinct(), ["size", "middle"], "left_semi")
+                          .distinct(), "run-windows")
+    one, many = windows.where("size = 1").withColumnRenamed("first", "run"), windows.where("size > 1")
+    single, longer = vocab.where("size = 1"), vocab.where("size > 1")
+
+    inside = run_parts(one.select("run").distinct(), single.select(F.col("term").alias("part")), longest)
+    # A run of letters is a word as a whole. In other runs, an occurrence must keep away from a letter at either end.
+    free = F.substring(F.col("run"), F.when(F.col("before"), 2).otherwise(1),
+                       F.length("run") - F.col("before").cast("int") - F.col("after").cast("int"))
+    plain = (one.join(inside.toDF("run", "term"), "run").join(single, ["symbol", "term"])
+             .select("symbol", "term", "news_date", F.when(starts_with_letter(F.col("term")), F.col("run") == F.col("term"))
+                     .otherwise(free.contains(F.col("term"))).alias("as_word")))
+
+    edges = longer.select("symbol", "term", "size", F.get("runs", 0).alias("term_first"), F.get("runs", F.col("size") - 1).alias("term_last"),
+                          middle_of("runs").alias("middle"))
+    ends = run_parts(many.select(F.col("first").alias("run")).distinct(), edges.select(F.col("term_first").alias("part")), longest, "end")
+    begins = run_parts(many.select(F.col("last").alias("run")).distinct(), edges.select(F.col("term_last").alias("part")), longest, "start")
+    found = (many.join(ends.toDF("first", "term_first"), "first").join(begins.toDF("last", "term_last"), "last")
+             .join(edges, ["symbol", "size", "middle", "term_first", "term_last"]))
+
+    def clear(edge: str, run: str, letter: str) -> Column:
+        whole = F.col(edge) == F.col(run)
+        return F.when(starts_with_letter(F.col(edge)), whole).otherwise(~(whole & F.col(letter)))
+
+    several = found.select("symbol", "term", "news_date",
+                           (clear("term_first", "first", "before") & clear("term_last", "last", "after")).alias("as_word"))
+    return plain.unionByName(several).groupBy("symbol", "term", "news_date").agg(F.max("as_word").alias("as_word"))
+
+
+def match_terms(vocabulary: DataFrame, pieces: DataFrame) -> DataFrame:
+    """Distinct ``(symbol, term, news_date)`` where the term is a substring of a piece of that day."""
+    return term_days(vocabulary, pieces).select("symbol", "term", "news_date")
 
 
 def term_contingency(vocabulary: DataFrame, matches: DataFrame, exact_labels: DataFrame,

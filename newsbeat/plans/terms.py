@@ -92,6 +92,33 @@ def term_selection(spark: SparkSession, data_dir: str, rate: float = SELECTION_R
     return scores
 
 
+def compare_word_matching(spark: SparkSession, data_dir: str, rate: float = SELECTION_RATE,
+                          alpha: float = ALPHA) -> DataFrame:
+    """Each term's test by whole-word presence beside the substring rule.
+
+    A term that often stands inside longer words owes its p-value to them. Returns the
+    news days with the term by either rule, both p-values, and whether only one of them is
+    above ``alpha``, so that the choice of rule decides the term's selection.
+    """
+    labels = inputs.labels(spark, data_dir, rate)
+    days = inputs.news_days(spark, data_dir)
+    vocab = materialize(_vocabulary(spark, data_dir), "vocabulary")
+    found = materialize(selection.term_days(vocab, corpus.article_pieces(inputs.news_items(spark, data_dir))), "term-days")
+    exact = market.align_exact(days, labels)
+    totals = market.class_day_totals(days, labels)
+
+    def tested(matches: DataFrame, name: str) -> DataFrame:
+        return selection.term_chi_square(selection.term_contingency(vocab, matches, exact, totals)).select(
+            "symbol", "term", F.col("p_value").alias(name))
+
+    counted = found.groupBy("symbol", "term").agg(F.count(F.lit(1)).alias("substring_days"), F.count_if("as_word").alias("word_days"))
+    return (tested(found, "p_substring").join(tested(found.where("as_word"), "p_word"), ["symbol", "term"])
+            .join(counted, ["symbol", "term"], "left")
+            .select("symbol", "term", F.coalesce("substring_days", F.lit(0)).alias("substring_days"),
+                    F.coalesce("word_days", F.lit(0)).alias("word_days"), "p_substring", "p_word",
+                    ((F.col("p_substring") > alpha) != (F.col("p_word") > alpha)).alias("changed")))
+
+
 def drop_escaped_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     return selection.drop_escaped_terms(inputs.pvalues(spark, data_dir)[0])
 

@@ -62,22 +62,27 @@ def test_match_terms_equals_plain_contains(spark):
     assert ("S", "gain", d("2014-09-01")) in got or ("T", "gain", d("2014-09-01")) in got
 
 
-def test_match_terms_random_property(spark):
-    rng = random.Random(7)
-    alphabet = "ab c,()1."
-    texts = ["".join(rng.choice(alphabet) for _ in range(rng.randint(0, 30))) for _ in range(40)]
-    vocab = sorted({("S", "".join(rng.choice(alphabet) for _ in range(rng.randint(1, 5)))) for _ in range(80)})
-    news = [(i, "S", "archive", d("2014-09-01") if i % 3 else d("2014-09-02"), t, None, None)
-            for i, t in enumerate(texts)]
+def as_word(text, term):
+    """Whether an occurrence of the term, overlapping ones included, has no letter next to it."""
+    text = f" {text} "
+    return any(text.startswith(term, i) and not text[i - 1].isalpha() and not text[i + len(term)].isalpha()
+               for i in range(1, len(text) - len(term)))
+
+
+@pytest.mark.parametrize("seed,alphabet", [(7, "ab c,()1."), (8, "aé1 "), (9, "a漢-- ")])
+def test_term_days_random_property(spark, seed, alphabet):
+    rng = random.Random(seed)
+    texts = ["".join(rng.choice(alphabet) for _ in range(rng.randint(0, 30))) for _ in range(60)]
+    vocab = sorted({("S", "".join(rng.choice(alphabet) for _ in range(rng.randint(1, 6)))) for _ in range(150)})
+    news = [(i, "S", "archive", d(f"2014-09-{i % 20 + 1:02}"), t, None, None) for i, t in enumerate(texts)]
     news_df = spark.createDataFrame(news, "item_id bigint, symbol string, feed string, news_date date, "
                                           "title string, summary string, stored_at timestamp")
     pieces = article_pieces(news_df)
-    vocab_df = spark.createDataFrame(vocab, "symbol string, term string")
-    want = brute_force(vocab, [tuple(r) for r in pieces.collect()])
-    # Tiny chunks force terms across chunk borders; the overlap must still find them.
-    for size in (512, 7, 3):
-        got = {tuple(r) for r in selection.match_terms(vocab_df, pieces, chunk_size=size).collect()}
-        assert got == want
+    rows = [tuple(r) for r in pieces.collect()]
+    found = selection.term_days(spark.createDataFrame(vocab, "symbol string, term string"), pieces).collect()
+    assert {tuple(r)[:3] for r in found} == brute_force(vocab, rows) and len({tuple(r)[:3] for r in found}) == len(found)
+    for _, term, day, word in found:
+        assert word == any(as_word(row[4], term) for row in rows if row[1] == day), (term, day)
 
 
 @pytest.fixture
@@ -156,3 +161,14 @@ def test_term_model_accuracy_holds_out_latest_days(spark, folder):
     rows = terms.term_model_accuracy(spark, folder, holdout=0.5).collect()
     # One labelled model day (09-24): it is held out, so nothing trains.
     assert [(r["symbol"], r["train_days"], r["test_days"], r["correct"]) for r in rows] == [("IDX", 0, 1, 0)]
+
+
+def test_word_matching_beside_substrings(spark, folder):
+    """'gain' stands inside 'again' on one day, which is a trading day."""
+    found = {r["term"]: r for r in terms.compare_word_matching(spark, folder).collect()}
+    scores = {r["term"]: r["p_value"] for r in terms.term_selection(spark, folder).collect()}
+    assert found.keys() == scores.keys()
+    assert (found["gain"]["substring_days"], found["gain"]["word_days"]) == (6, 5)
+    assert {t: r["p_substring"] for t, r in found.items()} == scores
+    assert (found["loss"]["substring_days"], found["loss"]["p_word"]) == (3, found["loss"]["p_substring"])
+    assert found["loss"]["changed"] is False
