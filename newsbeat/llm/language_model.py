@@ -3,7 +3,7 @@
 Counts of words and word pairs are quantised to levels, exact for small counts and
 in steps of ``STEP`` above. A filter holds every n-gram once for each level up to its
 own, so asking for level 1, 2, 3 ... until one is missing gives the count back. It
-never understates a level, and overstates one with a chance of about 2 in 10,000.
+never understates a level, and overstates one with a chance of about 2 in 1,000.
 
 The filter grows with the corpus, so it is cut into segments by hash. Texts are
 dealt into slices, and each slice sends its distinct n-grams to their segments and
@@ -13,6 +13,7 @@ once. Beside its filter, a segment lists the exact counts of its words.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -20,22 +21,22 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from newsbeat.llm.words import Words, hash_words, in_slices, mix, random_words
+from newsbeat.llm.words import SLICE, Words, hash_words, mix, random_words, utf8
 from newsbeat.operators.partitioning import materialize
 
 #: Growth of a count from one level to the next, once that is more than one.
 STEP = 1.2
 
-#: Bits set for each entry, and bits of filter for each entry: half of all bits are set.
-PROBES, BITS_PER_ENTRY = 12, 12 / np.log(2)
+#: Bits set for each entry, all in one 64-bit word so that a probe reads memory once, and entries for each word.
+PROBES, ENTRIES_PER_WORD = 6, 3
 
 #: Bytes of text whose n-grams share a segment, and bytes of text in a slice.
-SEGMENT_TEXT, SLICE_TEXT = 1 << 24, 1 << 22
+SEGMENT_TEXT, SLICE_TEXT = 1 << 22, 1 << 23
 
 #: Weight of the word's own probability against the pair's count.
 PRIOR = 300.0
 
-END, _PAIR, _LEVEL, _SECOND = random_words("language model", 4) | np.uint64(1)
+END, _PAIR, _LEVEL = random_words("language model", 3) | np.uint64(1)
 
 
 def _quanta() -> np.ndarray:
@@ -59,39 +60,41 @@ def counts_of(levels: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], QUANTA])[levels]
 
 
-def _places(keys: np.ndarray, levels: np.ndarray, size: int):
-    """The bits of each key at each level, one array for each probe."""
+def _places(keys: np.ndarray, levels: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The filter's 64-bit word for each key at each level, and the bits that stand for it there."""
     entry = mix(keys + levels.astype(np.uint64) * _LEVEL)
-    stride = mix(entry + _SECOND) | np.uint64(1)
-    for _ in range(PROBES):
-        yield (entry % np.uint64(size)).astype(np.int64)
-        entry = entry + stride
+    bits = np.zeros(len(keys), dtype=np.uint64)
+    for i in range(PROBES):
+        bits |= np.uint64(1) << ((entry >> np.uint64(6 * i)) & np.uint64(63))
+    return (((entry >> np.uint64(32)) * np.uint64(size)) >> np.uint64(32)).astype(np.int64), bits
 
 
 def build_filter(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """The bits of a log-frequency Bloom filter of distinct keys with positive counts, one byte for eight."""
+    """A log-frequency Bloom filter of distinct keys with positive counts, as 64-bit words."""
     levels = levels_of(counts)
-    size = 8 * (int(levels.sum() * BITS_PER_ENTRY) // 8 + 1)
     entries = np.repeat(keys, levels)
     level = np.arange(len(entries)) - np.repeat(np.cumsum(levels) - levels, levels) + 1
-    bits = np.zeros(size, dtype=bool)
-    for place in _places(entries, level, size):
-        bits[place] = True
-    return np.packbits(bits, bitorder="little")
+    words = np.zeros(1 + len(entries) // ENTRIES_PER_WORD, dtype=np.uint64)
+    np.bitwise_or.at(words, *_places(entries, level, len(words)))
+    return words
 
 
-def probe_filter(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
+def probe_filter(words: np.ndarray, keys: np.ndarray) -> np.ndarray:
     """The highest level up to which the filter holds each key, 0 for none."""
     levels, open_keys = np.zeros(len(keys), dtype=np.int64), np.arange(len(keys))
-    while len(open_keys) and len(bits):
-        held = np.ones(len(open_keys), dtype=bool)
-        for place in _places(keys[open_keys], levels[open_keys] + 1, 8 * len(bits)):
-            held &= (bits[place >> 3] >> (place & 7).astype(np.uint8)) & 1 == 1
-        open_keys = open_keys[held]
+    while len(open_keys) and len(words):
+        place, bits = _places(keys[open_keys], levels[open_keys] + 1, len(words))
+        open_keys = open_keys[words[place] & bits == bits]
         levels[open_keys] += 1
     return levels
 
 
+def distinct(keys: np.ndarray) -> np.ndarray:
+    """Distinct keys in ascending order."""
+    keys = np.sort(keys)
+    return keys[np.concatenate([[True], keys[1:] != keys[:-1]])] if len(keys) else keys
+
+
 def tokens(texts: pa.Array) -> Words:
     """Hashes of each text's words, with A-Z in lower case, and an end token."""
     words = hash_words(texts)
@@ -99,9 +102,21 @@ def tokens(texts: pa.Array) -> Words:
 
 
 def pairs(found: Words) -> np.ndarray:
-    """Each token's hash together with the token before it; an end comes before a text's first word."""
+    """A 48-bit hash of each token and the one before it, in the upper bits; an end comes before a text's first word."""
     before = np.concatenate([[END], found.hashes[:-1]]).astype(np.uint64)[:len(found.hashes)]
-    return mix(before * _PAIR + found.hashes)
+    return mix(before * _PAIR + found.hashes) & ~np.uint64(0xFFFF)
+
+
+def six_bytes(keys: np.ndarray) -> np.ndarray:
+    """The bytes of pair hashes that are not always zero, one row for each hash."""
+    return np.ascontiguousarray(keys.astype("<u8").view(np.uint8).reshape(-1, 8)[:, 2:])
+
+
+def from_six_bytes(data: np.ndarray) -> np.ndarray:
+    """The pair hashes that :func:`six_bytes` was given."""
+    keys = np.zeros((len(data) // 6, 8), dtype=np.uint8)
+    keys[:, 2:] = data.reshape(-1, 6)
+    return keys.view("<u8").reshape(-1).astype(np.uint64)
 
 
 def _edges(keys: np.ndarray, segments: int) -> np.ndarray:
@@ -123,22 +138,33 @@ def _messages(segments: int, columns: dict[str, tuple[np.ndarray, np.ndarray]],
 COUNTED = "segment int, words binary, word_counts binary, pairs binary, pair_counts binary"
 
 
-def _count(segments: int):
-    """Count the words and pairs of each slice of text, sorted by segment."""
+def text_slices(texts: pa.Array) -> Iterator[pa.Array]:
+    """Consecutive slices of about ``SLICE`` bytes of text, at least one."""
+    _, offsets = utf8(texts)
+    at = 0
+    while True:
+        upto = max(at + 1, int(np.searchsorted(offsets, offsets[at] + SLICE, side="right")) - 1) if len(texts) else 0
+        yield texts.slice(at, upto - at)
+        at = upto
+        if at >= len(texts):
+            return
 
-    def count_slice(texts: pa.Array) -> pa.Array:
-        found = tokens(texts)
-        words, word_counts = np.unique(found.hashes, return_counts=True)
-        both, pair_counts = np.unique(pairs(found), return_counts=True)
-        at, pair_at = _edges(words, segments), _edges(both, segments)
-        return _messages(segments, {
-            "words": (at, words), "word_counts": (at, word_counts.astype(np.int32)),
-            "pairs": (pair_at, both), "pair_counts": (pair_at, pair_counts.astype(np.int32))}).to_struct_array()
+
+def _count(segments: int):
+    """Count the words and pairs of each batch of text, by segment."""
 
     def count(batches):
         for batch in batches:
-            if len(batch):
-                yield pa.RecordBatch.from_struct_array(in_slices(count_slice)(batch.column(0)))
+            words, both = [], []
+            for texts in text_slices(batch.column(0)):
+                found = tokens(texts)
+                words.append(np.unique(found.hashes, return_counts=True))
+                both.append(np.unique(pairs(found), return_counts=True))
+            (words, word_counts), (both, pair_counts) = (_summed(*map(np.concatenate, zip(*parts))) for parts in (words, both))
+            at, pair_at = _edges(words, segments), _edges(both, segments)
+            yield _messages(segments, {
+                "words": (at, words), "word_counts": (at, word_counts.astype(np.int32)),
+                "pairs": (pair_at, six_bytes(both)), "pair_counts": (pair_at, pair_counts.astype(np.int32))})
 
     return count
 
@@ -161,9 +187,9 @@ SEGMENT = "segment int, bits binary, words binary, counts binary, tokens bigint,
 def _build_segment(counted: pa.Table) -> pa.Table:
     """A segment's filter over its words and pairs, and the exact counts of its words."""
     words, counts = _summed(_joined(counted["words"], np.uint64), _joined(counted["word_counts"], np.int32))
-    both, pair_counts = _summed(_joined(counted["pairs"], np.uint64), _joined(counted["pair_counts"], np.int32))
-    bits = build_filter(np.concatenate([words, both]), np.concatenate([counts, pair_counts]))
-    return pa.table({"segment": counted["segment"][:1], "bits": [bits.tobytes()], "words": [words.tobytes()],
+    both, pair_counts = _summed(from_six_bytes(_joined(counted["pairs"], np.uint8)), _joined(counted["pair_counts"], np.int32))
+    filtered = build_filter(np.concatenate([words, both]), np.concatenate([counts, pair_counts]))
+    return pa.table({"segment": counted["segment"][:1], "bits": [filtered.tobytes()], "words": [words.tobytes()],
                      "counts": [counts.tobytes()], "tokens": [int(counts.sum())], "kinds": [len(words)]})
 
 
@@ -204,9 +230,9 @@ def _ask(segments: int):
 
     def ask(part: pa.Table) -> pa.Table:
         found = tokens(part["text"].combine_chunks())
-        words, both = np.unique(found.hashes), np.unique(pairs(found))
+        words, both = distinct(found.hashes), distinct(pairs(found))
         return pa.Table.from_batches([_messages(segments, {"words": (_edges(words, segments), words),
-                                                           "pairs": (_edges(both, segments), both)},
+                                                           "pairs": (_edges(both, segments), six_bytes(both))},
                                                 slice=part["slice"][0].as_py()).select(["segment", "slice", "words", "pairs"])])
 
     return ask
@@ -216,20 +242,25 @@ def _answer(asked: pa.Table, segment: pa.Table) -> pa.Table:
     """Exact counts of the asked words, and the levels of words and pairs."""
     known = segment.slice(0, 1).to_pylist()
     bits, words, counts = ((np.frombuffer(known[0][name], kind) for name, kind in
-                            (("bits", np.uint8), ("words", np.uint64), ("counts", np.int64))) if known
-                           else (np.zeros(0, np.uint8), np.zeros(0, np.uint64), np.zeros(0, np.int64)))
-    out = []
-    for row in asked.select(["words", "pairs"]).to_pylist():
-        wanted = np.frombuffer(row["words"], np.uint64)
-        found = np.zeros(len(wanted), dtype=np.int64)
-        if len(words):
-            at = np.minimum(np.searchsorted(words, wanted), len(words) - 1)
-            found = np.where(words[at] == wanted, counts[at], 0)
-        levels = [probe_filter(bits, keys).astype(np.uint8) for keys in (wanted, np.frombuffer(row["pairs"], np.uint64))]
-        out.append([found.tobytes(), *(part.tobytes() for part in levels)])
-    columns = [pa.array(values, pa.binary()) for values in zip(*out)] if out else [pa.array([], pa.binary())] * 3
-    return pa.table([asked["segment"], asked["slice"], *columns],
-                    names=["segment", "slice", "counts", "word_levels", "pair_levels"])
+                            (("bits", np.uint64), ("words", np.uint64), ("counts", np.int64))) if known
+                           else (np.zeros(0, np.uint64), np.zeros(0, np.uint64), np.zeros(0, np.int64)))
+    # All slices are answered at once, since each may ask for a few keys only.
+    wanted, both = _joined(asked["words"], np.uint64), from_six_bytes(_joined(asked["pairs"], np.uint8))
+    found = np.zeros(len(wanted), dtype=np.int64)
+    if len(words):
+        at = np.minimum(np.searchsorted(words, wanted), len(words) - 1)
+        found = np.where(words[at] == wanted, counts[at], 0)
+    n_words, n_pairs = (np.array([len(part) // size for part in asked[name].to_pylist()], dtype=np.int64)
+                        for name, size in (("words", 8), ("pairs", 6)))
+    return pa.table({"segment": asked["segment"], "slice": asked["slice"], "counts": _split(found, n_words),
+                     "word_levels": _split(probe_filter(bits, wanted).astype(np.uint8), n_words),
+                     "pair_levels": _split(probe_filter(bits, both).astype(np.uint8), n_pairs)})
+
+
+def _split(values: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    """The bytes of consecutive parts of ``values``."""
+    ends = np.cumsum(sizes)
+    return pa.array([values[low:high].tobytes() for low, high in zip(ends - sizes, ends)], pa.binary())
 
 
 def pair_probability(pair: np.ndarray, before: np.ndarray, word: np.ndarray, prior: float) -> np.ndarray:
