@@ -12,10 +12,20 @@ def merge_counts(counts: DataFrame) -> DataFrame:
     """Sum the counts of each (symbol, news_date, term) over every shard and line.
 
     Partial aggregation runs before the shuffle, so a hot term costs one
-    partial row per task.
+    partial row per task. A sum beyond bigint is null, see :func:`overflowing_counts`.
     """
-    return (counts.groupBy("symbol", "news_date", "term")
-            .agg(F.sum("n").cast("bigint").alias("n")))
+    return counts.groupBy("symbol", "news_date", "term").agg(F.try_sum("n").alias("n"))
+
+
+def overflowing_counts(counts: DataFrame) -> DataFrame:
+    """The sums that :func:`merge_counts` cannot hold, exactly, as ``total``.
+
+    Only groups whose sum may be that large are added up in the wider type.
+    """
+    key = ["symbol", "news_date", "term"]
+    large = counts.groupBy(*key).agg(F.sum(F.col("n").cast("double")).alias("about")).where(F.col("about") > 9e18).select(*key)
+    return (counts.join(large, key, "left_semi").groupBy(*key).agg(F.sum(F.col("n").cast("decimal(28,0)")).alias("total"))
+            .where(F.col("total") > F.lit((1 << 63) - 1)))
 
 
 def first_count_per_term(counts: DataFrame) -> DataFrame:

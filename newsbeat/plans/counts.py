@@ -64,6 +64,11 @@ def merge_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.merge_counts(inputs.term_counts(spark, data_dir)[0])
 
 
+def overflowing_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Summed counts beyond bigint, which ``merge_counts`` gives as null, with their exact totals."""
+    return ops.overflowing_counts(inputs.term_counts(spark, data_dir)[0])
+
+
 def first_count_per_term(spark: SparkSession, data_dir: str) -> DataFrame:
     """First n-gram count read per (symbol, news_date, term)."""
     return ops.first_count_per_term(inputs.ngram_counts(spark, data_dir))

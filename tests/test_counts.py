@@ -84,3 +84,11 @@ def test_lines_with_a_final_line_break_are_rejected(spark):
     df = spark.createDataFrame(rows, "symbol string, shard string, line_no bigint, line string")
     for parse in (parsers.parse_term_counts, parsers.parse_tab_counts, parsers.parse_opaque_counts, parsers.parse_pvalues):
         assert parse(df)[0].collect() == []
+
+
+def test_sums_beyond_bigint_are_reported(spark, make_tables):
+    near = (1 << 63) - 2
+    lines = [f"((20140924,{term}),{n})" for term, n in (("big", near), ("big", 5), ("edge", near), ("edge", 1), ("small", 2))]
+    folder = make_tables(count_lines=[("IDX", "IDX/ngram/part-0", i, line) for i, line in enumerate(lines)])
+    assert {r["term"]: r["n"] for r in counts.merge_counts(spark, folder).collect()} == {"big": None, "edge": near + 1, "small": 2}
+    assert [(r["term"], int(r["total"])) for r in counts.overflowing_counts(spark, folder).collect()] == [("big", near + 5)]
