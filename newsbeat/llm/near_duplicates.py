@@ -16,10 +16,10 @@ Most keys are never joined:
 
 Large groups of near copies share their keys, and pairing all members would grow
 with the square of the group. Each key's list is therefore first paired with one
-leader. Members that this leaves outside the list's largest component meet one
-random member of it for each of their keys, and only those still outside are
-paired with all others. Every link is confirmed on the full shingle sets, which are made
-anew from compressed texts, since these are much smaller than the sets.
+leader. Members that this leaves outside the list's largest component are then paired
+with all members of other components, in long lists by comparing blocks of texts.
+Every link is confirmed on the full shingle sets, which are made anew from compressed
+texts, since these are much smaller than the sets.
 """
 
 from __future__ import annotations
