@@ -14,31 +14,37 @@ from pyspark.sql import functions as F
 
 from newsbeat.operators.partitioning import materialize
 
-#: Turns hashed and rendered together. Longer conversations make several parts.
+#: Turns rendered together. Longer conversations make several rows.
 PART_TURNS = 512
 
 #: Opens and closes a turn.
 OPEN, CLOSE = "<|im_start|>", "<|im_end|>"
 
 
+def _with_earlier(turns: DataFrame, total: Column, name: str) -> DataFrame:
+    """``turns`` with ``total`` over the conversation's stretches before the turn's own as ``name``."""
+    before = Window.partitionBy("conversation").orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
+    combine = F.bit_xor if name == "so_far" else F.sum
+    stretches = turns.groupBy("conversation", "stretch").agg(total.alias("own")).select(
+        "conversation", "stretch", F.coalesce(combine("own").over(before), F.lit(0)).alias(name))
+    return turns.join(stretches, ["conversation", "stretch"])
+
+
 def _prefix_hashes(turns: DataFrame) -> DataFrame:
-    """Each turn with its part, its place ``n`` in the conversation and the hash ``prefix`` of all turns up to it.
+    """Each turn with its place ``n`` in the conversation and the hash ``prefix`` of all turns up to it.
 
-    Places are counted within parts first, and the parts' totals added, so that a
-    conversation with very many turns is spread over many tasks. The hash of a set
-    of placed turns is the exclusive-or of their hashes.
+    Turns are counted and hashed within stretches of turn numbers first, and the
+    stretches' totals added, so that a conversation with very many turns is spread
+    over many tasks. The hash of a set of placed turns is the exclusive-or of their
+    hashes; it depends on places alone, not on how turns are numbered.
     """
-    in_part = Window.partitionBy("conversation", "part").orderBy("turn", "role", "text")
-    placed = turns.withColumn("place", F.row_number().over(in_part))
-    placed = placed.withColumn("hash", F.xxhash64("part", "place", "role", "text")).withColumn(
-        "inside", F.bit_xor("hash").over(in_part.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    before = Window.partitionBy("conversation").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    parts = (placed.groupBy("conversation", "part").agg(F.count(F.lit(1)).alias("size"), F.bit_xor("hash").alias("all"))
-             .select("conversation", "part", F.coalesce(F.sum("size").over(before), F.lit(0)).alias("earlier"),
-                     F.coalesce(F.bit_xor("all").over(before), F.lit(0)).alias("so_far")))
-    return placed.join(parts, ["conversation", "part"]).select(
-        "conversation", "conv_id", "part", "turn", "role", "text", (F.col("earlier") + F.col("place")).alias("n"),
-        F.col("so_far").bitwiseXOR(F.col("inside")).alias("prefix"))
+    stretch = Window.partitionBy("conversation", "stretch").orderBy("turn", "role", "text")
+    placed = _with_earlier(turns.withColumn("place", F.row_number().over(stretch)), F.count(F.lit(1)), "earlier")
+    placed = placed.withColumn("n", F.col("earlier") + F.col("place"))
+    hashed = placed.withColumn("hash", F.xxhash64("n", "role", "text")).withColumn(
+        "inside", F.bit_xor("hash").over(stretch.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    return _with_earlier(hashed, F.bit_xor("hash"), "so_far").select(
+        "conversation", "role", "text", "n", F.col("so_far").bitwiseXOR(F.col("inside")).alias("prefix"))
 
 
 def neutral(text: Column) -> Column:
@@ -51,9 +57,10 @@ def format_conversations(turns: DataFrame, part_turns: int = PART_TURNS) -> Data
 
     ``turns`` has ``conv_id``, ``turn``, ``role`` and ``text``; other columns are
     not read. A conversation that another one begins with is dropped, and of equal
-    ones the smallest id stays. Part numbers follow the turn numbers, counted from
-    the conversation's first; most conversations have part 0 only, and the texts of
-    longer ones join in order of part.
+    ones the smallest id stays. Each ``part_turns`` turns make a part, numbered from 0,
+    so that no row grows without bound; the texts of a conversation's parts join in
+    order. Turn numbers give the order only and may have gaps. An empty table gives
+    no rows.
 
     Exactly repeated turns count once. Several texts with one turn number keep the
     order of role and text. A turn without ``conv_id`` is a conversation of its own,
@@ -66,8 +73,8 @@ def format_conversations(turns: DataFrame, part_turns: int = PART_TURNS) -> Data
     turns = turns.withColumn("conversation", F.struct(
         "conv_id", F.when(F.col("conv_id").isNull(), F.xxhash64("turn", "role", "text")).alias("own")))
     starts = turns.groupBy("conversation").agg(F.min("turn").alias("start"))
-    part = F.floor((F.col("turn") - F.col("start")) / part_turns).cast("int")
-    turns = turns.join(starts, "conversation").withColumn("part", F.coalesce(part, F.lit(0)))
+    stretch = F.floor((F.col("turn") - F.col("start")) / part_turns)
+    turns = turns.join(starts, "conversation").withColumn("stretch", F.coalesce(stretch, F.lit(0)))
     hashed = materialize(_prefix_hashes(turns), "turns")
 
     last = hashed.groupBy("conversation").agg(F.max(F.struct("n", "prefix")).alias("end"))
@@ -77,6 +84,7 @@ def format_conversations(turns: DataFrame, part_turns: int = PART_TURNS) -> Data
     maximal = whole.join(inner, ["n", "prefix"], "left_anti").select("conversation")
 
     turn = F.concat(F.lit(OPEN), F.col("role"), F.lit("\n"), neutral(F.col("text")), F.lit(CLOSE + "\n"))
-    rendered = hashed.join(maximal, "conversation", "left_semi").groupBy("conversation", "part").agg(
+    part = F.floor((F.col("n") - 1) / part_turns).cast("int").alias("part")
+    rendered = hashed.join(maximal, "conversation", "left_semi").groupBy("conversation", part).agg(
         F.count(F.lit(1)).alias("n_turns"), F.array_sort(F.collect_list(F.struct("n", turn.alias("turn")))).alias("turns"))
     return rendered.select("conversation.conv_id", "part", "n_turns", F.array_join("turns.turn", "").alias("text"))

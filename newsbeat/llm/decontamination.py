@@ -10,7 +10,9 @@ and a few sampled places agree with good chance. Samples are repeated until
 edited copies of the items themselves are found at the target rate. Long walks
 seldom stay in step to their end, so long items are searched by pieces: one piece
 at least has no more than the item's share of edits. Wherever a window agrees with
-a piece, the whole item is checked by exact edit distance.
+a piece, the whole item is checked by exact edit distance. Walks over a few words
+tell too little, so short items are cut into one run more than they may have edits:
+one run at least stands unedited, and all places of all runs are looked up.
 """
 
 from __future__ import annotations
@@ -29,8 +31,8 @@ from newsbeat.llm.words import NOT_ALPHANUMERIC, Words, hash_words, in_slices, m
 #: Items held by one search function; more are searched in further blocks of the same pass.
 ITEMS = 5000
 
-#: Shorter items are ordinary phrases and identify no leak.
-LEAST_WORDS = 5
+#: Shorter items are looked up by unedited runs instead of walks.
+WALK_WORDS = 5
 
 #: Longer items are searched by pieces of about this many words.
 PIECE_WORDS = 50
@@ -57,9 +59,9 @@ _LIKE = {"〇": "零", "々": "仝"}
 
 
 class Walk(NamedTuple):
-    """Which hash bit moves the walk on at each step, and the sampled steps."""
+    """Which hash bit moves the walk on at each step, and the sampled steps. Without bits every step moves on."""
 
-    bits: np.ndarray
+    bits: np.ndarray | None
     samples: np.ndarray
 
 
@@ -110,7 +112,7 @@ def sampled_keys(words: np.ndarray, starts: np.ndarray, walk: Walk) -> np.ndarra
         word = words[at]
         if step in wanted:
             key = mix(key + word)
-        at += ((word >> walk.bits[step]) & np.uint64(1)).astype(np.int64)
+        at += 1 if walk.bits is None else ((word >> walk.bits[step]) & np.uint64(1)).astype(np.int64)
     return key
 
 
@@ -134,19 +136,39 @@ def _pieces(item: int, words: np.ndarray, edit_share: float) -> list[Piece]:
     return [Piece(item, a, words[a:b], int(edit_share * (b - a))) for a, b in zip(cuts, cuts[1:])]
 
 
-def build_index(ids: list, texts: list[str | None], edit_share: float, recall: float, seed: int = 0) -> Index:
+def _runs(item: int, words: np.ndarray, edit_share: float) -> list[Piece]:
+    """A short item cut into one run more than it may have edits."""
+    cuts = np.linspace(0, len(words), int(edit_share * len(words)) + 2).astype(int).tolist()
+    return [Piece(item, a, words[a:b], 0) for a, b in zip(cuts, cuts[1:])]
+
+
+def _run_groups(pieces: list[Piece]) -> Iterator[Group]:
+    """Look-ups of all runs, by length."""
+    for width in range(1, WALK_WORDS):
+        own = np.array([i for i, p in enumerate(pieces) if len(p.words) == width], dtype=np.int64)
+        if len(own):
+            walk = Walk(None, np.arange(width))
+            key = sampled_keys(*_joined([pieces[i].words for i in own], 0), walk)
+            order = np.argsort(key)
+            yield Group(width, 0, [walk], [(key[order], own[order])])
+
+
+def build_index(ids: list, texts: list[str | None], edit_share: float, recall: float, seed: int = 0,
+                least_words: int = 1) -> Index:
     """Prepare items for searching; repetitions are added until edited copies are found at the rate ``recall``.
 
-    Raises ``ValueError`` if ``MOST_REPEATS`` repetitions do not reach it.
+    Items of fewer than ``least_words`` words are left out. Raises ``ValueError`` if
+    ``MOST_REPEATS`` repetitions do not reach that rate.
     """
     rng = np.random.default_rng(seed)
     found = find_words(pa.array([(t or "").lower() for t in texts], pa.string()))
     words = [found.hashes[a:b] for a, b in zip(found.first[:-1], found.first[1:])]
-    keep = [i for i, w in enumerate(words) if len(w) >= LEAST_WORDS]
+    keep = [i for i, w in enumerate(words) if len(w) >= max(1, least_words)]
     ids, words = [ids[i] for i in keep], [words[i] for i in keep]
-    pieces = [piece for i, w in enumerate(words) for piece in _pieces(i, w, edit_share)]
+    pieces = [piece for i, w in enumerate(words)
+              for piece in (_pieces if len(w) >= WALK_WORDS else _runs)(i, w, edit_share)]
     known = np.zeros(1 << KNOWN_BITS, dtype=bool)
-    groups, width = [], LEAST_WORDS
+    groups, width = list(_run_groups(pieces)), WALK_WORDS
     while any(len(p.words) >= width for p in pieces):
         above = max(width + 1, int(width * WIDTH_STEP))
         own = np.array([i for i, p in enumerate(pieces) if width <= len(p.words) < above], dtype=np.int64)
@@ -240,7 +262,7 @@ def _search_column(index: Index, text: Column) -> Column:
     return leaks(F.lower(text))
 
 
-def leaked_items(benchmark: DataFrame, text: Column, edit_share: float = 0.2, recall: float = 0.99,
+def leaked_items(benchmark: DataFrame, text: Column, edit_share: float = 0.2, recall: float = 0.99, least_words: int = 1,
                  id_column: str = "item_id", text_column: str = "text") -> Column:
     """The items of ``benchmark`` that a text leaks, as an array of ``(item_id, edits)``.
 
@@ -248,9 +270,12 @@ def leaked_items(benchmark: DataFrame, text: Column, edit_share: float = 0.2, re
     ``edit_share`` of its words; case, punctuation and line breaks do not count.
     Unedited passages are always found, and passages with the most edits at the
     rate ``recall`` at least. In scripts written without spaces, such as Chinese and
-    Thai, every letter counts as a word. Items of fewer than ``LEAST_WORDS`` words,
-    null and empty ones included, are not searched. Null and empty texts leak
-    nothing. Items with equal texts are all reported.
+    Thai, every letter counts as a word. Items of any length are searched, those of
+    fewer than ``WALK_WORDS`` words at the rate 1. Very short ones may be ordinary
+    phrases; a larger ``least_words`` leaves out items of fewer words. Null items and
+    those without words are in no text. Null and empty texts leak nothing, and an
+    empty benchmark is never leaked. Repeated rows and items with equal texts are all
+    reported. Only the id and text columns of ``benchmark`` are read.
 
     A benchmark is a small fixed set. It is read in blocks of ``ITEMS`` items, each
     of which becomes one bounded search function.
@@ -258,7 +283,7 @@ def leaked_items(benchmark: DataFrame, text: Column, edit_share: float = 0.2, re
     parts, ids, texts = [], [], []
 
     def close() -> None:
-        parts.append(_search_column(build_index(ids, texts, edit_share, recall), text))
+        parts.append(_search_column(build_index(ids, texts, edit_share, recall, least_words=least_words), text))
 
     for row in benchmark.select(id_column, text_column).toLocalIterator():
         ids.append(row[0])

@@ -67,3 +67,29 @@ def test_longest_snapshots_stay(spark):
     parts = format_conversations(turns, part_turns=2).where("conv_id = 3").orderBy("part").collect()
     assert "".join(r.text for r in parts) == text and len(parts) == 3
     assert format_conversations(turns.where("false")).collect() == []
+
+
+def maximal(logged):
+    """Conversations that no other one begins with; of equal ones the smallest id."""
+    return {i for i, own in logged.items()
+            if not any(other[:len(own)] == own and (len(other) > len(own) or k < i) for k, other in logged.items() if k != i)}
+
+
+def test_snapshots_equal_plain_python_whatever_the_turn_numbers(spark):
+    # Invented chat turns, numbered with gaps.
+    rng = random.Random(14)
+    talks = [[("user", rng.choice("ab")) for _ in range(12)] for _ in range(6)]
+    logged = {i: rng.choice(talks)[:rng.randrange(1, 13)] for i in range(60)}
+    rows = []
+    for i, talk in logged.items():
+        at = rng.randrange(5)
+        for role, text in talk:
+            rows.append((i, at, role, text))
+            at += rng.choice([1, 1, 3, 40])
+    turns = spark.createDataFrame(rows, "conv_id bigint, turn int, role string, text string")
+    found = format_conversations(turns, part_turns=4).collect()
+    assert {r.conv_id for r in found} == maximal(logged)
+    for i in maximal(logged):
+        parts = sorted((r.part, r.n_turns) for r in found if r.conv_id == i)
+        size = len(logged[i])
+        assert parts == [(k, min(4, size - 4 * k)) for k in range((size + 3) // 4)]

@@ -11,7 +11,8 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from newsbeat.llm.decontamination import build_index, drop_leaking, leaked_items, search
+from newsbeat.llm.decontamination import (
+    build_index, drop_leaking, edit_distance_within, find_words, leaked_items, search)
 from newsbeat.llm.fertility import judge
 from tests.llm.conftest import SCHEMA, prose
 
@@ -83,6 +84,27 @@ def test_long_edited_passages_are_found():
     assert [list(leaks) for leaks in found] == [*([i % 5] for i in range(60)), []]
 
 
+def test_items_of_every_length_are_found():
+    # Invented benchmark answers.
+    rng = random.Random(15)
+    items = [prose(rng, n).replace("\n", " ") for n in range(1, 9) for _ in range(20)]
+    texts = [f"{prose(rng, 9, 50)} {item}, {prose(rng, 9, 50)}" for item in items]
+    found = search(build_index(list(range(160)), items, edit_share=0.2, recall=0.99), pa.array([*texts, ""]))
+    assert all(found[i].get(i) == 0 for i in range(160)) and not found[160]
+    assert [i for i, w in enumerate(build_index([1, 2, 3], ["a", "a b c", None], 0.2, 0.99, least_words=3).words)] == [0]
+
+
+def test_short_items_equal_full_edit_distance():
+    rng = random.Random(16)
+    phrase = lambda n: " ".join(rng.choice("abcdefgh") for _ in range(n))
+    items, texts = [phrase(rng.randrange(1, 5)) for _ in range(60)], [phrase(rng.randrange(0, 9)) for _ in range(80)]
+    index = build_index(list(range(60)), items, edit_share=0.5, recall=0.99)
+    words = [find_words(pa.array([text])).hashes for text in texts]
+    expected = [{i for i, own in enumerate(index.words) if edit_distance_within(own, passage) <= len(own) // 2}
+                for passage in words]
+    assert [set(leaks) for leaks in search(index, pa.array(texts))] == expected
+
+
 def test_unreachable_rate_is_an_error():
     with pytest.raises(ValueError, match="found at the rate"):
         build_index([1], [prose(random.Random(13), 50)], edit_share=0.9, recall=0.99)
