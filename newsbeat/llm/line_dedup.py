@@ -1,9 +1,10 @@
 """Removal of lines that several documents share.
 
-Shared lines are looked up, not joined. The hashes of all lines found in more than
-one document are split into shards, and each shard gets a minimal perfect hash: a
-function that numbers its keys without gaps and without storing them. The numbers
-index compact arrays of fingerprints, counts and first documents. Lines travel to
+Shared lines are looked up, not joined. The hashes of all distinct lines are split
+into shards, and each shard gets a minimal perfect hash: a function that numbers its
+keys without gaps and without storing them. The numbers index compact arrays of
+fingerprints, document counts and first documents; the counts tell which lines are
+shared. Lines travel to
 their shard as hashes only, and probe its arrays there. A shard that a very common
 line makes too busy is copied, and its probes are dealt among the copies.
 """
@@ -85,8 +86,8 @@ def _build_shard(table: pa.Table) -> pa.Table:
         "firsts": [_column(table, "first")[order].tobytes()]})
 
 
-def _probe(lines: pa.Table, shards: pa.Table) -> pa.Table:
-    """The lines that the shard's arrays know from an earlier document."""
+def _probe(lines: pa.Table, shards: pa.Table, least_documents: int) -> pa.Table:
+    """The lines that, by the shard's arrays, are shared and stand in an earlier document."""
     dropped = np.zeros(len(lines), dtype=bool)
     if len(lines) and len(shards):
         shard = shards.to_pylist()[0]
@@ -96,7 +97,7 @@ def _probe(lines: pa.Table, shards: pa.Table) -> pa.Table:
             left -= int(np.count_nonzero(levels[-1]))
         at = places(_column(lines, "key", np.uint64), levels, np.frombuffer(shard["rest"], np.uint64), total)
         known = (at >= 0) & (np.frombuffer(shard["fingerprints"], np.int64)[at] == _column(lines, "fingerprint"))
-        shared = np.frombuffer(shard["counts"], np.int32)[at] > 1
+        shared = np.frombuffer(shard["counts"], np.int32)[at] >= least_documents
         dropped = known & shared & (np.frombuffer(shard["firsts"], np.int64)[at] != _column(lines, "doc"))
     return lines.select(["row_key", "line"]).filter(pa.array(dropped))
 
@@ -106,8 +107,9 @@ def line_key(line: Column) -> Column:
     return F.translate(F.btrim(line, F.lit(WHITE_SPACE)), UPPER, LOWER)
 
 
-def repeated_lines(docs: DataFrame, least_length: int = 10, group_lines: int = GROUP_LINES) -> DataFrame:
-    """``(row_key, lines)``: for each row of ``docs (doc_id, text)`` the places of lines that an earlier document has."""
+def repeated_lines(docs: DataFrame, least_length: int = 10, least_documents: int = 2,
+                   group_lines: int = GROUP_LINES) -> DataFrame:
+    """``(row_key, lines)``: for each row of ``docs (doc_id, text)`` the places of shared lines that an earlier document has."""
     text = F.coalesce("text", F.lit(""))
     key = line_key(F.col("value"))
     lines = (docs.select(row_key().alias("row_key"), F.coalesce("doc_id", F.lit(NO_ID)).alias("doc"),
@@ -117,19 +119,18 @@ def repeated_lines(docs: DataFrame, least_length: int = 10, group_lines: int = G
     lines = materialize(lines, "lines")
     n_shards = max(1, lines.count() // group_lines)
     lines = lines.withColumn("shard", F.pmod("fingerprint", F.lit(n_shards)).cast("int"))
-    shared = (lines.groupBy("shard", "key", "fingerprint")
-              .agg(F.min("doc").alias("first"), F.max("doc").alias("last"), F.count(F.lit(1)).alias("count"))
-              .where("first < last"))
-    busy = lines.groupBy("shard").agg(F.ceil(F.count(F.lit(1)) / (2 * group_lines)).cast("int").alias("copies"))
-    every = lines.sparkSession.range(n_shards).select(F.col("id").cast("int").alias("shard")).join(busy, "shard", "left")
-    copies = F.get(materialize(every.agg(F.array_sort(F.collect_list(F.struct("shard", F.coalesce("copies", F.lit(1))
-                                                                              .alias("n")))).alias("c")), "copies")
-                   .select("c.n").scalar(), F.col("shard"))
-    shards = materialize(shared.groupBy("shard").applyInArrow(_build_shard, SHARD), "shards")
-    shards = shards.withColumn("copy", F.explode(F.sequence(F.lit(0), copies - 1)))
-    dealt = lines.withColumn("copy", F.pmod(F.monotonically_increasing_id(), copies).cast("int"))
+    distinct = (lines.select("shard", "key", "fingerprint", "doc").distinct().groupBy("shard", "key", "fingerprint")
+                .agg(F.min("doc").alias("first"), F.count(F.lit(1)).alias("count")))
+    shards = materialize(distinct.groupBy("shard").applyInArrow(_build_shard, SHARD), "shards")
+    # Written first, so that Spark knows the size of this short list when it plans the joins.
+    busy = materialize(lines.groupBy("shard").agg(F.ceil(F.count(F.lit(1)) / (2 * group_lines)).cast("int").alias("copies"))
+                       .where("copies > 1"), "busy-shards")
+    copies = F.coalesce("copies", F.lit(1))
+    shards = shards.join(busy, "shard", "left").withColumn("copy", F.explode(F.sequence(F.lit(0), copies - 1))).drop("copies")
+    dealt = (lines.join(busy, "shard", "left")
+             .withColumn("copy", F.pmod(F.monotonically_increasing_id(), copies).cast("int")).drop("copies"))
     found = (dealt.groupBy("shard", "copy").cogroup(shards.groupBy("shard", "copy"))
-             .applyInArrow(_probe, "row_key bigint, line int"))
+             .applyInArrow(lambda own, shard: _probe(own, shard, least_documents), "row_key bigint, line int"))
     return found.groupBy("row_key").agg(F.collect_set("line").alias("lines"))
 
 
@@ -146,14 +147,14 @@ def _without_lines(texts: pa.Array, lines: pa.Array) -> pa.Array:
                                       ["text", "n_lines", "n_dropped"])
 
 
-def drop_repeated_lines(docs: DataFrame, least_length: int = 10, id_column: str = "doc_id",
+def drop_repeated_lines(docs: DataFrame, least_length: int = 10, least_documents: int = 2, id_column: str = "doc_id",
                         text_column: str = "text") -> DataFrame:
     """``docs`` with repeated lines removed from the text, and a struct ``lines`` with ``n_lines`` and ``n_dropped``.
 
     Lines are compared without white space at their ends and without regard to
-    the case of A-Z. One of at least ``least_length`` characters that more than
-    one document holds stays only in the document with the smallest id, in all
-    its places there. Other lines stay in order.
+    the case of A-Z. One of at least ``least_length`` characters that at least
+    ``least_documents`` documents hold stays only in the document with the smallest
+    id, in all its places there. Other lines stay in order. An empty table stays empty.
 
     A null text counts as an empty one, which has one empty line. Rows with the
     same id are one document; rows without an id count together as the last
@@ -161,7 +162,8 @@ def drop_repeated_lines(docs: DataFrame, least_length: int = 10, id_column: str
     before its name if it is taken.
     """
     key, result, places_column = free_name(docs, "line_row_key"), free_name(docs, "lines"), free_name(docs, "line_places")
-    dropped = repeated_lines(docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text")), least_length)
+    dropped = repeated_lines(docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text")),
+                             least_length, least_documents)
     dropped = dropped.select(F.col("row_key").alias(key), F.col("lines").alias(places_column))
     joined = docs.withColumn(key, row_key(id_column, text_column)).join(dropped, key, "left")
     without_lines = F.arrow_udf(_without_lines, "struct<text:string, n_lines:bigint, n_dropped:bigint>")

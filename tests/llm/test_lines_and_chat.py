@@ -46,6 +46,14 @@ def test_busy_shards_are_copied_without_loss(spark):
     assert len(found) == 399 and all(sorted(r.lines) == [0, 2] for r in found)
 
 
+def test_counts_decide_which_lines_are_shared(spark):
+    texts = {1: "found in three texts\nfound in two texts", 2: "found in three texts\nfound in two texts\nfound in two texts",
+             3: "found in three texts"}
+    docs = spark.createDataFrame([(i, t, "en", "a") for i, t in texts.items()], SCHEMA)
+    found = {r.doc_id: r.text for r in drop_repeated_lines(docs, least_documents=3).collect()}
+    assert found == {1: texts[1], 2: "found in two texts\nfound in two texts", 3: ""}
+
+
 def test_perfect_hash_numbers_keys_without_gaps():
     keys = np.frombuffer(hashlib.shake_256(b"keys").digest(8 * 5000), np.uint64)
     levels, rest = perfect_hash(keys)
