@@ -82,8 +82,8 @@ def absolute_url(href: Column, page_url: Column) -> Column:
             .otherwise(F.concat(origin, F.lit("/"), href)))
 
 
-def extract_next_links(pages: DataFrame) -> DataFrame:
-    """Absolute next-page URL from the second ``td.b`` cell of each search page."""
+def extract_next_links(pages: DataFrame, keep: tuple[str, ...] = ("page_id",)) -> DataFrame:
+    """Absolute next-page URL from the second ``td.b`` cell of each search page that has one."""
     cells = page_items(F.col("html"), PAGING_CELL, ("tr", "table"), PAGING_FIELDS)
-    with_cells = pages.select("page_id", "url", cells.alias("cells")).where(F.size("cells") >= 2)
-    return with_cells.select("page_id", absolute_url(F.col("cells")[1].href, F.col("url")).alias("next_url"))
+    with_cells = pages.select(*{*keep, "url"}, cells.alias("cells")).where(F.size("cells") >= 2)
+    return with_cells.select(*keep, absolute_url(F.col("cells")[1].href, F.col("url")).alias("next_url"))

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from newsbeat.operators import news, pages
+from newsbeat.operators import crawl, news, pages
 from newsbeat.plans import inputs
 from newsbeat.sinks.files import write_table
 
@@ -29,6 +30,16 @@ def extract_next_links(spark: SparkSession, data_dir: str) -> DataFrame:
     return pages.extract_next_links(inputs.fetched_pages(spark, data_dir, news.SEARCH))
 
 
+def resume_crawl(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Search pages that an interrupted crawl has to fetch next, with the stored pages that lead to each."""
+    fetched = inputs.fetched_pages(spark, data_dir, news.SEARCH)
+    page = ["url", "fetched_at", "page_id"]
+    # A page without a link still counts: fetched last, it ends its chain.
+    links = pages.extract_next_links(fetched, tuple(page)).unionByName(
+        fetched.select(*page, F.lit(None).cast("string").alias("next_url")))
+    return crawl.resume_points(crawl.latest_links(links))
+
+
 def take_until_stop_row(spark: SparkSession, data_dir: str) -> DataFrame:
     return news.stop_rows_union(_search(spark, data_dir), _archive(spark, data_dir))
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from newsbeat.operators import backtest, bayes, corpus, market, report, sentiment
+from newsbeat.operators import backtest, bayes, corpus, leads, market, report, sentiment
 from newsbeat.operators.partitioning import materialize
 from newsbeat.plans import inputs, news
 from newsbeat.plans.counts import TAB_COUNTS_CTE, TERM_COUNTS_CTE
@@ -34,6 +34,11 @@ def daily_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     return sentiment.daily_sentiment(inputs.unigram_counts(spark, data_dir), inputs.lexicon(spark, data_dir))
 
 
+def news_lead_lag(spark: SparkSession, data_dir: str, most_lag: int = 5) -> DataFrame:
+    """How each index's news sentiment goes along with every index's changes some index days earlier or later."""
+    return leads.lead_lag(daily_sentiment(spark, data_dir), inputs.index_days(spark, data_dir), most_lag)
+
+
 def sentiment_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     return sentiment.sentiment_shares(daily_sentiment(spark, data_dir))
 
@@ -336,6 +341,26 @@ NET_SENTIMENT_SQL = with_ctes(TERM_COUNTS_CTE, LEXICON_CTE, DAILY_CTE) + """
 SELECT symbol, news_date, CAST(floor(positive) - floor(negative) AS BIGINT) AS net FROM daily
 """
 
+NEWS_LEAD_LAG_SQL = with_ctes(TERM_COUNTS_CTE, LEXICON_CTE, DAILY_CTE, INDEX_DAYS_CTE) + """,
+placed AS (SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY trade_date) AS place FROM days),
+dated AS (
+  SELECT d.symbol AS news_symbol, p.symbol AS price_symbol, d.positive - d.negative AS net,
+         (SELECT min(q.place) FROM placed q WHERE q.symbol = p.symbol AND q.trade_date > d.news_date) AS place
+  FROM daily d JOIN placed p ON p.place = 1 AND p.trade_date <= d.news_date
+),
+nets AS (SELECT news_symbol, price_symbol, place, sum(net) AS net FROM dated WHERE place IS NOT NULL GROUP BY ALL),
+grid AS (
+  SELECT n.symbol AS news_symbol, p.symbol AS price_symbol, CAST(l.lag AS INTEGER) AS lag
+  FROM (SELECT DISTINCT symbol FROM daily) n, (SELECT DISTINCT symbol FROM days) p, range(-5, 6) l(lag)
+)
+SELECT news_symbol, price_symbol, lag, count(x.rise_or_down) AS days,
+       CASE WHEN min(n.net) FILTER (x.rise_or_down IS NOT NULL) < max(n.net) FILTER (x.rise_or_down IS NOT NULL)
+             AND min(x.rise_or_down) < max(x.rise_or_down) THEN corr(n.net, x.rise_or_down) END AS correlation
+FROM grid g LEFT JOIN nets n USING (news_symbol, price_symbol)
+LEFT JOIN placed x ON x.symbol = g.price_symbol AND x.place = n.place + g.lag
+GROUP BY ALL
+"""
+
 RECENT_SENTIMENT_SQL = with_ctes(TERM_COUNTS_CTE, LEXICON_CTE, DAILY_CTE) + """
 SELECT * FROM (
   SELECT symbol, news_date, positive, negative,

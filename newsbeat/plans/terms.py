@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from newsbeat.operators import bayes, corpus, features, market, selection
+from newsbeat.functions.text import letter_runs
+from newsbeat.operators import bayes, corpus, features, market, selection, word_sets
 from newsbeat.operators import counts as count_ops
 from newsbeat.operators.partitioning import materialize
 from newsbeat.plans import inputs
@@ -182,6 +183,24 @@ def term_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.term_vectors(t.days, features.index_vocabulary(t.vocabulary), t.cells)
 
 
+def mine_word_sets(spark: SparkSession, data_dir: str, min_share: float = 0.05, rate: float = SELECTION_RATE) -> DataFrame:
+    """Sentiment words that often stand in one article together, tested against the next day's move.
+
+    The sentiment lexicon is small and fixed, so it is looked up by a join that Spark may broadcast.
+    """
+    news = inputs.news_items(spark, data_dir).select("symbol", "news_date", "title", "summary")
+    labelled = market.align_asof(news, inputs.labels(spark, data_dir, rate)).where(F.col("label").isNotNull())
+    text = F.lower(F.concat_ws("\n", "title", "summary"))
+    words = materialize(labelled.select(F.monotonically_increasing_id().alias("article"), "label",
+                                        F.array_distinct(letter_runs(text)).alias("words")), "labelled-articles")
+    weighted = inputs.lexicon(spark, data_dir).where("weight <> 0").select(F.col("term").alias("word"))
+    found = (words.select("article", F.explode("words").alias("word")).join(weighted, "word")
+             .groupBy("article").agg(F.collect_list("word").alias("found")))
+    articles = words.select("article", "label").join(found, "article", "left")
+    none = F.array().cast("array<string>")
+    return word_sets.word_sets(articles.select("label", F.coalesce("found", none).alias("words")), min_share)
+
+
 def train_term_nb(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                   vocabulary: str = "all") -> DataFrame:
     """Term naive Bayes model as a table, one row per (symbol, class, vocabulary term)."""

@@ -36,6 +36,7 @@ CASES = {
     "sentiment_shares": (sentiment.sentiment_shares, sentiment.SENTIMENT_SHARES_SQL),
     "quantize_sentiment": (sentiment.quantize_sentiment, sentiment.QUANTIZE_SENTIMENT_SQL),
     "net_sentiment": (sentiment.net_sentiment, sentiment.NET_SENTIMENT_SQL),
+    "news_lead_lag": (sentiment.news_lead_lag, sentiment.NEWS_LEAD_LAG_SQL),
     "recent_sentiment": (sentiment.recent_sentiment, sentiment.RECENT_SENTIMENT_SQL),
     "join_lexicon": (sentiment.join_lexicon, sentiment.JOIN_LEXICON_SQL),
     "split_labelled_days": (sentiment.split_labelled_days, sentiment.SPLIT_LABELLED_DAYS_SQL),
