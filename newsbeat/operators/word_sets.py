@@ -11,6 +11,22 @@ from newsbeat.operators.market import DOWN, UNCHANGE, UP
 from newsbeat.operators.partitioning import materialize
 
 
+#: Words marked in one integer.
+MARKED = 63
+
+
+def _marks(n_words: int) -> list[str]:
+    return [f"marks_{k}" for k in range(n_words // MARKED + 1)]
+
+
+def _with_marks(words: DataFrame, places: DataFrame, n_words: int, *key: str) -> DataFrame:
+    """One row per ``key``: the sorted places of its words, and the same places as bits."""
+    bit = F.expr(f"shiftleft(1L, place % {MARKED})")
+    marks = [F.bit_or(F.when(F.floor(F.col("place") / MARKED) == k, bit).otherwise(F.lit(0))).alias(name)
+             for k, name in enumerate(_marks(n_words))]
+    return words.join(places, "word").groupBy(*key).agg(F.array_sort(F.collect_list("place")).alias("places"), *marks)
+
+
 def word_sets(articles: DataFrame, min_share: float = 0.05) -> DataFrame:
     """Sets of two or more words that at least ``min_share`` of all articles hold together, tested against the next move.
 
@@ -18,27 +34,37 @@ def word_sets(articles: DataFrame, min_share: float = 0.05) -> DataFrame:
     is the chi-square test of articles with and without the whole set against the three labels.
 
     Frequent sets come from FP-growth. Their articles are then counted by label: articles with the
-    same frequent words are merged first, and meet a set through its two smallest words.
+    same frequent words are merged first, and meet a set through its two rarest words.
     """
     articles = materialize(articles.select("words", "label"), "article-words")
     totals = {label: n for label, n in articles.groupBy("label").count().collect()}  # three labels at most
     total = sum(totals.values())
     # A little below the share, since the product with the number of articles may be rounded up; settled below.
-    frequent = FPGrowth(itemsCol="words", minSupport=max(min_share - 1e-9, 0.0)).fit(articles).freqItemsets
-    frequent = materialize(frequent.where(F.round(F.col("freq") - F.lit(min_share * total), 6) >= 0)
-                           .select(F.array_sort("items").alias("terms")), "frequent-words")
-    sets = frequent.where(F.size("terms") > 1).select("terms", F.col("terms")[0].alias("first"), F.col("terms")[1].alias("second"))
-
-    words = (articles.withColumn("article", F.monotonically_increasing_id()).select("article", "label", F.explode("words").alias("word"))
-             .join(frequent.where(F.size("terms") == 1).select(F.col("terms")[0].alias("word")), "word"))
-    merged = (words.groupBy("article", "label").agg(F.array_sort(F.collect_list("word")).alias("words"))
-              .groupBy("words", "label").agg(F.count(F.lit(1)).alias("n")))
-    pairs = F.flatten(F.transform("words", lambda a, i: F.transform(
-        F.slice("words", i + 2, F.size("words")), lambda b: F.struct(a.alias("first"), b.alias("second")))))
-    held = (merged.select("words", "label", "n", F.inline(pairs)).join(sets, ["first", "second"])
-            .where(F.size(F.array_except("terms", "words")) == 0))
+    tasks = int(articles.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    growth = FPGrowth(itemsCol="words", minSupport=max(min_share - 1e-9, 0.0), numPartitions=tasks)
+    found = growth.fit(articles).freqItemsets
+    frequent = materialize(found.where(F.round(F.col("freq") - F.lit(min_share * total), 6) >= 0)
+                           .select(F.monotonically_increasing_id().alias("set"), F.array_sort("items").alias("terms"), "freq"),
+                           "frequent-words")
+    # At most the mean number of words in an article, divided by the share.
+    single = [row.word for row in frequent.where(F.size("terms") == 1).select("freq", F.col("terms")[0].alias("word"))
+              .orderBy("freq", "word").collect()]
+    places = articles.sparkSession.createDataFrame(list(zip(single, range(len(single)))), "word string, place int")
+
+    sets = _with_marks(frequent.where(F.size("terms") > 1).select("set", F.explode("terms").alias("word")), places, len(single), "set")
+    sets = sets.select("set", F.col("places")[0].alias("first"), F.col("places")[1].alias("second"),
+                       *[F.col(name).alias(f"set_{name}") for name in _marks(len(single))])
+    numbered = articles.withColumn("article", F.monotonically_increasing_id())
+    words = numbered.select("article", "label", F.explode("words").alias("word"))
+    merged = (_with_marks(words, places, len(single), "article", "label")
+              .groupBy("places", "label", *_marks(len(single))).agg(F.count(F.lit(1)).alias("n")))
+    pairs = F.flatten(F.transform("places", lambda a, i: F.transform(
+        F.slice("places", i + 2, F.size("places")), lambda b: F.struct(a.alias("first"), b.alias("second")))))
+    held = merged.select("label", "n", *_marks(len(single)), F.inline(pairs)).join(sets, ["first", "second"])
+    for name in _marks(len(single)):
+        held = held.where(F.col(name).bitwiseAND(F.col(f"set_{name}")) == F.col(f"set_{name}"))
     of = lambda label: F.coalesce(F.sum(F.when(F.col("label") == label, F.col("n"))), F.lit(0)).alias(label)
-    counted = held.groupBy("terms").agg(F.sum("n").alias("articles"), of(UP), of(UNCHANGE), of(DOWN))
+    counted = held.groupBy("set").agg(F.sum("n").alias("articles"), of(UP), of(UNCHANGE), of(DOWN)).join(frequent, "set")
     chi2 = chi_square_3x2([(F.col(label), F.lit(totals.get(label, 0)) - F.col(label)) for label in (UP, UNCHANGE, DOWN)])
     return counted.select(F.array_join("terms", " ").alias("terms"), "articles", F.col(UP).alias("up"), F.col(UNCHANGE).alias("unchange"),
                           F.col(DOWN).alias("down"), chi_square_p_2df(chi2).alias("p_value"))

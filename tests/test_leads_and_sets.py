@@ -89,6 +89,15 @@ def test_word_sets_equal_counting_all_subsets(spark):
     assert word_sets(df.where("false"), 0.1).collect() == []
 
 
+def test_sets_of_many_words(spark):
+    # More frequent words than one integer can mark.
+    words = [f"w{i:03}" for i in range(150)]
+    articles = [([a, b, c], "UP") for a, b, c in zip(words, words[50:], words[100:])] * 2
+    df = spark.createDataFrame(articles, "words array<string>, label string")
+    found = {r.terms: r.articles for r in word_sets(df, 0.02).collect()}
+    assert found == {" ".join(part): 2 for a, _ in articles for k in (2, 3) for part in itertools.combinations(a, k)}
+
+
 def test_frequent_sets_of_stored_news(spark, data_root):
     found = {r.terms: r.articles for r in terms.mine_word_sets(spark, f"{data_root}/sf0.01", min_share=0.02).collect()}
     for terms_, n in found.items():
