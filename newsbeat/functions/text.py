@@ -11,10 +11,6 @@ ACCENTED_LETTERS = "àäíçõôéèóüăâ"
 # A maximal run of Unicode letters; digits, punctuation and spaces separate runs.
 LETTER_RUN = r"\p{L}+"
 
-# A maximal run of one character class: letters, white space, or anything else.
-# Every character of a string falls in exactly one such run.
-CLASS_RUN = r"\p{L}+|\s+|[^\p{L}\s]+"
-
 # CJK ideographs recognised as a leading character (U+4E00 to U+9FA5).
 CJK_FIRST = "^[一-龥]"
 ASCII_LETTER_FIRST = "^[A-Za-z]"
@@ -25,11 +21,6 @@ def letter_runs(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(LETTER_RUN), 0)
 
 
-def class_runs(text: Column) -> Column:
-    """Array of the maximal single-class runs (letters, white space, other) of ``text``."""
-    return F.regexp_extract_all(text, F.lit(CLASS_RUN), 0)
-
-
 def strip_accented(text: Column) -> Column:
     """Delete (not replace) every occurrence of the twelve accented letters."""
     return F.translate(text, ACCENTED_LETTERS, "")
@@ -43,11 +34,6 @@ def starts_with_ascii_letter(text: Column) -> Column:
     return text.rlike(ASCII_LETTER_FIRST)
 
 
-def starts_with_letter(text: Column) -> Column:
-    """Whether the first character is a letter of any script."""
-    return text.rlike(r"^\p{L}")
-
-
 def leading_script(text: Column) -> Column:
     """``cjk``, ``latin`` or ``other`` from the first character only."""
     return (F.when(starts_with_cjk(text), "cjk")

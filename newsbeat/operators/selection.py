@@ -1,13 +1,9 @@
 """Term selection: terms found in news, contingency tables, chi-square.
 
 Matching a vocabulary of terms against day texts by substring is a theta join, which
-Spark can only run as a nested loop. :func:`term_days` turns it into equi-joins by
-splitting texts and terms into maximal runs of one class: letters, white space, or
-anything else. A term of one run occurs where a text run of its class contains it. A
-longer term occurs exactly where its first run ends a text run, its last run begins
-one, and the runs between are the text's own. So it is enough to know which distinct
-text runs contain, end with or begin with which runs of terms, and to join those pairs
-to the text's runs and windows of neighbouring runs. No text travels with a candidate.
+Spark can only run as a nested loop. :func:`term_days` reads every text once beside a
+Bloom filter of all terms, and joins the parts that pass with the terms themselves. So
+only parts that are terms, and few others, are shuffled, and the join is exact.
 
 Pieces are article titles and summaries. A term holds no newline, so it occurs in a
 day's corpus text exactly when it occurs in one of that day's pieces.
@@ -15,53 +11,33 @@ day's corpus text exactly when it occurs in one of that day's pieces.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from newsbeat.functions import substrings
 from newsbeat.functions.stats import chi_square_3x2, chi_square_p_2df
-from newsbeat.functions.text import class_runs, starts_with_letter
 from newsbeat.operators.market import CLASSES, DOWN, UNCHANGE, UP
 from newsbeat.operators.partitioning import materialize
 
 
-def run_parts(runs: DataFrame, wanted: DataFrame, longest: int, where: str = "inside") -> DataFrame:
-    """``(run, part)``: the ``wanted (part)`` texts of at most ``longest`` characters in each distinct ``run``.
-
-    ``where`` asks for parts at the run's ``start`` or ``end`` only. The runs are dealt over
-    the cluster first, since a list that is small in bytes expands many-fold.
-    """
-    run, length = F.col("run"), F.length("run")
-    dealt = runs.repartition(runs.sparkSession.sparkContext.defaultParallelism)
-    if where == "start":
-        parts = F.transform(F.sequence(F.lit(1), F.least(length, F.lit(longest))), lambda n: F.substring(run, F.lit(1), n))
-    elif where == "end":
-        parts = F.transform(F.sequence(F.lit(1), F.least(length, F.lit(longest))), lambda n: F.substring(run, length - n + 1, n))
-    else:
-        dealt = dealt.select("run", F.explode(F.sequence(F.lit(1), length)).alias("at"))
-        parts = F.transform(F.sequence(F.lit(1), F.least(length - F.col("at") + 1, F.lit(longest))),
-                            lambda n: F.substring(run, F.col("at"), n))
-    return dealt.select("run", F.explode(parts).alias("part")).distinct().join(wanted.distinct(), "part").select("run", "part")
-
-
-def _windows(runs: Column, size: int, from_letters: bool) -> Column:
-    """All windows of ``size`` neighbouring runs, with whether a letter stands right before and after.
-
-    ``from_letters`` leaves out those that start with another run.
-    """
-    def letter_at(i):
-        return F.coalesce(starts_with_letter(F.get(runs, i)), F.lit(False))
-    places = F.when(F.size(runs) >= size, F.sequence(F.lit(0), F.size(runs) - size))
-    if from_letters:
-        places = F.filter(places, letter_at)
-    return F.transform(places, lambda i: F.struct(
-        F.get(runs, i).alias("first"), F.array_join(F.slice(runs, i + 2, max(size - 2, 0)), "").alias("middle"),
-        F.get(runs, i + size - 1).alias("last"), F.when(i > 0, letter_at(i - 1)).otherwise(False).alias("before"),
-        letter_at(i + size).alias("after")))
+def _term_filter(vocabulary: DataFrame, n_terms: int) -> np.ndarray:
+    """The Bloom filter of ``vocabulary (seed, term)``: about a word of 64 bits for each term, up to a bound."""
+    size = min(n_terms, substrings.MOST_WORDS)
 
+    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            place, bits = substrings.term_bits(batch["term"], batch["seed"].to_numpy(), size)
+            yield pa.RecordBatch.from_arrays([pa.array(place.astype(np.int32)), pa.array(bits.view(np.int64))], ["place", "bits"])
 
-def middle_of(runs: str) -> Column:
-    """The text between the first and the last run."""
-    return F.array_join(F.slice(runs, F.lit(2), F.greatest(F.size(runs) - 2, F.lit(0))), "")
+    marked = (vocabulary.select("seed", "term").mapInArrow(mark, "place int, bits bigint")
+              .groupBy("place").agg(F.bit_or("bits").alias("bits")).toArrow())
+    words = np.zeros(size, dtype=np.uint64)
+    words[marked["place"].to_numpy()] = marked["bits"].to_numpy().view(np.uint64)
+    return words
 
 
 def term_days(vocabulary: DataFrame, pieces: DataFrame) -> DataFrame:
@@ -72,44 +48,24 @@ def term_days(vocabulary: DataFrame, pieces: DataFrame) -> DataFrame:
     included, has no letter right before or after it. Empty terms never match.
     """
     vocab = materialize(vocabulary.where(F.length("term") > 0).select("symbol", "term").distinct()
-                        .withColumn("runs", class_runs(F.col("term"))).withColumn("size", F.size("runs")), "vocabulary")
-    # Few sizes: they grow with the longest term, not with the vocabulary.
-    sizes, longest, from_letters = vocab.agg(F.array_sort(F.collect_set("size")), F.max(F.array_max(F.transform("runs", F.length))),
-                                             F.bool_and(starts_with_letter(F.col("term")))).first()
-    if not sizes:
+                        .withColumn("seed", F.xxhash64("symbol")), "vocabulary")
+    # Few lengths: they grow with the longest term, not with the vocabulary.
+    n_terms, lengths = vocab.agg(F.count(F.lit(1)), F.collect_set(F.length("term"))).first()
+    if not n_terms:
         return vocab.select("symbol", "term", F.lit(None).cast("date").alias("news_date"), F.lit(False).alias("as_word"))
-    split = pieces.select("symbol", "news_date", class_runs(F.col("text")).alias("runs"))
-    by_size = F.array(*[F.struct(F.lit(size).alias("size"), _windows(F.col("runs"), size, from_letters).alias("all"))
-                         for size in sizes])
-    windows = materialize(split.select("symbol", "news_date", F.explode(by_size).alias("w"))
-                          .select("symbol", "news_date", "w.size", F.inline("w.all"))
-                          .join(vocab.select("size", middle_of("runs").alias("middle")).distinct(), ["size", "middle"], "left_semi")
-                          .distinct(), "run-windows")
-    one, many = windows.where("size = 1").withColumnRenamed("first", "run"), windows.where("size > 1")
-    single, longer = vocab.where("size = 1"), vocab.where("size > 1")
-
-    inside = run_parts(one.select("run").distinct(), single.select(F.col("term").alias("part")), longest)
-    # A run of letters is a word as a whole. In other runs, an occurrence must keep away from a letter at either end.
-    free = F.substring(F.col("run"), F.when(F.col("before"), 2).otherwise(1),
-                       F.length("run") - F.col("before").cast("int") - F.col("after").cast("int"))
-    plain = (one.join(inside.toDF("run", "term"), "run").join(single, ["symbol", "term"])
-             .select("symbol", "term", "news_date", F.when(starts_with_letter(F.col("term")), F.col("run") == F.col("term"))
-                     .otherwise(free.contains(F.col("term"))).alias("as_word")))
-
-    edges = longer.select("symbol", "term", "size", F.get("runs", 0).alias("term_first"), F.get("runs", F.col("size") - 1).alias("term_last"),
-                          middle_of("runs").alias("middle"))
-    ends = run_parts(many.select(F.col("first").alias("run")).distinct(), edges.select(F.col("term_first").alias("part")), longest, "end")
-    begins = run_parts(many.select(F.col("last").alias("run")).distinct(), edges.select(F.col("term_last").alias("part")), longest, "start")
-    found = (many.join(ends.toDF("first", "term_first"), "first").join(begins.toDF("last", "term_last"), "last")
-             .join(edges, ["symbol", "size", "middle", "term_first", "term_last"]))
-
-    def clear(edge: str, run: str, letter: str) -> Column:
-        whole = F.col(edge) == F.col(run)
-        return F.when(starts_with_letter(F.col(edge)), whole).otherwise(~(whole & F.col(letter)))
-
-    several = found.select("symbol", "term", "news_date",
-                           (clear("term_first", "first", "before") & clear("term_last", "last", "after")).alias("as_word"))
-    return plain.unionByName(several).groupBy("symbol", "term", "news_date").agg(F.max("as_word").alias("as_word"))
+    lengths, words = set(lengths), vocab.sparkSession.sparkContext.broadcast(_term_filter(vocab, n_terms))
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for found in substrings.possible_terms(batch["text"], batch["seed"].to_numpy(), lengths, words.value):
+                of, term, as_word = map(pa.array, zip(*found))
+                yield pa.RecordBatch.from_arrays([batch["symbol"].take(of), term, batch["news_date"].take(of), as_word],
+                                                 ["symbol", "term", "news_date", "as_word"])
+
+    possible = (pieces.where(F.col("text").isNotNull()).select("symbol", "news_date", "text", F.xxhash64("symbol").alias("seed"))
+                .mapInArrow(find, "symbol string, term string, news_date date, as_word boolean"))
+    return (possible.groupBy("symbol", "term", "news_date").agg(F.max("as_word").alias("as_word"))
+            .join(vocab, ["symbol", "term"], "left_semi"))
 
 
 def match_terms(vocabulary: DataFrame, pieces: DataFrame) -> DataFrame:

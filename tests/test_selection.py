@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import random
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from newsbeat.operators import selection
 from newsbeat.operators.corpus import article_pieces
 from newsbeat.plans import terms
+from newsbeat.session import ensure_checkpoint_dir
 from tests.conftest import d
 from tests.test_market import index_rows
 
@@ -102,6 +104,21 @@ def folder(make_tables):
     return make_tables(index_days=index_rows(), news_items=news, count_lines=counts, pvalue_lines=pvalues)
 
 
+def test_texts_without_terms_write_nothing(spark):
+    rng = random.Random(5)
+    # Made-up words; no two neighbours are the wanted ones.
+    texts = [("S", d("2014-09-01"), " ".join("".join(rng.choices("abcdefgh", k=7)) for _ in range(40))) for _ in range(1000)]
+    pieces = spark.createDataFrame(texts, "symbol string, news_date date, text string")
+    vocab = spark.createDataFrame([("S", "stock market"), ("S", "gain")], "symbol string, term string")
+    folder = Path(ensure_checkpoint_dir(spark).removeprefix("file:"))
+
+    def written():
+        return sum(file.stat().st_size for file in folder.rglob("*.parquet"))
+    before = written()
+    assert selection.term_days(vocab, pieces).count() == 0
+    assert written() - before < 20_000
+
+
 def test_contingency_of_gain(spark, folder):
     rows = terms.term_contingency(spark, folder).where(F.col("term") == "gain").collect()
     cells = {r["label"]: (r["present"], r["absent"]) for r in rows}
