@@ -6,13 +6,16 @@ import itertools
 import math
 import random
 from collections import Counter
+from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from newsbeat.operators.crawl import latest_links, resume_points
 from newsbeat.operators.leads import lead_lag
 from newsbeat.operators.word_sets import word_sets
 from newsbeat.plans import news, terms
+from newsbeat.session import ensure_checkpoint_dir
 from tests.conftest import d, ts
 
 
@@ -98,6 +101,16 @@ def test_sets_of_many_words(spark):
     assert found == {" ".join(part): 2 for a, _ in articles for k in (2, 3) for part in itertools.combinations(a, k)}
 
 
+def test_articles_are_counted_as_bits(spark):
+    # Made-up articles. What is written for them takes a bit for each word, not a row.
+    df = spark.range(0, 20_000, 1, 2).select(F.expr("filter(array('a', 'b', 'c'), (w, i) -> id % (i + 2) = 0)").alias("words"), F.lit("UP").alias("label"))
+    folder = Path(ensure_checkpoint_dir(spark).removeprefix("file:"))
+    before = set(folder.iterdir())
+    assert {r.terms: r.articles for r in word_sets(df, 0.05).collect()} == {"a b": 3334, "a c": 5000, "b c": 1667, "a b c": 1667}
+    (marks,) = [path for path in set(folder.iterdir()) - before if "article-marks" in path.name]
+    assert spark.read.parquet(str(marks)).count() == 2
+
+
 def test_frequent_sets_of_stored_news(spark, data_root):
     found = {r.terms: r.articles for r in terms.mine_word_sets(spark, f"{data_root}/sf0.01", min_share=0.02).collect()}
     for terms_, n in found.items():
