@@ -49,9 +49,12 @@ def count_ngrams(news: DataFrame) -> DataFrame:
 
     Title and summary are tokenised separately into lower-case letter runs;
     bigrams join adjacent tokens with one space and never cross a title,
-    summary or article. Counting is a partial-then-final aggregation.
+    summary or article. Articles are shuffled by index and day before they are cut into
+    grams, which take many times their space, so that each day is counted where it lies.
     """
-    pieces = article_pieces(news).withColumn("toks", letter_runs(F.col("text")))
+    # A fixed number, since the shuffled texts are small beside the work on them.
+    tasks = int(news.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    pieces = article_pieces(news.repartition(tasks, "symbol", "news_date")).withColumn("toks", letter_runs(F.col("text")))
     n = F.size("toks")
     pairs = F.zip_with(F.slice("toks", 1, F.greatest(n - 1, F.lit(0))),
                        F.slice("toks", 2, F.greatest(n - 1, F.lit(0))),

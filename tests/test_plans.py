@@ -26,3 +26,9 @@ def test_flagship_scans_only_needed_columns(spark, data_root):
     # The count lines' line numbers and the fetch tables are never read.
     assert "line_no" not in text
     assert "fetched_pages" not in text and "news_items" not in text
+
+
+def test_articles_are_shuffled_before_they_become_ngrams(spark, data_root):
+    # A plan is printed from its last step to its first.
+    text = plan_text(terms.count_ngrams(spark, f"{data_root}/sf0.001"))
+    assert "Exchange" not in text[:text.index("Generate explode(concat")]
