@@ -5,6 +5,10 @@ Spark can only run as a nested loop. :func:`term_days` reads every text once bes
 Bloom filter of all terms, and joins the parts that pass with the terms themselves. So
 only parts that are terms, and few others, are shuffled, and the join is exact.
 
+A frequent term is found on most days, so a row for each day would take more space than
+the texts. Texts are therefore gathered by index and day first, and what is found is
+shuffled as one row for a term and ``SPAN`` days, with a bit for each day.
+
 Pieces are article titles and summaries. A term holds no newline, so it occurs in a
 day's corpus text exactly when it occurs in one of that day's pieces.
 """
@@ -15,13 +19,19 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newsbeat.functions import substrings
 from newsbeat.functions.stats import chi_square_3x2, chi_square_p_2df
 from newsbeat.operators.market import CLASSES, DOWN, UNCHANGE, UP
-from newsbeat.operators.partitioning import materialize
+from newsbeat.operators.partitioning import bounded_broadcast
+
+#: Days that share a row while they are shuffled: the bits of a bigint.
+SPAN = 64
+
+#: Rows that a task gathers before it passes them on.
+_GATHERED = 1 << 19
 
 
 def _term_filter(vocabulary: DataFrame, n_terms: int) -> np.ndarray:
@@ -40,32 +50,57 @@ def _term_filter(vocabulary: DataFrame, n_terms: int) -> np.ndarray:
     return words
 
 
+def _as_rows(gathered: dict[tuple[str, str, int | None], int]) -> pa.RecordBatch:
+    """Rows of ``(symbol, term, span)`` and their bits: those of all days, and above them those of days with the word."""
+    symbols, terms, spans = zip(*gathered)
+    bits = [np.array(part, dtype=np.uint64).view(np.int64) for part in zip(*[(b & (1 << SPAN) - 1, b >> SPAN) for b in gathered.values()])]
+    return pa.RecordBatch.from_arrays([pa.array(symbols, pa.string()), pa.array(terms, pa.string()), pa.array(spans, pa.int32()), *map(pa.array, bits)],
+                                      ["symbol", "term", "span", "days", "word_days"])
+
+
 def term_days(vocabulary: DataFrame, pieces: DataFrame) -> DataFrame:
     """Distinct ``(symbol, term, news_date)`` where a piece of that day contains the term, and whether ``as_word``.
 
-    ``vocabulary``: ``symbol, term``. ``pieces``: ``symbol, news_date, text``, already normalised, e.g.
-    lower-cased. A term is there as a word if at least one occurrence, overlapping ones
-    included, has no letter right before or after it. Empty terms never match.
+    ``vocabulary``: ``symbol, term``, best a stored table, since it is read several times.
+    ``pieces``: ``symbol, news_date, text``, already normalised, e.g. lower-cased. A term is
+    there as a word if at least one occurrence, overlapping ones included, has no letter
+    right before or after it. Empty terms never match. The rows of a term lie in one partition.
     """
-    vocab = materialize(vocabulary.where(F.length("term") > 0).select("symbol", "term").distinct()
-                        .withColumn("seed", F.xxhash64("symbol")), "vocabulary")
+    spark = vocabulary.sparkSession
+    vocab = vocabulary.where(F.length("term") > 0).select("symbol", "term", F.xxhash64("symbol").alias("seed"))
     # Few lengths: they grow with the longest term, not with the vocabulary.
     n_terms, lengths = vocab.agg(F.count(F.lit(1)), F.collect_set(F.length("term"))).first()
     if not n_terms:
         return vocab.select("symbol", "term", F.lit(None).cast("date").alias("news_date"), F.lit(False).alias("as_word"))
-    lengths, words = set(lengths), vocab.sparkSession.sparkContext.broadcast(_term_filter(vocab, n_terms))
+    lengths, words = set(lengths), spark.sparkContext.broadcast(_term_filter(vocab, n_terms))
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        gathered: dict[tuple[str, str, int | None], int] = {}
         for batch in batches:
+            symbols = batch["symbol"].to_pylist()
+            days = [(None, 1) if day is None else (day // SPAN, 1 << day % SPAN) for day in batch["news_date"].cast(pa.int32()).to_pylist()]
             for found in substrings.possible_terms(batch["text"], batch["seed"].to_numpy(), lengths, words.value):
-                of, term, as_word = map(pa.array, zip(*found))
-                yield pa.RecordBatch.from_arrays([batch["symbol"].take(of), term, batch["news_date"].take(of), as_word],
-                                                 ["symbol", "term", "news_date", "as_word"])
-
-    possible = (pieces.where(F.col("text").isNotNull()).select("symbol", "news_date", "text", F.xxhash64("symbol").alias("seed"))
-                .mapInArrow(find, "symbol string, term string, news_date date, as_word boolean"))
-    return (possible.groupBy("symbol", "term", "news_date").agg(F.max("as_word").alias("as_word"))
-            .join(vocab, ["symbol", "term"], "left_semi"))
+                for of, term, as_word in found:
+                    span, bit = days[of]
+                    key = symbols[of], term, span
+                    gathered[key] = gathered.get(key, 0) | (bit | bit << SPAN if as_word else bit)
+                if len(gathered) > _GATHERED:
+                    yield _as_rows(gathered)
+                    gathered = {}
+        if gathered:
+            yield _as_rows(gathered)
+
+    # A fixed number of tasks, since the texts are small beside the work on them. A day with very many texts may be split.
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    near = (pieces.where(F.col("text").isNotNull()).select("symbol", "news_date", "text", F.xxhash64("symbol").alias("seed"))
+            .repartitionByRange(tasks, "symbol", "news_date", F.xxhash64("text")))
+    spans = (near.mapInArrow(find, "symbol string, term string, span int, days bigint, word_days bigint")
+             .repartition("symbol", "term").join(vocab, ["symbol", "term"], "left_semi")
+             .groupBy("symbol", "term", "span").agg(F.bit_or("days").alias("days"), F.bit_or("word_days").alias("word_days")))
+    places = F.array(*[F.lit(place) for place in range(SPAN)])
+    return (spans.select("*", F.explode(F.filter(places, lambda place: F.getbit("days", place) == 1)).alias("place"))
+            .select("symbol", "term", F.date_from_unix_date(F.col("span") * SPAN + F.col("place")).alias("news_date"),
+                    (F.getbit("word_days", F.col("place")) == 1).alias("as_word")))
 
 
 def match_terms(vocabulary: DataFrame, pieces: DataFrame) -> DataFrame:
@@ -73,6 +108,24 @@ def match_terms(vocabulary: DataFrame, pieces: DataFrame) -> DataFrame:
     return term_days(vocabulary, pieces).select("symbol", "term", "news_date")
 
 
+def class_presence(vocabulary: DataFrame, matches: DataFrame, exact_labels: DataFrame, totals: DataFrame,
+                   rules: dict[str, str]) -> DataFrame:
+    """One row per (symbol, term): days with the term by each rule, and the class totals.
+
+    ``rules`` names conditions on rows of ``matches``. For each there are ``<rule>_days``, all
+    days that meet it, and ``<rule>_<class>``, those of a class, beside ``total_<class>``.
+    The other inputs are those of :func:`term_contingency`.
+    """
+    counts = [F.count_if(met if c is None else met & (F.col("label") == c)).alias(f"{rule}_{c or 'days'}")
+              for rule, met in ((rule, F.expr(condition)) for rule, condition in rules.items()) for c in (None, *CLASSES)]
+    # Both have few rows for each index, and the matches stay where they are.
+    present = matches.join(bounded_broadcast(exact_labels), ["symbol", "news_date"], "left").groupBy("symbol", "term").agg(*counts)
+    tot = bounded_broadcast(totals.groupBy("symbol").pivot("label", list(CLASSES)).agg(F.first("days")))
+    wide = vocabulary.select("symbol", "term").distinct().join(present, ["symbol", "term"], "left").join(tot, "symbol", "left")
+    return wide.select("symbol", "term", *[F.coalesce(name, F.lit(0)).alias(name) for name in present.columns[2:]],
+                       *[F.coalesce(c, F.lit(0)).alias(f"total_{c}") for c in CLASSES])
+
+
 def term_contingency(vocabulary: DataFrame, matches: DataFrame, exact_labels: DataFrame,
                      totals: DataFrame) -> DataFrame:
     """Days with and without each term per class, three rows per (symbol, term).
@@ -82,22 +135,19 @@ def term_contingency(vocabulary: DataFrame, matches: DataFrame, exact_labels: Da
     days are never present). ``totals``: ``symbol, label, days``.
     absent = class total - present.
     """
-    present = (matches.join(exact_labels, ["symbol", "news_date"])
-               .groupBy("symbol", "term")
-               .agg(*[F.count_if(F.col("label") == c).alias(f"p_{c}") for c in CLASSES]))
-    tot = totals.groupBy("symbol").pivot("label", list(CLASSES)).agg(F.first("days"))
-    wide = (vocabulary.select("symbol", "term").distinct()
-            .join(present, ["symbol", "term"], "left")
-            .join(tot, "symbol", "left"))
-    rows = F.array(*[F.struct(F.lit(c).alias("label"),
-                              F.coalesce(F.col(f"p_{c}"), F.lit(0)).cast("bigint").alias("present"),
-                              (F.coalesce(F.col(c), F.lit(0)) - F.coalesce(F.col(f"p_{c}"), F.lit(0)))
-                              .cast("bigint").alias("absent"))
-                     for c in CLASSES])
+    wide = class_presence(vocabulary, matches, exact_labels, totals, {"present": "true"})
+    rows = F.array(*[F.struct(F.lit(c).alias("label"), F.col(f"present_{c}").alias("present"),
+                              (F.col(f"total_{c}") - F.col(f"present_{c}")).alias("absent")) for c in CLASSES])
     return (wide.select("symbol", "term", F.explode(rows).alias("r"))
             .select("symbol", "term", "r.label", "r.present", "r.absent"))
 
 
+def presence_p_value(rule: str) -> Column:
+    """The p-value of a rule of :func:`class_presence`, as :func:`term_chi_square` gives it."""
+    return chi_square_p_2df(chi_square_3x2([(F.col(f"{rule}_{c}"), F.col(f"total_{c}") - F.col(f"{rule}_{c}"))
+                                            for c in (UP, UNCHANGE, DOWN)]))
+
+
 def term_chi_square(contingency: DataFrame) -> DataFrame:
     """Chi-square statistic and p-value of each term's 3x2 table (zero cells floored to 1)."""
     wide = (contingency.groupBy("symbol", "term")

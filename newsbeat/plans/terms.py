@@ -53,7 +53,7 @@ def _vocabulary(spark, data_dir):
 def match_terms_in_news(spark: SparkSession, data_dir: str) -> DataFrame:
     """(symbol, term, news_date) where an n-gram term occurs in that day's lower-cased news."""
     pieces = corpus.article_pieces(inputs.news_items(spark, data_dir))
-    return selection.match_terms(_vocabulary(spark, data_dir), pieces)
+    return selection.match_terms(materialize(_vocabulary(spark, data_dir), "vocabulary"), pieces)
 
 
 def term_contingency(spark: SparkSession, data_dir: str, rate: float = SELECTION_RATE,
@@ -65,8 +65,8 @@ def term_contingency(spark: SparkSession, data_dir: str, rate: float = SELECTION
     ``alignment="asof"`` uses as-of labels for presence too.
     """
     labels = inputs.labels(spark, data_dir, rate)
-    days = inputs.news_days(spark, data_dir)
-    vocab = _vocabulary(spark, data_dir)
+    days = materialize(inputs.news_days(spark, data_dir), "news-days")
+    vocab = materialize(_vocabulary(spark, data_dir), "vocabulary")
     pieces = corpus.article_pieces(inputs.news_items(spark, data_dir))
     matches = selection.match_terms(vocab, pieces)
     if alignment == "asof":

@@ -32,3 +32,23 @@ def test_articles_are_shuffled_before_they_become_ngrams(spark, data_root):
     # A plan is printed from its last step to its first.
     text = plan_text(terms.count_ngrams(spark, f"{data_root}/sf0.001"))
     assert "Exchange" not in text[:text.index("Generate explode(concat")]
+
+
+def steps_above(text: str, step: str) -> list[str]:
+    """The lines of the plan's steps that the rows of ``step`` pass afterwards."""
+    lines, above = text.splitlines(), []
+    at = next(i for i, line in enumerate(lines) if step in line)
+    depth = lambda line: len(line) - len(line.lstrip(" :+-*("))
+    last = depth(lines[at])
+    for line in reversed(lines[:at]):
+        if depth(line) < last:
+            above.append(line)
+            last = depth(line)
+    return above
+
+
+@pytest.mark.parametrize("job", [terms.match_terms_in_news, terms.term_contingency, terms.term_chi_square,
+                                 terms.term_selection])
+def test_days_of_a_term_get_rows_only_where_they_are_counted(spark, data_root, job):
+    above = steps_above(plan_text(job(spark, f"{data_root}/sf0.001")), "Generate explode(filter")
+    assert not [line for line in above if "Exchange hashpartitioning" in line]
