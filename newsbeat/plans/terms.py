@@ -102,22 +102,14 @@ def compare_word_matching(spark: SparkSession, data_dir: str, rate: float = SELE
     above ``alpha``, so that the choice of rule decides the term's selection.
     """
     labels = inputs.labels(spark, data_dir, rate)
-    days = inputs.news_days(spark, data_dir)
+    days = materialize(inputs.news_days(spark, data_dir), "news-days")
     vocab = materialize(_vocabulary(spark, data_dir), "vocabulary")
-    found = materialize(selection.term_days(vocab, corpus.article_pieces(inputs.news_items(spark, data_dir))), "term-days")
-    exact = market.align_exact(days, labels)
-    totals = market.class_day_totals(days, labels)
-
-    def tested(matches: DataFrame, name: str) -> DataFrame:
-        return selection.term_chi_square(selection.term_contingency(vocab, matches, exact, totals)).select(
-            "symbol", "term", F.col("p_value").alias(name))
-
-    counted = found.groupBy("symbol", "term").agg(F.count(F.lit(1)).alias("substring_days"), F.count_if("as_word").alias("word_days"))
-    return (tested(found, "p_substring").join(tested(found.where("as_word"), "p_word"), ["symbol", "term"])
-            .join(counted, ["symbol", "term"], "left")
-            .select("symbol", "term", F.coalesce("substring_days", F.lit(0)).alias("substring_days"),
-                    F.coalesce("word_days", F.lit(0)).alias("word_days"), "p_substring", "p_word",
-                    ((F.col("p_substring") > alpha) != (F.col("p_word") > alpha)).alias("changed")))
+    found = selection.term_days(vocab, corpus.article_pieces(inputs.news_items(spark, data_dir)))
+    tested = selection.class_presence(vocab, found, market.align_exact(days, labels), market.class_day_totals(days, labels),
+                                      {"substring": "true", "word": "as_word"})
+    return (tested.select("symbol", "term", "substring_days", "word_days", selection.presence_p_value("substring").alias("p_substring"),
+                          selection.presence_p_value("word").alias("p_word"))
+            .withColumn("changed", (F.col("p_substring") > alpha) != (F.col("p_word") > alpha)))
 
 
 def drop_escaped_terms(spark: SparkSession, data_dir: str) -> DataFrame:

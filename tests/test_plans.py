@@ -48,7 +48,7 @@ def steps_above(text: str, step: str) -> list[str]:
 
 
 @pytest.mark.parametrize("job", [terms.match_terms_in_news, terms.term_contingency, terms.term_chi_square,
-                                 terms.term_selection])
+                                 terms.term_selection, terms.compare_word_matching])
 def test_days_of_a_term_get_rows_only_where_they_are_counted(spark, data_root, job):
     above = steps_above(plan_text(job(spark, f"{data_root}/sf0.001")), "Generate explode(filter")
     assert not [line for line in above if "Exchange hashpartitioning" in line]
