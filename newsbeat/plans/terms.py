@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from newsbeat.functions.text import letter_runs
 from newsbeat.operators import bayes, corpus, features, market, selection, word_sets
 from newsbeat.operators import counts as count_ops
-from newsbeat.operators.partitioning import materialize
+from newsbeat.operators.partitioning import bounded_broadcast, materialize
 from newsbeat.plans import inputs
 from newsbeat.plans.counts import PVALUES_CTE, TERM_COUNTS_CTE
 from newsbeat.plans.market import asof_cte, labels_cte
@@ -231,15 +231,19 @@ def forecast_from_terms(spark: SparkSession, data_dir: str, out_dir: str | None
     cells = materialize(t.cells, "term-cells")
     days = materialize(market.align_asof(cells.select("symbol", "news_date").distinct(), inputs.labels(spark, data_dir, rate)),
                        "term-days")
-    write_table(bayes.train_term_nb(days.where("label IS NOT NULL"), cells, t.vocabulary), f"{out_dir}/model")
+    # The scores hold each term once.
+    write_table(bayes.train_term_nb(days.where("label IS NOT NULL"), cells, scores.select("symbol", "term")), f"{out_dir}/model")
     model = spark.read.parquet(f"{out_dir}/model")
     by_symbol = days.groupBy("symbol").agg(F.count("label").alias("training_days"),
                                            F.max(F.when(F.col("label").isNull(), F.col("news_date"))).alias("news_date"))
-    predicted = bayes.predict_terms(model, by_symbol.where("news_date IS NOT NULL").select("symbol", "news_date"), cells)
-    size = lambda terms, name: terms.groupBy("symbol").agg(F.count(F.lit(1)).alias(name))
-    return (size(t.vocabulary, "vocabulary").join(size(t.selected, "selected"), "symbol", "left")
-            .join(by_symbol, "symbol", "left").join(predicted, ["symbol", "news_date"], "left")
-            .select("symbol", "vocabulary", F.coalesce("selected", F.lit(0)).alias("selected"),
+    open_days = by_symbol.where("news_date IS NOT NULL").select("symbol", "news_date")
+    open_cells = cells.join(F.broadcast(open_days), ["symbol", "news_date"], "left_semi")
+    # One day's terms of each index: few, so the model is not shuffled for them.
+    asked = bounded_broadcast(open_cells.select("symbol", "term").distinct())
+    predicted = bayes.predict_terms(model.join(asked, ["symbol", "term"], "left_semi"), open_days, open_cells)
+    sizes = saved.groupBy("symbol").agg(F.count(F.lit(1)).alias("vocabulary"), F.count_if(F.col("p_value") > alpha).alias("selected"))
+    return (sizes.join(by_symbol, "symbol", "left").join(predicted, ["symbol", "news_date"], "left")
+            .select("symbol", "vocabulary", "selected",
                     F.coalesce("training_days", F.lit(0)).alias("training_days"), "news_date", "predicted"))
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from newsbeat.plans import sentiment, terms, quotes, counts
@@ -52,3 +54,7 @@ def steps_above(text: str, step: str) -> list[str]:
 def test_days_of_a_term_get_rows_only_where_they_are_counted(spark, data_root, job):
     above = steps_above(plan_text(job(spark, f"{data_root}/sf0.001")), "Generate explode(filter")
     assert not [line for line in above if "Exchange hashpartitioning" in line]
+
+
+def test_term_model_rows_are_not_shuffled_for_each_class(spark, data_root):
+    assert not re.search(r"hashpartitioning\(symbol#\d+, label#\d+, term#\d+", plan_text(terms.train_term_nb(spark, f"{data_root}/sf0.001")))
