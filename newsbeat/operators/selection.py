@@ -7,7 +7,8 @@ only parts that are terms, and few others, are shuffled, and the join is exact.
 
 A frequent term is found on most days, so a row for each day would take more space than
 the texts. Texts are therefore gathered by index and day first, and what is found is
-shuffled as one row for a term and ``SPAN`` days, with a bit for each day.
+shuffled as one row for a term and ``SPAN`` days, with a bit for each day. The texts are
+most of what is shuffled, so they travel in packs, sorted and compressed together.
 
 Pieces are article titles and summaries. A term holds no newline, so it occurs in a
 day's corpus text exactly when it occurs in one of that day's pieces.
@@ -33,6 +34,9 @@ SPAN = 64
 #: Rows that a task gathers before it passes them on.
 _GATHERED = 1 << 19
 
+#: Bytes of texts that a task sorts together, and the texts of a pack.
+_SORTED, _PACKED = 1 << 25, 256
+
 
 def _term_filter(vocabulary: DataFrame, n_terms: int) -> np.ndarray:
     """The Bloom filter of ``vocabulary (seed, term)``: about a word of 64 bits for each term, up to a bound."""
@@ -58,6 +62,41 @@ def _as_rows(gathered: dict[tuple[str, str, int | None], int]) -> pa.RecordBatch
                                       ["symbol", "term", "span", "days", "word_days"])
 
 
+def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Packs of rows that are near each other by index and day, with the index and day of the first one."""
+    options = pa.ipc.IpcWriteOptions(compression="zstd")
+
+    def packs(held: list[pa.RecordBatch]) -> pa.RecordBatch:
+        rows = pa.Table.from_batches(held).sort_by([("symbol", "ascending"), ("news_date", "ascending")]).combine_chunks()
+        packed = []
+        for start in range(0, len(rows), _PACKED):
+            sink = pa.BufferOutputStream()
+            with pa.ipc.new_stream(sink, rows.schema, options=options) as stream:
+                stream.write_table(rows.slice(start, _PACKED))
+            packed.append(sink.getvalue().to_pybytes())
+        first = rows.take(np.arange(0, len(rows), _PACKED)).combine_chunks()
+        return pa.RecordBatch.from_arrays([*(first[name].combine_chunks() for name in ("symbol", "news_date")), pa.array(packed, pa.binary())],
+                                          ["symbol", "news_date", "pack"])
+
+    held, size = [], 0
+    for batch in batches:
+        if len(batch):
+            held.append(batch)
+            size += batch.nbytes
+        if size >= _SORTED:
+            yield packs(held)
+            held, size = [], 0
+    if held:
+        yield packs(held)
+
+
+def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows that :func:`_pack` put together, pack by pack."""
+    for batch in batches:
+        for pack in batch["pack"]:
+            yield from pa.ipc.open_stream(pack.as_buffer())
+
+
 def term_days(vocabulary: DataFrame, pieces: DataFrame) -> DataFrame:
     """Distinct ``(symbol, term, news_date)`` where a piece of that day contains the term, and whether ``as_word``.
 
@@ -76,7 +115,7 @@ def term_days(vocabulary: DataFrame, pieces: DataFrame) -> DataFrame:
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         gathered: dict[tuple[str, str, int | None], int] = {}
-        for batch in batches:
+        for batch in _unpack(batches):
             symbols = batch["symbol"].to_pylist()
             days = [(None, 1) if day is None else (day // SPAN, 1 << day % SPAN) for day in batch["news_date"].cast(pa.int32()).to_pylist()]
             for found in substrings.possible_terms(batch["text"], batch["seed"].to_numpy(), lengths, words.value):
@@ -93,7 +132,8 @@ def term_days(vocabulary: DataFrame, pieces: DataFrame) -> DataFrame:
     # A fixed number of tasks, since the texts are small beside the work on them. A day with very many texts may be split.
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     near = (pieces.where(F.col("text").isNotNull()).select("symbol", "news_date", "text", F.xxhash64("symbol").alias("seed"))
-            .repartitionByRange(tasks, "symbol", "news_date", F.xxhash64("text")))
+            .mapInArrow(_pack, "symbol string, news_date date, pack binary")
+            .repartitionByRange(tasks, "symbol", "news_date", F.xxhash64("pack")))
     spans = (near.mapInArrow(find, "symbol string, term string, span int, days bigint, word_days bigint")
              .repartition("symbol", "term").join(vocab, ["symbol", "term"], "left_semi")
              .groupBy("symbol", "term", "span").agg(F.bit_or("days").alias("days"), F.bit_or("word_days").alias("word_days")))

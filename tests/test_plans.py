@@ -56,5 +56,11 @@ def test_days_of_a_term_get_rows_only_where_they_are_counted(spark, data_root, j
     assert not [line for line in above if "Exchange hashpartitioning" in line]
 
 
+@pytest.mark.parametrize("job", [terms.term_chi_square, terms.term_contingency])
+def test_news_texts_are_shuffled_in_packs(spark, data_root, job):
+    shuffles = re.findall(r"Exchange rangepartitioning\(.*\n.*", plan_text(job(spark, f"{data_root}/sf0.001")))
+    assert shuffles and all("MapInArrow" in step and "pack#" in step for step in shuffles)
+
+
 def test_term_model_rows_are_not_shuffled_for_each_class(spark, data_root):
     assert not re.search(r"hashpartitioning\(symbol#\d+, label#\d+, term#\d+", plan_text(terms.train_term_nb(spark, f"{data_root}/sf0.001")))

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import math
 import random
+from datetime import date
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -189,3 +191,16 @@ def test_word_matching_beside_substrings(spark, folder):
     assert {t: r["p_substring"] for t, r in found.items()} == scores
     assert (found["loss"]["substring_days"], found["loss"]["p_word"]) == (3, found["loss"]["p_substring"])
     assert found["loss"]["changed"] is False
+
+
+def test_packs_take_less_space_than_texts_and_lose_none():
+    rng = random.Random(3)
+    words = ["gains", "losses", "rally", "markets", "falling", "über", "株価"]
+    rows = [(rng.choice(["A", "B"]), rng.choice([None, date(1969, 12, 30), date(2020, 1, 1), date(2020, 5, 9)]),
+             " ".join(rng.choices(words, k=40)), n) for n in range(2000)]
+    schema = pa.schema([("symbol", pa.string()), ("news_date", pa.date32()), ("text", pa.string()), ("seed", pa.int64())])
+    batches = [pa.RecordBatch.from_pylist([dict(zip(schema.names, row)) for row in part], schema) for part in (rows[:700], [], rows[700:])]
+    packs = list(selection._pack(iter(batches)))
+    found = [tuple(row.values()) for batch in selection._unpack(iter(packs)) for row in batch.to_pylist()]
+    assert sorted(found, key=lambda row: row[3]) == rows
+    assert sum(batch.nbytes for batch in packs) < sum(len(text.encode()) for _, _, text, _ in rows) / 2
