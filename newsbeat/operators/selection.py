@@ -8,7 +8,8 @@ only parts that are terms, and few others, are shuffled, and the join is exact.
 A frequent term is found on most days, so a row for each day would take more space than
 the texts. Texts are therefore gathered by index and day first, and what is found is
 shuffled as one row for a term and ``SPAN`` days, with a bit for each day. The texts are
-most of what is shuffled, so they travel in packs, sorted and compressed together.
+most of what is shuffled, so they travel in packs, sorted and compressed together. What is
+found is sorted too, since neighbours that begin alike compress well.
 
 Pieces are article titles and summaries. A term holds no newline, so it occurs in a
 day's corpus text exactly when it occurs in one of that day's pieces.
@@ -35,7 +36,7 @@ SPAN = 64
 _GATHERED = 1 << 19
 
 #: Bytes of texts that a task sorts together, and the texts of a pack.
-_SORTED, _PACKED = 1 << 25, 256
+_SORTED, _PACKED = 1 << 26, 1024
 
 
 def _term_filter(vocabulary: DataFrame, n_terms: int) -> np.ndarray:
@@ -55,16 +56,19 @@ def _term_filter(vocabulary: DataFrame, n_terms: int) -> np.ndarray:
 
 
 def _as_rows(gathered: dict[tuple[str, str, int | None], int]) -> pa.RecordBatch:
-    """Rows of ``(symbol, term, span)`` and their bits: those of all days, and above them those of days with the word."""
+    """Sorted rows of ``(symbol, term, span)``, with bits for all days and for those on which the term is only inside words.
+
+    ``gathered`` holds the bits of all days, and above them those of days with the term as a word.
+    """
     symbols, terms, spans = zip(*gathered)
-    bits = [np.array(part, dtype=np.uint64).view(np.int64) for part in zip(*[(b & (1 << SPAN) - 1, b >> SPAN) for b in gathered.values()])]
-    return pa.RecordBatch.from_arrays([pa.array(symbols, pa.string()), pa.array(terms, pa.string()), pa.array(spans, pa.int32()), *map(pa.array, bits)],
-                                      ["symbol", "term", "span", "days", "word_days"])
+    days, word_days = (np.array(part, dtype=np.uint64).view(np.int64) for part in zip(*[(b & (1 << SPAN) - 1, b >> SPAN) for b in gathered.values()]))
+    return pa.RecordBatch.from_arrays([pa.array(symbols, pa.string()), pa.array(terms, pa.string()), pa.array(spans, pa.int32()), pa.array(days), pa.array(days ^ word_days)],
+                                      ["symbol", "term", "span", "days", "inside_days"]).sort_by([("symbol", "ascending"), ("term", "ascending")])
 
 
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Packs of rows that are near each other by index and day, with the index and day of the first one."""
-    options = pa.ipc.IpcWriteOptions(compression="zstd")
+    options = pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", compression_level=6))
 
     def packs(held: list[pa.RecordBatch]) -> pa.RecordBatch:
         rows = pa.Table.from_batches(held).sort_by([("symbol", "ascending"), ("news_date", "ascending")]).combine_chunks()
@@ -97,13 +101,15 @@ def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield from pa.ipc.open_stream(pack.as_buffer())
 
 
-def term_days(vocabulary: DataFrame, pieces: DataFrame) -> DataFrame:
+def term_days(vocabulary: DataFrame, pieces: DataFrame, confirm: bool = True) -> DataFrame:
     """Distinct ``(symbol, term, news_date)`` where a piece of that day contains the term, and whether ``as_word``.
 
     ``vocabulary``: ``symbol, term``, best a stored table, since it is read several times.
     ``pieces``: ``symbol, news_date, text``, already normalised, e.g. lower-cased. A term is
     there as a word if at least one occurrence, overlapping ones included, has no letter
     right before or after it. Empty terms never match. The rows of a term lie in one partition.
+    Without ``confirm`` there are also rows of a few parts that are no terms. That saves a shuffle
+    of the vocabulary where the caller joins the rows with it anyway.
     """
     spark = vocabulary.sparkSession
     vocab = vocabulary.where(F.length("term") > 0).select("symbol", "term", F.xxhash64("symbol").alias("seed"))
@@ -134,9 +140,11 @@ def term_days(vocabulary: DataFrame, pieces: DataFrame) -> DataFrame:
     near = (pieces.where(F.col("text").isNotNull()).select("symbol", "news_date", "text", F.xxhash64("symbol").alias("seed"))
             .mapInArrow(_pack, "symbol string, news_date date, pack binary")
             .repartitionByRange(tasks, "symbol", "news_date", F.xxhash64("pack")))
-    spans = (near.mapInArrow(find, "symbol string, term string, span int, days bigint, word_days bigint")
-             .repartition("symbol", "term").join(vocab, ["symbol", "term"], "left_semi")
-             .groupBy("symbol", "term", "span").agg(F.bit_or("days").alias("days"), F.bit_or("word_days").alias("word_days")))
+    found = near.mapInArrow(find, "symbol string, term string, span int, days bigint, inside_days bigint").repartition("symbol", "term")
+    if confirm:
+        found = found.join(vocab, ["symbol", "term"], "left_semi")
+    spans = (found.groupBy("symbol", "term", "span")
+             .agg(F.bit_or("days").alias("days"), F.bit_or(F.col("days").bitwiseXOR(F.col("inside_days"))).alias("word_days")))
     places = F.array(*[F.lit(place) for place in range(SPAN)])
     return (spans.select("*", F.explode(F.filter(places, lambda place: F.getbit("days", place) == 1)).alias("place"))
             .select("symbol", "term", F.date_from_unix_date(F.col("span") * SPAN + F.col("place")).alias("news_date"),
@@ -152,7 +160,7 @@ def class_presence(vocabulary: DataFrame, matches: DataFrame, exact_labels: Data
                    rules: dict[str, str]) -> DataFrame:
     """One row per (symbol, term): days with the term by each rule, and the class totals.
 
-    ``rules`` names conditions on rows of ``matches``. For each there are ``<rule>_days``, all
+    ``rules`` names conditions on rows of ``matches``, of which those of other terms are dropped. For each there are ``<rule>_days``, all
     days that meet it, and ``<rule>_<class>``, those of a class, beside ``total_<class>``.
     The other inputs are those of :func:`term_contingency`.
     """

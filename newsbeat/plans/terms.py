@@ -50,10 +50,15 @@ def _vocabulary(spark, data_dir):
     return count_ops.distinct_vocabulary(inputs.ngram_counts(spark, data_dir))
 
 
+def _stored_vocabulary(spark, data_dir):
+    """The vocabulary as a stored table, sorted since terms that begin alike compress well side by side."""
+    return materialize(_vocabulary(spark, data_dir).sortWithinPartitions("symbol", "term"), "vocabulary")
+
+
 def match_terms_in_news(spark: SparkSession, data_dir: str) -> DataFrame:
     """(symbol, term, news_date) where an n-gram term occurs in that day's lower-cased news."""
     pieces = corpus.article_pieces(inputs.news_items(spark, data_dir))
-    return selection.match_terms(materialize(_vocabulary(spark, data_dir), "vocabulary"), pieces)
+    return selection.match_terms(_stored_vocabulary(spark, data_dir), pieces)
 
 
 def term_contingency(spark: SparkSession, data_dir: str, rate: float = SELECTION_RATE,
@@ -66,9 +71,9 @@ def term_contingency(spark: SparkSession, data_dir: str, rate: float = SELECTION
     """
     labels = inputs.labels(spark, data_dir, rate)
     days = materialize(inputs.news_days(spark, data_dir), "news-days")
-    vocab = materialize(_vocabulary(spark, data_dir), "vocabulary")
+    vocab = _stored_vocabulary(spark, data_dir)
     pieces = corpus.article_pieces(inputs.news_items(spark, data_dir))
-    matches = selection.match_terms(vocab, pieces)
+    matches = selection.term_days(vocab, pieces, confirm=False)
     if alignment == "asof":
         exact = market.align_asof(days, labels).select("symbol", "news_date", "label")
     else:
@@ -103,8 +108,8 @@ def compare_word_matching(spark: SparkSession, data_dir: str, rate: float = SELE
     """
     labels = inputs.labels(spark, data_dir, rate)
     days = materialize(inputs.news_days(spark, data_dir), "news-days")
-    vocab = materialize(_vocabulary(spark, data_dir), "vocabulary")
-    found = selection.term_days(vocab, corpus.article_pieces(inputs.news_items(spark, data_dir)))
+    vocab = _stored_vocabulary(spark, data_dir)
+    found = selection.term_days(vocab, corpus.article_pieces(inputs.news_items(spark, data_dir)), confirm=False)
     tested = selection.class_presence(vocab, found, market.align_exact(days, labels), market.class_day_totals(days, labels),
                                       {"substring": "true", "word": "as_word"})
     return (tested.select("symbol", "term", "substring_days", "word_days", selection.presence_p_value("substring").alias("p_substring"),

@@ -62,5 +62,10 @@ def test_news_texts_are_shuffled_in_packs(spark, data_root, job):
     assert shuffles and all("MapInArrow" in step and "pack#" in step for step in shuffles)
 
 
+@pytest.mark.parametrize("job", [terms.term_contingency, terms.compare_word_matching])
+def test_counting_days_of_terms_reads_the_vocabulary_once(spark, data_root, job):
+    assert len(re.findall(r"FileScan parquet \[symbol#\d+,term#\d+\]", plan_text(job(spark, f"{data_root}/sf0.001")))) == 1
+
+
 def test_term_model_rows_are_not_shuffled_for_each_class(spark, data_root):
     assert not re.search(r"hashpartitioning\(symbol#\d+, label#\d+, term#\d+", plan_text(terms.train_term_nb(spark, f"{data_root}/sf0.001")))
